@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,29 +22,51 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the session, if any.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session.
 
-    ``spark.checkpoint.dir`` is read from the session; when it is set and the
-    context has none yet, it is installed on the context.
+    ``spark.checkpoint.dir`` is read from the session and installed on the
+    context. Only a local-mode session without that setting gets a private
+    folder, since there every task runs on this machine; a cluster session
+    without it is an error, because a machine-local folder would not survive
+    the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+        configured = tempfile.mkdtemp(prefix="comunalytics-checkpoints-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used at stage boundaries of multi-step jobs (and each step of iterative
+    ones) so that plans stay small and a lost executor does not recompute the
+    whole history.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder when one is configured.
+def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating nulls as equal, keeping the left side's key columns.
 
-    Used by iterative jobs so that their plans do not grow with every step.
-    Without a configured folder the lineage is kept, which is still correct.
+    The right side's keys are renamed first, so it works for two DataFrames
+    derived from the same source (where plain column references would be ambiguous).
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    keys = list(keys)
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c)
+                             for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    out = left.join(renamed, cond, how)
+    return out.drop(*[f"__r_{k}" for k in keys])
