@@ -10,10 +10,12 @@ per Arrow batch from the saved node table.
 from __future__ import annotations
 
 import math
+import sys
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -22,6 +24,10 @@ from pyspark.sql import functions as F
 
 from comunalytics.operators.indices import INDEX_COLUMNS
 
+# The attribution kernel runs in Python workers; ship this module's code with
+# the task so that workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEATURES = INDEX_COLUMNS + ["year_norm"]
 KEY = ["city", "territory", "year"]
 # Tree parameters of the published model: squared-error boosting, 200 trees of depth 3.
