@@ -137,3 +137,203 @@ def investment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_projection(spark: SparkSession, data_dir: str, years: int = 10) -> DataFrame:
     """Ten-year projection of every city under the three policies."""
     return al.project_policies(baseline_state(spark, data_dir), BUDGET, years)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Each statement states what the job of the same name returns; the tests
+# compare the Spark job with it.
+
+_MERGED = """
+  merged AS (
+    SELECT run_id, scenario, year, territory, min(city) AS city, min(budget) AS budget,
+           avg(score_initial) AS score_initial, avg(investment) AS investment, avg(wellbeing) AS wellbeing,
+           avg(score) AS score, avg(capacity) AS capacity
+    FROM scenario_runs GROUP BY run_id, scenario, year, territory),
+  runs AS (SELECT run_id, min(city) AS city, min(budget) AS budget, max(year) AS last_year,
+                  min(year) AS first_year, count(DISTINCT year) AS n_years
+           FROM scenario_runs GROUP BY run_id),
+  final AS (SELECT m.* FROM merged m JOIN runs r ON r.run_id = m.run_id AND m.year = r.last_year)"""
+
+_RATED = """
+  rated AS (
+    SELECT m.*, CASE WHEN p.wellbeing IS NOT NULL AND m.wellbeing IS NOT NULL
+                     THEN greatest(0.01, m.wellbeing - p.wellbeing) END AS rate
+    FROM merged m LEFT JOIN merged p ON p.run_id = m.run_id AND p.scenario = m.scenario
+         AND p.territory = m.territory AND p.year = m.year - 1)"""
+
+_CHANGE = """
+  change AS (
+    SELECT f.run_id, f.scenario, f.territory, f.wellbeing - s.wellbeing AS wellbeing_change,
+           f.score - s.score AS score_change
+    FROM final f JOIN merged s ON s.run_id = f.run_id AND s.scenario = f.scenario
+         AND s.territory = f.territory AND s.year = 1)"""
+
+_TRAJECTORY = """
+  trajectory AS (
+    SELECT run_id, scenario, year, avg(score) AS mean_score, stddev_samp(score) AS std_score,
+           avg(score) - stddev_samp(score) AS band_low, avg(score) + stddev_samp(score) AS band_high,
+           avg(wellbeing) AS mean_wellbeing, stddev_samp(wellbeing) AS std_wellbeing,
+           avg(capacity) AS mean_capacity
+    FROM merged GROUP BY run_id, scenario, year)"""
+
+_BEST = """
+  w AS (SELECT run_id, scenario, avg(wellbeing) AS w FROM final GROUP BY run_id, scenario),
+  ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY w DESC NULLS LAST,
+      CASE scenario WHEN 'focalizado' THEN 1 WHEN 'distribuido' THEN 2 WHEN 'adaptativo' THEN 3 ELSE 4 END) AS pos
+    FROM w),
+  best AS (
+    SELECT run_id, max(scenario) FILTER (WHERE pos = 1) AS best, max(scenario) FILTER (WHERE pos = 2) AS runner_up,
+           max(w) FILTER (WHERE pos = 1) AS best_wellbeing,
+           max(w) FILTER (WHERE pos = 1) - max(w) FILTER (WHERE scenario = 'distribuido') AS margin_vs_equal
+    FROM ordered GROUP BY run_id)"""
+
+IMPROVEMENT_RATE_SQL = f"""
+WITH {_MERGED}, {_RATED}
+SELECT run_id, scenario, territory, year, wellbeing, rate FROM rated
+"""
+
+NEXT_YEAR_ADAPTIVE_ALLOCATION_SQL = f"""
+WITH {_MERGED}, {_RATED},
+  last AS (SELECT r.* FROM rated r
+           WHERE r.scenario = 'adaptativo'
+             AND r.year = (SELECT max(year) FROM merged x WHERE x.run_id = r.run_id AND x.scenario = 'adaptativo')),
+  weighted AS (SELECT l.*, CASE WHEN rate IS NULL THEN score ELSE score / (1 + 5 * rate) END AS weight FROM last l)
+SELECT run_id, city, territory, score, rate,
+       CASE WHEN sum(weight) OVER (PARTITION BY run_id) = 0 THEN 0.0
+            ELSE budget * weight / sum(weight) OVER (PARTITION BY run_id) END AS investment
+FROM weighted
+"""
+
+SCENARIO_MATRIX_SQL = f"""
+WITH {_MERGED}
+SELECT f.run_id, min(r.city) AS city, f.territory,
+       max(score) FILTER (WHERE scenario = 'focalizado') AS focalizado,
+       max(score) FILTER (WHERE scenario = 'distribuido') AS distribuido,
+       max(score) FILTER (WHERE scenario = 'adaptativo') AS adaptativo
+FROM final f JOIN runs r USING (run_id) GROUP BY f.run_id, f.territory
+"""
+
+PERIOD_CHANGE_SQL = f"""
+WITH {_MERGED}, {_CHANGE}
+SELECT * FROM change
+"""
+
+SCENARIO_TRAJECTORY_SQL = f"""
+WITH {_MERGED}, {_TRAJECTORY}
+SELECT * FROM trajectory
+"""
+
+TRAJECTORY_WITH_BASELINE_SQL = f"""
+WITH {_MERGED}, {_TRAJECTORY},
+  initial AS (SELECT run_id, territory, avg(score_initial) AS s FROM merged GROUP BY run_id, territory),
+  base AS (
+    SELECT run_id, avg(s) AS mean_score, stddev_samp(s) AS std_score,
+           avg(s) - stddev_samp(s) AS band_low, avg(s) + stddev_samp(s) AS band_high,
+           avg(least(greatest(1 - s, 0.0), 1.0)) AS mean_wellbeing,
+           stddev_samp(least(greatest(1 - s, 0.0), 1.0)) AS std_wellbeing,
+           avg(least(greatest(1 - s, 0.1), 0.9)) AS mean_capacity
+    FROM initial GROUP BY run_id),
+  scen AS (SELECT DISTINCT run_id, scenario FROM merged)
+SELECT * FROM trajectory
+UNION ALL
+SELECT s.run_id, s.scenario, 0 AS year, b.mean_score, b.std_score, b.band_low, b.band_high,
+       b.mean_wellbeing, b.std_wellbeing, b.mean_capacity
+FROM scen s JOIN base b USING (run_id)
+"""
+
+SCENARIO_SUMMARY_SQL = f"""
+WITH {_MERGED},
+  s AS (SELECT run_id, scenario, count(*) AS n_territories, avg(score) AS mean_score, min(score) AS min_score,
+               max(score) AS max_score, stddev_samp(score) AS std_score, avg(wellbeing) AS mean_wellbeing,
+               avg(score_initial) AS base
+        FROM final GROUP BY run_id, scenario)
+SELECT run_id, scenario, n_territories, mean_score, min_score, max_score, std_score,
+       CASE WHEN mean_score = 0 THEN 0.0 ELSE std_score / mean_score END AS cv, mean_wellbeing,
+       CASE WHEN base = 0 THEN NULL ELSE 100 * (base - mean_score) / base END AS reduction_pct
+FROM s
+"""
+
+SCENARIO_SCORECARD_SQL = f"""
+WITH {_MERGED}, {_CHANGE},
+  improved AS (SELECT run_id, scenario, count(*) FILTER (WHERE wellbeing_change > 0.05) AS n_improved
+               FROM change GROUP BY run_id, scenario),
+  s AS (SELECT run_id, scenario, avg(wellbeing) AS mean_wellbeing, avg(capacity) AS mean_capacity
+        FROM final GROUP BY run_id, scenario),
+  scen AS (SELECT DISTINCT run_id, scenario FROM merged)
+SELECT c.run_id, c.scenario, s.mean_wellbeing, s.mean_capacity, coalesce(i.n_improved, 0) AS n_improved,
+       s.mean_wellbeing / (r.budget * r.n_years / 1e9) AS cost_effectiveness
+FROM scen c JOIN runs r USING (run_id)
+LEFT JOIN s USING (run_id, scenario) LEFT JOIN improved i USING (run_id, scenario)
+"""
+
+BEST_SCENARIO_SQL = f"""
+WITH {_MERGED}, {_BEST}
+SELECT run_id, best, runner_up, best_wellbeing, margin_vs_equal FROM best
+"""
+
+TOP_IMPROVERS_SQL = f"""
+WITH {_MERGED}, {_CHANGE}, {_BEST},
+  initial AS (SELECT run_id, territory, avg(score_initial) AS score_initial FROM merged GROUP BY run_id, territory),
+  ranked AS (
+    SELECT c.run_id, c.scenario, CAST(row_number() OVER (PARTITION BY c.run_id
+             ORDER BY c.wellbeing_change DESC, c.territory) AS INTEGER) AS rank,
+           c.territory, c.wellbeing_change
+    FROM change c JOIN best b ON b.run_id = c.run_id AND b.best = c.scenario
+    WHERE c.wellbeing_change IS NOT NULL)
+SELECT r.run_id, r.scenario, r.rank, r.territory, r.wellbeing_change, i.score_initial
+FROM ranked r JOIN initial i USING (run_id, territory) WHERE r.rank <= 5
+"""
+
+TOP_PER_SCENARIO_SQL = f"""
+WITH {_MERGED}
+SELECT * FROM (
+  SELECT run_id, scenario, CAST(row_number() OVER (PARTITION BY run_id, scenario
+           ORDER BY score DESC, territory) AS INTEGER) AS rank, territory, score
+  FROM final) WHERE rank <= 5
+"""
+
+CUMULATIVE_INVESTMENT_SQL = f"""
+WITH {_MERGED}
+SELECT run_id, scenario, territory, year, investment,
+       sum(investment) OVER (PARTITION BY run_id, scenario, territory ORDER BY year
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_investment
+FROM merged
+"""
+
+BUDGET_SHARE_SQL = f"""
+WITH {_MERGED}
+SELECT run_id, scenario, year, territory, investment,
+       CASE WHEN sum(investment) OVER g = 0 THEN NULL ELSE 100 * investment / sum(investment) OVER g END AS share_pct
+FROM merged WHERE year IN (1, 5, 10)
+WINDOW g AS (PARTITION BY run_id, scenario, year)
+"""
+
+SCENARIO_LEADERS_SQL = f"""
+WITH {_MERGED},
+  per AS (
+    SELECT m.run_id, m.scenario,
+           avg(score) FILTER (WHERE m.year = r.last_year) - avg(score) FILTER (WHERE m.year = r.first_year) AS score_change,
+           (avg(score) FILTER (WHERE m.year = r.last_year) - avg(score) FILTER (WHERE m.year = r.first_year))
+             / min(r.n_years) AS score_rate,
+           avg(wellbeing) FILTER (WHERE m.year = r.last_year) AS final_wellbeing,
+           avg(capacity) FILTER (WHERE m.year = r.last_year) AS final_capacity
+    FROM merged m JOIN runs r USING (run_id) GROUP BY m.run_id, m.scenario),
+  long AS (
+    SELECT run_id, 'score_change' AS metric, scenario, score_change AS value, 1 AS lower_better FROM per
+    UNION ALL SELECT run_id, 'score_rate', scenario, score_rate, 1 FROM per
+    UNION ALL SELECT run_id, 'final_wellbeing', scenario, final_wellbeing, 0 FROM per
+    UNION ALL SELECT run_id, 'final_capacity', scenario, final_capacity, 0 FROM per)
+SELECT run_id, metric, scenario, value,
+       CAST(CASE WHEN lower_better = 1
+                 THEN dense_rank() OVER (PARTITION BY run_id, metric ORDER BY value ASC NULLS LAST)
+                 ELSE dense_rank() OVER (PARTITION BY run_id, metric ORDER BY value DESC NULLS LAST) END AS INTEGER) AS rank
+FROM long
+"""
+
+HORIZON_SLICE_SQL = """
+SELECT run_id, city, budget, scenario, year, CAST(2024 + year AS INTEGER) AS calendar_year, territory,
+       score_initial, investment, wellbeing, score, capacity
+FROM scenario_runs WHERE 2024 + year <= 2029
+"""
