@@ -7,7 +7,8 @@ EARTH_RADIUS_KM = 6371.0
 
 
 def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) -> Column:
-    """Haversine distance in km between two points given in degrees."""
+    """Haversine distance in km between two points given in degrees (Columns or column names)."""
+    lat1, lon1, lat2, lon2 = (F.col(c) if isinstance(c, str) else c for c in (lat1, lon1, lat2, lon2))
     phi1 = F.radians(lat1)
     phi2 = F.radians(lat2)
     half_dphi = F.radians(lat2 - lat1) / 2
