@@ -146,13 +146,13 @@ def policy_projection(spark: SparkSession, data_dir: str, years: int = 10) -> Da
 
 _MERGED = """
   merged AS (
-    SELECT run_id, scenario, year, territory, min(city) AS city, min(budget) AS budget,
+    SELECT run_id, scenario, year, territory, min(city) AS city, avg(budget) AS budget,
            avg(score_initial) AS score_initial, avg(investment) AS investment, avg(wellbeing) AS wellbeing,
            avg(score) AS score, avg(capacity) AS capacity
     FROM scenario_runs GROUP BY run_id, scenario, year, territory),
-  runs AS (SELECT run_id, min(city) AS city, min(budget) AS budget, max(year) AS last_year,
+  runs AS (SELECT run_id, min(city) AS city, avg(budget) AS budget, max(year) AS last_year,
                   min(year) AS first_year, count(DISTINCT year) AS n_years
-           FROM scenario_runs GROUP BY run_id),
+           FROM merged GROUP BY run_id),
   final AS (SELECT m.* FROM merged m JOIN runs r ON r.run_id = m.run_id AND m.year = r.last_year)"""
 
 _RATED = """
@@ -208,7 +208,7 @@ FROM weighted
 
 SCENARIO_MATRIX_SQL = f"""
 WITH {_MERGED}
-SELECT f.run_id, min(r.city) AS city, f.territory,
+SELECT f.run_id, min(f.city) AS city, f.territory,
        max(score) FILTER (WHERE scenario = 'focalizado') AS focalizado,
        max(score) FILTER (WHERE scenario = 'distribuido') AS distribuido,
        max(score) FILTER (WHERE scenario = 'adaptativo') AS adaptativo
