@@ -7,11 +7,13 @@ ignored, which is an explicit row filter and therefore independent of how rows
 are grouped into micro-batches.
 
 State is one running sum and count per open station-day. The event-time
-watermark on the reading day lets Spark close a day and append it to the
-output table once no on-time row for it can arrive any more: a reading is
-never received before it is taken, so once a reading from day ``d + 2`` has
-been seen, every later arrival is past the deadline of day ``d``
-(``d + 48 h``). The watermark delay is the allowed lateness minus one day.
+watermark on the start of the reading day lets Spark close a day and append
+it to the output table once no on-time row for it can arrive any more. Spark
+treats a key as closed when its event time is at or below the watermark
+(latest day start seen minus the delay), so with a delay equal to the allowed
+lateness day ``d`` closes once a reading from day ``d + 2`` has been seen. A
+reading is never received before it is taken, so every later arrival is past
+the deadline of day ``d`` (``d + 48 h``) and would be ignored anyway.
 
 Days still open when the input is exhausted are read from the query's state
 (the state data source), so the final table is complete without waiting for
@@ -40,7 +42,7 @@ def on_time_readings(readings: DataFrame, allowed_lateness_hours: int = 48) -> D
 
 def running_daily_totals(readings: DataFrame, allowed_lateness_hours: int = 48) -> DataFrame:
     """Streaming aggregate of on-time readings per station and day, closed by an event-time watermark."""
-    delay_hours = max(allowed_lateness_hours - 24, 0)
+    delay_hours = allowed_lateness_hours
     # Watermarks need a time-zone-aware timestamp: midnight UTC of the reading day.
     keyed = on_time_readings(readings, allowed_lateness_hours).withColumn(
         "day_start", F.timestamp_seconds(F.unix_date("day").cast("long") * 86400))
