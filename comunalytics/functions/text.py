@@ -35,8 +35,11 @@ ACCENTED_LETTERS = {
 _FROM = "".join(chars for chars in ACCENTED_LETTERS.values())
 _TO = "".join(plain * len(chars) for plain, chars in ACCENTED_LETTERS.items())
 
-# Any Unicode white space, including the no-break space of exported sheets.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property (tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space).
+WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+               "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 _RUN_WS = r"(?U)\s+"
 _DASHES = "–—"  # en dash, em dash
 
@@ -50,8 +53,8 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove surrounding Unicode white space."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove surrounding Unicode white space (a plain character trim, no regular expression)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_name(c) -> Column:

@@ -5,22 +5,19 @@ from pyspark.sql import functions as F
 
 from comunalytics.functions.text import strip_ws
 
-_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def parse_reading_time(c) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` (surrounding white space allowed) to a naive timestamp.
 
     Anything else, including impossible calendar dates such as 30 February,
-    gives null. No time zone is involved.
+    gives null. The text is parsed with an explicit ``+0000`` offset and the
+    instant is turned back into wall-clock time by adding its epoch seconds
+    to the naive epoch, so the session time zone (and its daylight-saving
+    gaps) never shifts a reading. The strict pattern parser is much cheaper
+    than matching the shape with regular expressions first.
     """
-    t = strip_ws(c)
-
-    def part(pos, length):
-        return F.substring(t, pos, length).cast("int")
-
-    return F.when(
-        t.rlike(_SHAPE) & (part(18, 2) < 60),
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2),
-                                 part(12, 2), part(15, 2), part(18, 2)),
-    )
+    text = F.concat(strip_ws(c), F.lit(" +0000"))
+    instant = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(_EPOCH).cast("timestamp_ntz"))

@@ -143,14 +143,34 @@ def round_stats(df: DataFrame, cols, places: int = 4) -> DataFrame:
     return df.withColumns({c: F.bround(c, places) for c in cols})
 
 
+def attach_territory(stats: DataFrame, gauges: DataFrame, districts: DataFrame) -> DataFrame:
+    """Add ``territory`` to aggregated rows that carry ``station_id`` and ``path_city``.
+
+    The nearest district of every catalogued gauge is resolved once, from the
+    gauge and district dimensions alone; uncatalogued gauges take the MD5 hash
+    slot of their code within the city of their files. Only small dimension
+    tables are joined (broadcast after a size check), so the aggregated rows
+    are never shuffled again and the readings are scanned once.
+    """
+    known = nearest_district(gauges.select("station_id", "city", "lat", "lon"), districts) \
+        .select("station_id", F.col("territory").alias("__near"), F.lit(True).alias("__known"))
+    counts = districts.groupBy(F.col("city").alias("path_city")).agg(F.count(F.lit(1)).alias("__n"))
+    names = districts.select(F.col("city").alias("path_city"), F.col("ordinal").alias("__slot"),
+                             F.col("name").alias("__name")).dropDuplicates(["path_city", "__slot"])
+    out = (stats.join(broadcast_if_small(known), "station_id", "left")
+           .join(broadcast_if_small(counts), "path_city", "left")
+           .withColumn("__slot", F.when(F.col("__known").isNull(), md5_slot("station_id", F.col("__n"))))
+           .join(broadcast_if_small(names), ["path_city", "__slot"], "left"))
+    territory = F.when(F.col("__known"), F.col("__near")).otherwise(
+        F.concat(F.col("__name"), F.lit(HASH_SUFFIX)))
+    return out.withColumn("territory", territory).drop("__near", "__known", "__n", "__slot", "__name")
+
+
 def station_year_rollup(readings: DataFrame, gauges: DataFrame, districts: DataFrame,
                         valid_quality=VALID_QUALITY) -> DataFrame:
     """Valid minute readings rolled up to one row per gauge and calendar year, with its district."""
     stats = station_year_stats(valid_readings(readings, valid_quality))
-    stations = stats.groupBy("station_id").agg(F.min("path_city").alias("path_city"))
-    assigned = assign_stations(stations, gauges, districts).select("station_id", "territory")
-    out = stats.join(assigned, "station_id", "left")
-    out = round_stats(out, ["mean_mm", "max_mm", "p95_mm"])
+    out = round_stats(attach_territory(stats, gauges, districts), ["mean_mm", "max_mm", "p95_mm"])
     return out.select("station_id", "year", "territory", "mean_mm", "max_mm", "p95_mm", "n_readings")
 
 

@@ -68,9 +68,7 @@ def rain_daily_station_year_stats(spark: SparkSession, data_dir: str) -> DataFra
     """Station-year statistics on daily totals, with wet-day counts and the gauge's district."""
     readings, gauges, districts = _tables(spark, data_dir, "gauge_readings", "gauges", "districts")
     stats = tm.daily_station_year_stats(tm.daily_totals(tm.valid_readings(readings)))
-    stations = stats.groupBy("station_id").agg(F.min("path_city").alias("path_city"))
-    assigned = tm.assign_stations(stations, gauges, districts).select("station_id", "territory")
-    out = tm.round_stats(stats.join(assigned, "station_id", "left"), ["mean_mm", "max_mm", "p95_mm"])
+    out = tm.round_stats(tm.attach_territory(stats, gauges, districts), ["mean_mm", "max_mm", "p95_mm"])
     return out.select("station_id", "year", "territory", "mean_mm", "max_mm", "p95_mm", "n_days", "wet_days")
 
 

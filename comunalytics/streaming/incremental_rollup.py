@@ -89,9 +89,7 @@ def merge_batch(batch: DataFrame, batch_id: int, state_dir: str, gauges: DataFra
             .groupBy("station_id", "year", "p1")
             .agg(F.sum("n").alias("n"), F.min("path_city").alias("path_city")))
     stats = stats_from_histogram(hist)
-    stations = stats.groupBy("station_id").agg(F.min("path_city").alias("path_city"))
-    assigned = tm.assign_stations(stations, gauges, districts).select("station_id", "territory")
-    fresh = tm.round_stats(stats.join(assigned, "station_id", "left"), ["mean_mm", "max_mm", "p95_mm"]) \
+    fresh = tm.round_stats(tm.attach_territory(stats, gauges, districts), ["mean_mm", "max_mm", "p95_mm"]) \
         .select(*PUBLISHED_COLUMNS)
     published = _read_if_present(spark, paths["published"])
     if published is not None:
