@@ -71,3 +71,120 @@ def score_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey scores overlaid on a default score list by loose name containment."""
     latest = survey.latest_score_per_territory(spark, data_dir).filter(~F.col("is_default"))
     return geo.overlay_scores(read_table(spark, data_dir, "districts"), latest)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Each statement states what the job of the same name returns; the tests
+# compare the Spark job with it.
+
+_FEATURE_ROWS = r"""
+  cities AS (SELECT DISTINCT city, replace(strip_accents(lower(city)), ' ', '_') AS key FROM districts),
+  feature_rows AS (
+    SELECT f.file, c.city, f.feature_idx, f.properties, f.geometry
+    FROM boundary_features f
+    LEFT JOIN cities c ON c.key = regexp_extract(f.file, '^limites_(.*)_[^_]*$', 1)
+    WHERE f.geometry IS NOT NULL AND trim(f.geometry) <> '')"""
+
+_FOLD = "strip_accents(lower(trim(regexp_replace(regexp_replace({x}, '[–—]', ' ', 'g'), '\\s+', ' ', 'g'))))"
+
+_RESOLVED = rf"""
+  code_keys AS (SELECT * FROM (VALUES (0, 'CODIGO'), (1, 'codigo'), (2, 'COD_COMUNA'), (3, 'cod_comuna'),
+                                      (4, 'NMG'), (5, 'nmg'), (6, 'OBJECTID'), (7, 'ID_COMUNA')) t(prio, k)),
+  name_keys AS (SELECT * FROM (VALUES (0, 'NOMBRE'), (1, 'nombre'), (2, 'NOM_COM'), (3, 'nom_com'),
+                                      (4, 'NOMB_COM'), (5, 'nombre_com'), (6, 'NOMBR'), (7, 'nombre_comuna')) t(prio, k)),
+  codes AS (
+    SELECT f.file, f.feature_idx, arg_min(d.name, k.prio * 1000000 + d.ordinal) AS code_territory
+    FROM feature_rows f CROSS JOIN code_keys k
+    JOIN districts d ON d.city = f.city AND printf('%02d', d.district_id) =
+         CASE WHEN length(trim(f.properties[k.k])) < 2 THEN lpad(trim(f.properties[k.k]), 2, '0')
+              ELSE trim(f.properties[k.k]) END
+    WHERE f.properties[k.k] IS NOT NULL
+    GROUP BY f.file, f.feature_idx),
+  first_name AS (
+    SELECT file, feature_idx, city, folded FROM (
+      SELECT f.file, f.feature_idx, f.city, {_FOLD.format(x="f.properties[k.k]")} AS folded,
+             row_number() OVER (PARTITION BY f.file, f.feature_idx ORDER BY k.prio) AS rn
+      FROM feature_rows f CROSS JOIN name_keys k
+      WHERE f.properties[k.k] IS NOT NULL AND trim(f.properties[k.k]) <> '')
+    WHERE rn = 1 AND folded <> ''),
+  cands AS (
+    SELECT DISTINCT city, text, canonical, ordinal FROM (
+      SELECT city, {_FOLD.format(x="name")} AS text, name AS canonical, ordinal FROM districts
+      UNION ALL
+      SELECT a.city, {_FOLD.format(x="a.alias")} AS text, a.canonical, d.ordinal
+      FROM name_aliases a LEFT JOIN districts d ON d.city = a.city AND d.name = a.canonical)
+    WHERE text <> ''),
+  exact AS (
+    SELECT n.file, n.feature_idx, first(c.canonical ORDER BY c.ordinal NULLS FIRST) AS exact_territory
+    FROM first_name n JOIN cands c ON c.city = n.city AND c.text = n.folded
+    GROUP BY n.file, n.feature_idx),
+  partial AS (
+    SELECT n.file, n.feature_idx, first(c.canonical ORDER BY c.text, c.ordinal NULLS FIRST) AS partial_territory
+    FROM first_name n JOIN cands c ON c.city = n.city
+         AND (contains(n.folded, c.text) OR contains(c.text, n.folded))
+    GROUP BY n.file, n.feature_idx),
+  resolved AS (
+    SELECT f.file, f.city, f.feature_idx,
+           coalesce(code_territory, exact_territory, partial_territory) AS territory,
+           CASE WHEN code_territory IS NOT NULL THEN 'code' WHEN exact_territory IS NOT NULL THEN 'exact'
+                WHEN partial_territory IS NOT NULL THEN 'partial' END AS method
+    FROM feature_rows f LEFT JOIN codes USING (file, feature_idx) LEFT JOIN exact USING (file, feature_idx)
+    LEFT JOIN partial USING (file, feature_idx))"""
+
+_COVERAGE = """
+  per_file AS (SELECT file, min(city) AS city, count(*) AS n_features, count(territory) AS n_matched
+               FROM resolved GROUP BY file),
+  per_city AS (
+    SELECT city, coalesce(min(file) FILTER (WHERE n_matched >= 10),
+                          CASE WHEN arg_max(n_matched, file) >= 5 THEN max(file) END) AS chosen_file
+    FROM per_file WHERE city IS NOT NULL GROUP BY city),
+  coverage AS (
+    SELECT p.file, p.city, p.n_features, p.n_matched, coalesce(p.file = c.chosen_file, false) AS chosen
+    FROM per_file p LEFT JOIN per_city c USING (city))"""
+
+BOUNDARY_FEATURE_ROWS_SQL = f"""
+WITH {_FEATURE_ROWS}
+SELECT file, city, feature_idx, properties, geometry FROM feature_rows
+"""
+
+FEATURE_NAME_RESOLUTION_SQL = f"""
+WITH {_FEATURE_ROWS}, {_RESOLVED}
+SELECT file, city, feature_idx, territory, method FROM resolved
+"""
+
+FEATURE_MATCH_COVERAGE_SQL = f"""
+WITH {_FEATURE_ROWS}, {_RESOLVED}, {_COVERAGE}
+SELECT * FROM coverage
+"""
+
+FEATURE_SCENARIO_FILL_SQL = f"""
+WITH {_FEATURE_ROWS}, {_RESOLVED}, {_COVERAGE},
+  merged AS (SELECT run_id, scenario, year, territory, avg(score) AS score
+             FROM scenario_runs GROUP BY run_id, scenario, year, territory),
+  final AS (SELECT m.* FROM merged m
+            JOIN (SELECT run_id, max(year) AS y FROM scenario_runs GROUP BY run_id) r
+              ON r.run_id = m.run_id AND m.year = r.y),
+  policies AS (SELECT DISTINCT run_id, city, scenario FROM scenario_runs),
+  grid AS (
+    SELECT p.run_id, p.scenario, r.file, r.feature_idx, r.territory, f.score
+    FROM resolved r JOIN coverage c ON c.file = r.file AND c.chosen
+    JOIN policies p ON p.city = r.city
+    LEFT JOIN final f ON f.run_id = p.run_id AND f.scenario = p.scenario AND f.territory = r.territory
+    WHERE r.territory IS NOT NULL)
+SELECT run_id, scenario, file, feature_idx, territory,
+       coalesce(score, avg(score) OVER (PARTITION BY run_id, scenario, file)) AS score,
+       score IS NULL AS filled
+FROM grid
+"""
+
+DISTRICT_CENTROID_ATTACH_SQL = """
+WITH merged AS (
+    SELECT run_id, scenario, year, territory, min(city) AS city, avg(score) AS score, avg(wellbeing) AS wellbeing
+    FROM scenario_runs GROUP BY run_id, scenario, year, territory),
+  final AS (SELECT m.* FROM merged m
+            JOIN (SELECT run_id, max(year) AS y FROM scenario_runs GROUP BY run_id) r
+              ON r.run_id = m.run_id AND m.year = r.y)
+SELECT f.run_id, f.scenario, f.city, f.territory, f.score, f.wellbeing, d.lat, d.lon
+FROM final f JOIN districts d ON d.city = f.city AND d.name = f.territory
+"""

@@ -1,4 +1,4 @@
-"""Telemetry and scenario jobs against their reference SQL, on generated and on odd tables."""
+"""Telemetry, scenario and boundary jobs against their reference SQL, on generated and on odd tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from comunalytics.plans import scenarios, telemetry
+from comunalytics.plans import geo, scenarios, telemetry
 from oracle import assert_same_rows
 
 TELEMETRY = ["rain_station_year_rollup", "rain_reading_quarantine", "rain_file_inventory",
@@ -17,7 +17,9 @@ SCENARIOS = ["improvement_rate", "next_year_adaptive_allocation", "scenario_matr
              "scenario_trajectory", "trajectory_with_baseline", "scenario_summary", "scenario_scorecard",
              "best_scenario", "top_improvers", "top_per_scenario", "cumulative_investment", "budget_share",
              "scenario_leaders", "horizon_slice"]
-CASES = [(telemetry, n) for n in TELEMETRY] + [(scenarios, n) for n in SCENARIOS]
+GEO = ["boundary_feature_rows", "feature_name_resolution", "feature_match_coverage", "feature_scenario_fill",
+       "district_centroid_attach"]
+CASES = [(telemetry, n) for n in TELEMETRY] + [(scenarios, n) for n in SCENARIOS] + [(geo, n) for n in GEO]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
