@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comunalytics.functions.text import WHITE_SPACE
 from comunalytics.operators import indices as ix
 from comunalytics.operators import names as nm
 from comunalytics.operators import panel as pn
@@ -174,3 +175,167 @@ def formatted_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def indices_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of the index table for data checks."""
     return rk.index_profile(index_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Each statement states what the job of the same name returns; the tests
+# compare the Spark job with it.
+
+_WS = WHITE_SPACE
+
+
+def _trim(x: str) -> str:
+    return f"trim({x}, '{_WS}')"
+
+
+def _measure(x: str) -> str:
+    t = f"replace({_trim(x)}, ',', '.')"
+    return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN nullif(TRY_CAST({t} AS DOUBLE), 0) END)")
+
+
+def _year(x: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({_trim(x)}, '[0-9]{{4}}(\\.0)?') "
+            f"THEN CAST(substr({_trim(x)}, 1, 4) AS INTEGER) END)")
+
+
+def _valid_code(x: str) -> str:
+    code = f"regexp_replace({_trim(x)}, '\\.0$', '')"
+    return f"coalesce(regexp_full_match({code}, '[0-9]+') AND TRY_CAST({code} AS BIGINT) > 0, false)"
+
+
+_SHEET = "PARTITION BY file, sheet ORDER BY row_idx"
+
+_ECV = rf"""
+  ecv0 AS (
+    SELECT file, sheet, row_idx, cells, coalesce({_trim('cells[1]')}, '') AS first,
+           CASE WHEN len(cells) > 1
+                THEN list_transform(cells[2:], lambda c: CASE WHEN {_year('c')} BETWEEN 2000 AND 2030 THEN {_year('c')} END)
+                ELSE [] END AS years
+    FROM survey_cells WHERE starts_with(file, 'ecv_')),
+  ecv1 AS (
+    SELECT *, regexp_matches(first, '^\d+\.\s') AS is_data FROM ecv0),
+  ecv2 AS (
+    SELECT *, NOT is_data AND len(list_filter(years, lambda y: y IS NOT NULL)) >= 2 AS is_header,
+           CASE WHEN first <> '' AND NOT is_data
+                     AND first NOT IN ('INDICADORES CALCULADOS', 'INDICADORES PARA PUBLICAR')
+                     AND NOT contains(lower(first), 'tabla') AND NOT contains(lower(first), 'nota técnica')
+                     AND NOT starts_with(lower(first), 'total') THEN first END AS usable
+    FROM ecv1),
+  ecv3 AS (
+    SELECT *, CASE WHEN is_header THEN coalesce(usable, last_value(usable IGNORE NULLS) OVER
+                  ({_SHEET} RANGE BETWEEN 5 PRECEDING AND 1 PRECEDING)) END AS own
+    FROM ecv2),
+  ecv4 AS (
+    SELECT *, last_value(own IGNORE NULLS) OVER ({_SHEET} ROWS UNBOUNDED PRECEDING) AS indicator,
+           last_value(CASE WHEN is_header THEN years END IGNORE NULLS) OVER ({_SHEET} ROWS UNBOUNDED PRECEDING) AS hdr_years
+    FROM ecv3),
+  ecv_pos AS (
+    SELECT file, sheet, row_idx, cells, indicator, hdr_years,
+           {_trim("regexp_replace(first, '^\\d+\\.\\s*', '')")} AS territory,
+           unnest(generate_series(1, len(hdr_years))) AS pos
+    FROM ecv4 WHERE is_data AND indicator IS NOT NULL AND hdr_years IS NOT NULL AND len(hdr_years) > 0),
+  ecv AS (
+    SELECT file, sheet, row_idx, CAST(pos AS INTEGER) AS col_idx, territory, hdr_years[pos] AS year, indicator,
+           {_measure('cells[pos + 1]')} AS value
+    FROM ecv_pos WHERE hdr_years[pos] IS NOT NULL AND {_measure('cells[pos + 1]')} IS NOT NULL)"""
+
+_IML_KEEP = ", ".join("'" + k + "'" for k in (
+    "% población en edad de trabajar", "TGP", "TO", "TD", "T.D. Abierto", "T.D. Oculto", "T.Informalidad",
+    "Tasa de subempleo subjetivo", "Tasa de subempleo subjetivo - Insuficiencia de horas",
+    "Tasa de subempleo subjetivo - Empleo inadecuado por competencias",
+    "Tasa de subempleo subjetivo - Empleo inadecuado por ingresos",
+    "Tasa de subempleo objetivo", "Tasa de subempleo objetivo - Insuficiencia de horas",
+    "Tasa de subempleo objetivo - Empleo inadecuado por competencias",
+    "Tasa de subempleo objetivo - Empleo inadecuado por ingresos"))
+
+_IML = rf"""
+  iml0 AS (
+    SELECT file, sheet, row_idx, cells, coalesce(cells[2], '') AS raw_label, {_trim("coalesce(cells[2], '')")} AS label,
+           CASE WHEN len(cells) > 2 THEN list_transform(cells[3:], lambda c: {_year('c')}) ELSE [] END AS years
+    FROM survey_cells WHERE starts_with(file, 'iml_')),
+  iml1 AS (
+    SELECT *, label = 'Concepto' AS is_header,
+           CASE WHEN NOT (label IN ('Enero - Diciembre', 'Ene - Dic') OR contains(lower(label), 'población')
+                          OR contains(label, 'Regresar')) THEN label END AS cand
+    FROM iml0 WHERE label <> ''),
+  iml2 AS (
+    SELECT *, CASE WHEN is_header THEN last_value(cand IGNORE NULLS) OVER
+                  ({_SHEET} RANGE BETWEEN 3 PRECEDING AND 1 PRECEDING) END AS hdr_territory
+    FROM iml1),
+  iml3 AS (
+    SELECT *, last_value(hdr_territory IGNORE NULLS) OVER ({_SHEET} ROWS UNBOUNDED PRECEDING) AS territory,
+           sum(CAST(is_header AS INTEGER)) OVER ({_SHEET} ROWS UNBOUNDED PRECEDING) AS block,
+           last_value(CASE WHEN is_header THEN years END IGNORE NULLS) OVER ({_SHEET} ROWS UNBOUNDED PRECEDING) AS hdr_years
+    FROM iml2),
+  iml_items AS (
+    SELECT *, regexp_matches(raw_label, '^\s') AS child FROM iml3
+    WHERE block > 0 AND NOT is_header AND label <> 'Ene - Dic' AND NOT starts_with(label, 'Fuente:')
+      AND NOT contains(label, 'Notas:') AND NOT contains(label, '*')),
+  iml_named AS (
+    SELECT *, CASE WHEN child AND parent IS NOT NULL THEN parent || ' - ' || label ELSE label END AS indicator
+    FROM (SELECT *, last_value(CASE WHEN NOT child THEN label END IGNORE NULLS) OVER
+                    (PARTITION BY file, sheet, block ORDER BY row_idx ROWS UNBOUNDED PRECEDING) AS parent
+          FROM iml_items)),
+  iml_pos AS (
+    SELECT *, unnest(generate_series(1, len(hdr_years))) AS pos FROM iml_named
+    WHERE territory IS NOT NULL AND indicator IN ({_IML_KEEP}) AND hdr_years IS NOT NULL AND len(hdr_years) > 0),
+  iml AS (
+    SELECT file, sheet, row_idx, CAST(pos + 1 AS INTEGER) AS col_idx, territory, hdr_years[pos] AS year, indicator,
+           {_measure('cells[pos + 2]')} AS value
+    FROM iml_pos WHERE hdr_years[pos] IS NOT NULL AND {_measure('cells[pos + 2]')} IS NOT NULL)"""
+
+_IPM_TOTAL = rf"""
+  tot0 AS (
+    SELECT file, sheet, row_idx, cells, list_transform(cells, lambda c: {_trim('c')}) AS st
+    FROM survey_cells WHERE starts_with(file, 'ipm_total_')),
+  tot_hdr AS (
+    SELECT file, sheet, arg_min(row_idx, row_idx) AS h_row,
+           arg_min(greatest(coalesce(list_position(st, 'Comuna - Corregimiento'), 0), 0), row_idx) AS p1,
+           arg_min(coalesce(list_position(st, 'Nombre'), 0), row_idx) AS p2,
+           arg_min(coalesce(list_position(st, 'Código'), 0), row_idx) AS code_pos,
+           arg_min(list_transform(cells, lambda c: {_year('c')}), row_idx) AS years
+    FROM tot0 WHERE list_position(st, 'Comuna - Corregimiento') > 0 OR list_position(st, 'Nombre') > 0
+    GROUP BY file, sheet),
+  tot_rows AS (
+    SELECT t.*, h.code_pos, h.years,
+           CASE WHEN h.p1 > 0 AND (h.p2 = 0 OR h.p1 < h.p2) THEN h.p1 WHEN h.p2 > 0 THEN h.p2 ELSE h.p1 END AS name_pos
+    FROM tot0 t JOIN tot_hdr h USING (file, sheet)
+    WHERE t.row_idx > h.h_row AND h.code_pos > 0),
+  tot_pos AS (
+    SELECT *, unnest(generate_series(1, len(years))) AS pos FROM tot_rows
+    WHERE {_valid_code('cells[code_pos]')} AND cells[name_pos] IS NOT NULL),
+  ipm_total AS (
+    SELECT file, sheet, row_idx, CAST(pos - 1 AS INTEGER) AS col_idx, {_trim('cells[name_pos]')} AS territory,
+           years[pos] AS year, 'IPM Total' AS indicator, {_measure('cells[pos]')} AS value
+    FROM tot_pos WHERE years[pos] IS NOT NULL AND {_measure('cells[pos]')} IS NOT NULL)"""
+
+_IPM_DIM = rf"""
+  dim0 AS (
+    SELECT file, sheet, row_idx, cells, list_transform(cells, lambda c: {_trim('c')}) AS st
+    FROM survey_cells WHERE starts_with(file, 'ipm_dimensiones_')),
+  dim_hdr AS (
+    SELECT file, sheet, arg_min(row_idx, row_idx) AS h_row,
+           arg_min(coalesce(list_position(st, 'Año'), 0), row_idx) AS year_pos,
+           arg_min(coalesce(list_position(st, 'Código'), 0), row_idx) AS code_pos,
+           arg_min(coalesce(list_position(st, 'Nombre'), 0), row_idx) AS name_pos,
+           arg_min(list_transform(st, lambda c: CASE WHEN c <> '' AND c NOT IN ('Año', 'Código', 'Nombre', 'Regresar')
+                                                   AND NOT contains(c, 'Pobreza') THEN c END), row_idx) AS indicators
+    FROM dim0 WHERE list_position(st, 'Bajo logro educativo') > 0
+    GROUP BY file, sheet),
+  dim_pos AS (
+    SELECT d.*, h.indicators, h.year_pos, h.code_pos, h.name_pos, unnest(generate_series(1, len(h.indicators))) AS pos
+    FROM dim0 d JOIN dim_hdr h USING (file, sheet)
+    WHERE d.row_idx > h.h_row AND h.year_pos > 0 AND h.code_pos > 0 AND h.name_pos > 0
+      AND {_valid_code('d.cells[h.code_pos]')} AND {_year('d.cells[h.year_pos]')} IS NOT NULL
+      AND d.cells[h.name_pos] IS NOT NULL),
+  ipm_dim AS (
+    SELECT file, sheet, row_idx, CAST(pos - 1 AS INTEGER) AS col_idx, {_trim('cells[name_pos]')} AS territory,
+           {_year('cells[year_pos]')} AS year, indicators[pos] AS indicator, {_measure('cells[pos]')} AS value
+    FROM dim_pos WHERE indicators[pos] IS NOT NULL AND {_measure('cells[pos]')} IS NOT NULL)"""
+
+SURVEY_INDICATOR_BLOCKS_SQL = f"WITH {_ECV}\nSELECT * FROM ecv\n"
+SURVEY_TERRITORY_BLOCKS_SQL = f"WITH {_IML}\nSELECT * FROM iml\n"
+SURVEY_YEAR_COLUMNS_SQL = f"WITH {_IPM_TOTAL}\nSELECT * FROM ipm_total\n"
+SURVEY_INDICATOR_COLUMNS_SQL = f"WITH {_IPM_DIM}\nSELECT * FROM ipm_dim\n"
