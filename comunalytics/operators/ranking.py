@@ -113,8 +113,12 @@ def collapse_name_variants(tiers: DataFrame) -> DataFrame:
 
 
 def format_score(col, places: int = 4):
-    """A score rounded half to even and printed with ``places`` decimals, or ``N/D``."""
-    return F.coalesce(F.format_string(f"%.{places}f", F.bround(col, places)), F.lit(MISSING))
+    """A score rounded half to even and printed with ``places`` decimals, or ``N/D``.
+
+    ``format_string`` prints a null argument as the text ``null``, so nulls are caught first.
+    """
+    return F.when(col.isNotNull(), F.format_string(f"%.{places}f", F.bround(col, places))) \
+        .otherwise(F.lit(MISSING))
 
 
 def display_label(col, labels=TIER_LABELS):

@@ -337,3 +337,36 @@ SELECT run_id, city, budget, scenario, year, CAST(2024 + year AS INTEGER) AS cal
        score_initial, investment, wellbeing, score, capacity
 FROM scenario_runs WHERE 2024 + year <= 2029
 """
+
+_STATE = f"""{survey.INDEX_CTES},
+  state AS (
+    SELECT city, territory, score, least(greatest(1 - score, 0.0), 1.0) AS wellbeing,
+           least(greatest(1 - score, 0.1), 0.9) AS capacity
+    FROM latest_score),
+  targeted AS (
+    SELECT *, CASE WHEN n > 5 THEN (CASE WHEN pos <= 5 THEN 0.8 * 1000000.0 / 5 ELSE 0.2 * 1000000.0 / (n - 5) END)
+                   ELSE 1000000.0 / n END AS investment, pos <= 5 AS priority
+    FROM (SELECT *, count(*) OVER (PARTITION BY city) AS n,
+                 row_number() OVER (PARTITION BY city ORDER BY score DESC, territory) AS pos FROM state)),
+  equal AS (SELECT *, 1000000.0 / count(*) OVER (PARTITION BY city) AS investment FROM state),
+  adaptive AS (
+    SELECT *, CASE WHEN sum(score) OVER (PARTITION BY city) = 0 THEN 0.0
+                   ELSE 1000000.0 * score / sum(score) OVER (PARTITION BY city) END AS investment
+    FROM state)"""
+
+BASELINE_STATE_SQL = f"WITH {_STATE}\nSELECT * FROM state\n"
+ALLOCATE_TARGETED_SQL = f"WITH {_STATE}\nSELECT city, territory, score, investment, priority FROM targeted\n"
+ALLOCATE_EQUAL_SQL = f"WITH {_STATE}\nSELECT city, territory, investment FROM equal\n"
+ALLOCATE_ADAPTIVE_SQL = f"WITH {_STATE}\nSELECT city, territory, score, investment FROM adaptive\n"
+INVESTMENT_IMPACT_SQL = f"""WITH {_STATE},
+  allocated AS (
+    SELECT 'focalizado' AS scenario, city, territory, investment, wellbeing, score, capacity FROM targeted
+    UNION ALL SELECT 'distribuido', city, territory, investment, wellbeing, score, capacity FROM equal
+    UNION ALL SELECT 'adaptativo', city, territory, investment, wellbeing, score, capacity FROM adaptive),
+  r AS (SELECT *, investment / (1000000.0 / count(*) OVER (PARTITION BY scenario, city)) AS r FROM allocated)
+SELECT scenario, city, territory, investment,
+       least(greatest(wellbeing + 0.15 * r * (1 - wellbeing), 0.0), 1.0) AS wellbeing,
+       greatest(0.0, score * (1 - 0.05 * r)) AS score,
+       least(1.0, greatest(0.0, capacity - 0.03) + 0.10 * r) AS capacity
+FROM r
+"""

@@ -339,3 +339,199 @@ SURVEY_INDICATOR_BLOCKS_SQL = f"WITH {_ECV}\nSELECT * FROM ecv\n"
 SURVEY_TERRITORY_BLOCKS_SQL = f"WITH {_IML}\nSELECT * FROM iml\n"
 SURVEY_YEAR_COLUMNS_SQL = f"WITH {_IPM_TOTAL}\nSELECT * FROM ipm_total\n"
 SURVEY_INDICATOR_COLUMNS_SQL = f"WITH {_IPM_DIM}\nSELECT * FROM ipm_dim\n"
+
+_WS_RUN = "[" + WHITE_SPACE + "]+"
+
+
+def _clean(x: str) -> str:
+    """Dashes to spaces, white-space runs to one space, trimmed."""
+    return _trim(f"regexp_replace(translate({x}, '–—', '  '), '{_WS_RUN}', ' ', 'g')")
+
+
+def _fold(x: str) -> str:
+    return f"strip_accents(lower({_clean(x)}))"
+
+
+_OBSERVATIONS = f"""{_ECV}, {_IML}, {_IPM_TOTAL}, {_IPM_DIM},
+  obs_raw AS (SELECT * FROM ecv UNION ALL SELECT * FROM iml UNION ALL SELECT * FROM ipm_total
+              UNION ALL SELECT * FROM ipm_dim),
+  cities AS (SELECT DISTINCT city, replace(strip_accents(lower(city)), ' ', '_') AS ck FROM districts),
+  lookup AS (
+    SELECT city, key, first(canonical ORDER BY coalesce(ordinal, 2147483647), canonical) AS canonical FROM (
+      SELECT city, {_fold('name')} AS key, name AS canonical, ordinal FROM districts
+      UNION ALL
+      SELECT a.city, {_fold('a.alias')} AS key, a.canonical, d.ordinal
+      FROM name_aliases a LEFT JOIN districts d ON d.city = a.city AND d.name = a.canonical)
+    GROUP BY city, key),
+  observations AS (
+    SELECT o.file, o.sheet, o.row_idx, o.col_idx, c.city, coalesce(l.canonical, o.clean) AS territory,
+           o.territory AS raw_territory, o.year, o.indicator, o.value, o.key, l.canonical IS NOT NULL AS matched
+    FROM (SELECT *, {_clean('territory')} AS clean, {_fold('territory')} AS key FROM obs_raw) o
+    LEFT JOIN cities c ON c.ck = regexp_extract(o.file, '^(?:ecv|iml|ipm_total|ipm_dimensiones)_(.*?)_[0-9]', 1)
+    LEFT JOIN lookup l ON l.city = c.city AND l.key = o.key)"""
+
+_PANEL = f"""{_OBSERVATIONS},
+  panel AS (
+    SELECT city, territory, year, indicator, first(value ORDER BY file, sheet, row_idx, col_idx) AS value,
+           count(*) AS n_sources
+    FROM observations GROUP BY city, territory, year, indicator),
+  grid AS (
+    SELECT k.city, k.territory, k.year, i.indicator
+    FROM (SELECT DISTINCT city, territory, year FROM panel) k
+    JOIN (SELECT DISTINCT city, indicator FROM panel) i ON i.city IS NOT DISTINCT FROM k.city),
+  gap AS (
+    SELECT g.*, p.value AS observed,
+           coalesce(last_value(p.value IGNORE NULLS) OVER (PARTITION BY g.city, g.territory, g.indicator ORDER BY g.year
+                                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                    first_value(p.value IGNORE NULLS) OVER (PARTITION BY g.city, g.territory, g.indicator ORDER BY g.year
+                                                           ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS filled
+    FROM grid g LEFT JOIN panel p ON p.city IS NOT DISTINCT FROM g.city AND p.territory IS NOT DISTINCT FROM g.territory
+         AND p.year IS NOT DISTINCT FROM g.year AND p.indicator = g.indicator),
+  medians AS (SELECT city, indicator, quantile_cont(filled, 0.5) AS median FROM gap GROUP BY city, indicator),
+  imputed AS (
+    SELECT g.city, g.territory, g.year, g.indicator, coalesce(g.filled, m.median) AS value, m.median
+    FROM gap g LEFT JOIN medians m ON m.city IS NOT DISTINCT FROM g.city AND m.indicator = g.indicator)"""
+
+_SPEC_ROWS = [
+    ("unemployment", True, "^TGP$"), ("unemployment", True, "^TO$"), ("unemployment", False, "^TD$"),
+    ("unemployment", False, r"T\.D\. Abierto"), ("unemployment", False, r"T\.D\. Oculto"),
+    ("unemployment", False, r"T\.Informalidad"), ("unemployment", False, "Empleo informal"),
+    ("unemployment", False, "Desempleo de larga"),
+    ("housing", False, "Hacinamiento"), ("housing", False, "Acceso agua"), ("housing", False, "Acceso alcantarillado"),
+    ("housing", False, "Pisos"), ("housing", False, "Paredes exteriores"), ("housing", False, "Vivienda"),
+    ("housing", False, "Materialidad"), ("housing", False, "Techo"),
+    ("education", True, "Tasa de asistencia escolar"), ("education", True, "Tasa bruta de escolaridad"),
+    ("education", True, "Tasa neta de escolaridad"), ("education", False, "Inasistencia escolar"),
+    ("education", False, "Bajo logro educativo"), ("education", False, "Analfabetismo"),
+    ("education", False, "deserc"), ("education", False, "Rezago escolar"),
+    ("poverty", False, "^IPM Total$"), ("poverty", False, "Multidimensional"), ("poverty", False, "Incidencia"),
+    ("social", False, "inseguridad alimentaria (leve|moderada|severa)"), ("social", False, "Seguridad"),
+    ("social", False, "Convivencia"), ("social", False, "Participacion"), ("social", False, "Confianza"),
+    ("social", False, "Violencia"), ("social", False, "Homicidio"), ("social", False, "Hurto"),
+    ("social", False, "Lesion"), ("social", False, "Organizaciones"),
+]
+_SPEC_VALUES = ", ".join(f"('{s}', {str(inv).lower()}, '{p}')" for s, inv, p in _SPEC_ROWS)
+
+_MATCHES = f"""
+  spec AS (SELECT * FROM (VALUES {_SPEC_VALUES}) t(subindex, inv, pattern)),
+  matches AS (
+    SELECT i.indicator, s.subindex, bool_and(s.inv) AS inverted
+    FROM (SELECT DISTINCT indicator FROM observations WHERE indicator IS NOT NULL) i
+    JOIN spec s ON regexp_matches(i.indicator, s.pattern, 'i')
+    GROUP BY i.indicator, s.subindex)"""
+
+_INDEX = f"""{_PANEL}, {_MATCHES},
+  bounds AS (SELECT city, indicator, min(value) AS lo, max(value) AS hi FROM imputed GROUP BY city, indicator),
+  entering AS (
+    SELECT v.city, v.territory, v.year, m.subindex,
+           CASE WHEN v.value IS NULL THEN NULL
+                WHEN m.inverted THEN 1 - (CASE WHEN b.hi = b.lo THEN 0.0 ELSE (v.value - b.lo) / (b.hi - b.lo) END)
+                ELSE (CASE WHEN b.hi = b.lo THEN 0.0 ELSE (v.value - b.lo) / (b.hi - b.lo) END) END AS x
+    FROM imputed v LEFT JOIN matches m ON m.indicator = v.indicator
+    LEFT JOIN bounds b ON b.city IS NOT DISTINCT FROM v.city AND b.indicator = v.indicator),
+  idx AS (
+    SELECT city, territory, year,
+           avg(x) FILTER (WHERE subindex = 'unemployment') AS idx_unemployment,
+           avg(x) FILTER (WHERE subindex = 'housing') AS idx_housing,
+           avg(x) FILTER (WHERE subindex = 'education') AS idx_education,
+           0.5 AS idx_climate,
+           avg(x) FILTER (WHERE subindex = 'poverty') AS idx_poverty,
+           avg(x) FILTER (WHERE subindex = 'social') AS idx_social
+    FROM entering GROUP BY city, territory, year),
+  vindex AS (
+    SELECT *, (idx_unemployment + idx_housing + idx_education + 0.5 * idx_climate + idx_poverty + idx_social) / 5.5
+              AS score
+    FROM idx),
+  ranking AS (
+    SELECT city, territory, avg(score) AS mean_score, count(*) AS n_years,
+           CAST(row_number() OVER (PARTITION BY city ORDER BY avg(score) DESC, territory) AS INTEGER) AS rank
+    FROM vindex WHERE score IS NOT NULL GROUP BY city, territory),
+  latest_rows AS (
+    SELECT v.city, v.territory, v.year, v.score FROM vindex v
+    JOIN (SELECT city, max(year) AS y FROM vindex GROUP BY city) m ON m.city IS NOT DISTINCT FROM v.city AND v.year = m.y),
+  quantiles AS (
+    SELECT city, quantile_cont(score, 0.33) AS q33, quantile_cont(score, 0.66) AS q66
+    FROM latest_rows WHERE score IS NOT NULL GROUP BY city),
+  tiers AS (
+    SELECT l.city, l.territory, l.score,
+           CASE WHEN l.score <= q.q33 THEN 'Baja' WHEN l.score <= q.q66 THEN 'Media' ELSE 'Alta' END AS tier,
+           CASE WHEN l.score <= q.q33 THEN 1 WHEN l.score <= q.q66 THEN 2 ELSE 3 END AS tier_rank
+    FROM latest_rows l JOIN quantiles q ON q.city IS NOT DISTINCT FROM l.city WHERE l.score IS NOT NULL),
+  latest_score AS (
+    SELECT d.city, d.name AS territory, s.year, coalesce(s.score, 0.35) AS score, s.score IS NULL AS is_default
+    FROM districts d LEFT JOIN (
+      SELECT city, territory, max(year) AS year, arg_max(score, year) AS score
+      FROM vindex WHERE score IS NOT NULL GROUP BY city, territory) s
+      ON s.city = d.city AND s.territory = d.name)"""
+
+SURVEY_OBSERVATIONS_SQL = f"""WITH {_OBSERVATIONS}
+SELECT file, sheet, row_idx, col_idx, city, territory, raw_territory, year, indicator, value FROM observations
+"""
+
+DISTRICT_NAME_CANONICAL_SQL = f"""WITH {_OBSERVATIONS}
+SELECT city, raw_territory, min(key) AS key, min(territory) AS territory, bool_or(matched) AS matched,
+       count(*) AS n_obs
+FROM observations GROUP BY city, raw_territory
+"""
+
+SURVEY_PANEL_FIRST_SQL = f"WITH {_PANEL}\nSELECT * FROM panel\n"
+PANEL_GAP_FILL_SQL = f"WITH {_PANEL}\nSELECT city, territory, year, indicator, observed, filled FROM gap\n"
+PANEL_MEDIAN_IMPUTE_SQL = f"WITH {_PANEL}\nSELECT * FROM imputed\n"
+INDICATOR_SUBINDEX_MATCH_SQL = f"WITH {_OBSERVATIONS}, {_MATCHES}\nSELECT * FROM matches\n"
+VULNERABILITY_INDEX_SQL = f"WITH {_INDEX}\nSELECT * FROM vindex\n"
+TERRITORY_RANKING_SQL = f"WITH {_INDEX}\nSELECT * FROM ranking\n"
+TOP_TERRITORIES_SQL = f"WITH {_INDEX}\nSELECT city, territory, mean_score, rank FROM ranking WHERE rank <= 10\n"
+TOP_TERRITORY_HISTORY_SQL = f"""WITH {_INDEX}
+SELECT v.city, v.territory, v.year, v.score, r.rank FROM vindex v
+JOIN ranking r ON r.city IS NOT DISTINCT FROM v.city AND r.territory = v.territory WHERE r.rank <= 5
+"""
+LATEST_SCORE_PER_TERRITORY_SQL = f"WITH {_INDEX}\nSELECT * FROM latest_score\n"
+LATEST_YEAR_SCORES_SQL = f"WITH {_INDEX}\nSELECT * FROM latest_rows\n"
+PRIORITY_TIERS_SQL = f"WITH {_INDEX}\nSELECT * FROM tiers\n"
+TIER_COUNTS_SQL = f"""WITH {_INDEX}
+SELECT c.city, t.tier, CAST(t.tier_rank AS INTEGER) AS tier_rank, count(x.territory) AS n_territories
+FROM (SELECT DISTINCT city FROM tiers) c
+CROSS JOIN (VALUES ('Baja', 1), ('Media', 2), ('Alta', 3)) t(tier, tier_rank)
+LEFT JOIN tiers x ON x.city IS NOT DISTINCT FROM c.city AND x.tier = t.tier
+GROUP BY c.city, t.tier, t.tier_rank
+"""
+OVERVIEW_KPIS_SQL = f"""WITH {_INDEX}
+SELECT r.city, t.mean_latest, max(r.mean_score) AS max_mean, min(r.mean_score) AS min_mean,
+       count(*) AS n_territories, coalesce(t.n_high, 0) AS n_high,
+       min(r.territory) FILTER (WHERE r.rank = 1) AS worst_territory
+FROM ranking r LEFT JOIN (SELECT city, avg(score) AS mean_latest, count(*) FILTER (WHERE tier = 'Alta') AS n_high
+                          FROM tiers GROUP BY city) t ON t.city IS NOT DISTINCT FROM r.city
+GROUP BY r.city, t.mean_latest, t.n_high
+"""
+SCORE_BANDS_SQL = f"""WITH {_INDEX}
+SELECT city, territory, mean_score,
+       CASE WHEN mean_score < 0.28 THEN 'Baja' WHEN mean_score < 0.35 THEN 'Media'
+            WHEN mean_score < 0.40 THEN 'Alta' ELSE 'Muy alta' END AS band,
+       CASE WHEN mean_score < 0.28 THEN 1 WHEN mean_score < 0.35 THEN 2 WHEN mean_score < 0.40 THEN 3 ELSE 4 END AS band_rank
+FROM ranking
+"""
+SCORE_NAME_COLLAPSE_SQL = f"""WITH {_INDEX}
+SELECT city, {_fold('territory')} AS name_key, min(territory) AS territory, avg(score) AS score,
+       arg_min(tier, territory) AS tier, count(*) AS n_variants
+FROM tiers GROUP BY city, {_fold('territory')}
+"""
+FORMATTED_SCORECARD_SQL = f"""WITH {_INDEX}
+SELECT d.city, d.name AS territory,
+       coalesce(printf('%.4f', round_even(l.score, 4)), 'N/D') AS score_text,
+       CASE t.tier WHEN 'Baja' THEN 'Prioridad baja' WHEN 'Media' THEN 'Prioridad media'
+                   WHEN 'Alta' THEN 'Prioridad alta' ELSE 'N/D' END AS tier_label
+FROM districts d
+LEFT JOIN latest_rows l ON l.city = d.city AND l.territory = d.name
+LEFT JOIN tiers t ON t.city = d.city AND t.territory = d.name
+"""
+_PROFILE_COLUMN = """
+  SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null, avg({c}) AS mean_value,
+         stddev_samp({c}) AS stddev_value, (SELECT count(*) FROM (SELECT DISTINCT city, territory FROM vindex)) AS n_territories,
+         min(year) AS min_year, max(year) AS max_year
+  FROM vindex"""
+INDICES_PROFILE_SQL = f"WITH {_INDEX}\n" + " UNION ALL ".join(
+    _PROFILE_COLUMN.format(c=c) for c in ["idx_unemployment", "idx_housing", "idx_education", "idx_climate",
+                                          "idx_poverty", "idx_social", "score"])
+
+# The index chain as common table expressions, for statements of jobs built on the index.
+INDEX_CTES = _INDEX

@@ -1,4 +1,4 @@
-"""Telemetry, scenario and boundary jobs against their reference SQL, on generated and on odd tables."""
+"""Telemetry, survey, index, allocation, scenario and boundary jobs against their reference SQL, on generated and on odd tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from comunalytics.plans import geo, scenarios, telemetry
+from comunalytics.plans import geo, scenarios, survey, telemetry
 from oracle import assert_same_rows
 
 TELEMETRY = ["rain_station_year_rollup", "rain_reading_quarantine", "rain_file_inventory",
@@ -19,13 +19,24 @@ SCENARIOS = ["improvement_rate", "next_year_adaptive_allocation", "scenario_matr
              "scenario_leaders", "horizon_slice"]
 GEO = ["boundary_feature_rows", "feature_name_resolution", "feature_match_coverage", "feature_scenario_fill",
        "district_centroid_attach"]
-CASES = [(telemetry, n) for n in TELEMETRY] + [(scenarios, n) for n in SCENARIOS] + [(geo, n) for n in GEO]
+SURVEY = ["survey_indicator_blocks", "survey_territory_blocks", "survey_year_columns", "survey_indicator_columns",
+          "survey_observations", "district_name_canonical", "survey_panel_first", "panel_gap_fill",
+          "panel_median_impute", "indicator_subindex_match", "vulnerability_index", "territory_ranking",
+          "top_territories", "top_territory_history", "latest_score_per_territory", "latest_year_scores",
+          "priority_tiers", "tier_counts", "overview_kpis", "score_bands", "score_name_collapse",
+          "formatted_scorecard", "indices_profile"]
+ALLOCATION = ["baseline_state", "allocate_targeted", "allocate_equal", "allocate_adaptive", "investment_impact"]
+CASES = ([(telemetry, n) for n in TELEMETRY] + [(scenarios, n) for n in SCENARIOS] + [(geo, n) for n in GEO]
+         + [(survey, n) for n in SURVEY] + [(scenarios, n) for n in ALLOCATION])
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+# Scores exist for every district-year only at sf0.1, so the index chain is checked there too.
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_matches_reference_sql(spark, data_root, folder, module, name):
     data_dir = os.path.join(data_root, folder)
+    if folder == "sf0.1" and (module, name) not in INDEX_CASES:
+        pytest.skip("checked on the smaller tables")
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
     job = getattr(module, name)
