@@ -1,4 +1,7 @@
-"""Telemetry, survey, index, allocation, scenario and boundary jobs against their reference SQL, on generated and on odd tables."""
+"""Jobs against their reference SQL (telemetry, survey, index, allocation, scenarios, boundaries).
+
+Run on generated and on odd tables.
+"""
 
 from __future__ import annotations
 
@@ -30,13 +33,15 @@ CASES = ([(telemetry, n) for n in TELEMETRY] + [(scenarios, n) for n in SCENARIO
          + [(survey, n) for n in SURVEY] + [(scenarios, n) for n in ALLOCATION])
 
 
-# Scores exist for every district-year only at sf0.1, so the index chain is checked there too.
-@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
-@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+# Scores exist for every district-year only at sf0.1, so the index chain is also checked there.
+AT_LARGE = set(SURVEY[10:] + ALLOCATION)
+PARAMS = ([(folder, m, n) for folder in ("sf0.01", "odd") for m, n in CASES]
+          + [("sf0.1", m, n) for m, n in CASES if n in AT_LARGE])
+
+
+@pytest.mark.parametrize("folder,module,name", PARAMS, ids=[f"{n}-{f}" for f, _, n in PARAMS])
 def test_matches_reference_sql(spark, data_root, folder, module, name):
     data_dir = os.path.join(data_root, folder)
-    if folder == "sf0.1" and (module, name) not in INDEX_CASES:
-        pytest.skip("checked on the smaller tables")
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
     job = getattr(module, name)
