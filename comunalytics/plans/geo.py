@@ -79,11 +79,11 @@ def score_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 # compare the Spark job with it.
 
 _FEATURE_ROWS = r"""
-  cities AS (SELECT DISTINCT city, replace(strip_accents(lower(city)), ' ', '_') AS key FROM districts),
+  feature_cities AS (SELECT DISTINCT city, replace(strip_accents(lower(city)), ' ', '_') AS key FROM districts),
   feature_rows AS (
     SELECT f.file, c.city, f.feature_idx, f.properties, f.geometry
     FROM boundary_features f
-    LEFT JOIN cities c ON c.key = regexp_extract(f.file, '^limites_(.*)_[^_]*$', 1)
+    LEFT JOIN feature_cities c ON c.key = regexp_extract(f.file, '^limites_(.*)_[^_]*$', 1)
     WHERE f.geometry IS NOT NULL AND trim(f.geometry) <> '')"""
 
 _FOLD = "strip_accents(lower(trim(regexp_replace(regexp_replace({x}, '[–—]', ' ', 'g'), '\\s+', ' ', 'g'))))"
@@ -188,3 +188,28 @@ WITH merged AS (
 SELECT f.run_id, f.scenario, f.city, f.territory, f.score, f.wellbeing, d.lat, d.lon
 FROM final f JOIN districts d ON d.city = f.city AND d.name = f.territory
 """
+
+FEATURE_SCORES_JOIN_SQL = f"""
+WITH {survey.INDEX_CTES}, {_FEATURE_ROWS}, {_RESOLVED}, {_COVERAGE},
+  collapsed AS (
+    SELECT city, {survey.fold_sql('territory')} AS name_key, avg(score) AS score, arg_min(tier, territory) AS tier
+    FROM tiers GROUP BY city, {survey.fold_sql('territory')})
+SELECT r.file, r.feature_idx, r.city, r.territory, c.score, coalesce(c.tier, 'N/D') AS tier, f.geometry
+FROM resolved r JOIN coverage v ON v.file = r.file AND v.chosen
+LEFT JOIN collapsed c ON c.city = r.city AND c.name_key = {survey.fold_sql('r.territory')}
+LEFT JOIN feature_rows f ON f.file = r.file AND f.feature_idx = r.feature_idx
+"""
+
+SCORE_OVERLAY_SQL = f"""
+WITH {survey.INDEX_CTES},
+  sources AS (SELECT city, territory AS source_name, score FROM latest_score WHERE NOT is_default),
+  targets AS (
+    SELECT s.city, s.source_name, s.score, first(d.name ORDER BY d.ordinal) AS territory
+    FROM sources s JOIN districts d ON d.city = s.city
+         AND (contains(lower(d.name), lower(s.source_name)) OR contains(lower(s.source_name), lower(d.name)))
+    GROUP BY s.city, s.source_name, s.score),
+  winners AS (SELECT city, territory, arg_max(score, source_name) AS score, max(source_name) AS source_name
+              FROM targets GROUP BY city, territory)
+SELECT d.city, d.name AS territory, coalesce(w.score, 0.35) AS score, w.source_name
+FROM districts d LEFT JOIN winners w ON w.city = d.city AND w.territory = d.name
+"""

@@ -535,3 +535,8 @@ INDICES_PROFILE_SQL = f"WITH {_INDEX}\n" + " UNION ALL ".join(
 
 # The index chain as common table expressions, for statements of jobs built on the index.
 INDEX_CTES = _INDEX
+
+
+def fold_sql(x: str) -> str:
+    """DuckDB expression folding a name as the jobs do: dashes and white space cleaned, lower case, no accents."""
+    return _fold(x)

@@ -53,3 +53,37 @@ def test_regression_metrics_match_their_formulas(spark):
     assert math.isclose(got[1].mae, sum(abs(e) for e in err) / 3)
     assert math.isclose(got[1].r2, 1 - sum(e * e for e in err) / sst)
     assert got[2].rmse == 0.0
+
+
+def test_published_model_meets_its_acceptance_bounds(spark, sf_large, scratch_dir):
+    from comunalytics.plans import model as plans
+
+    fit = plans.boosted_model_fit(spark, sf_large, output_path=f"{scratch_dir}/published").cache()
+    m = md.regression_metrics(fit.withColumn("fold", F.lit(0)), ("fold",)).first()
+    assert m.rmse <= 0.02 and m.r2 >= 0.9
+    again = md.predict(md.load_model(f"{scratch_dir}/published"), md.build_features(survey.index_table(spark, sf_large)))
+    diff = fit.join(again.select(*md.KEY, F.col("prediction").alias("p2")), md.KEY) \
+        .select(F.max(F.abs(F.col("prediction") - F.col("p2")))).first()[0]
+    assert diff == 0.0
+
+    gain = plans.gain_importance(spark, sf_large).collect()
+    assert math.isclose(sum(r.share for r in gain), 1.0) and all(r.share >= 0 for r in gain)
+    assert [r.share for r in gain if r.feature == "idx_climate"] == [0.0]
+
+    latest = plans.latest_year_prediction(spark, sf_large)
+    mae = latest.select(F.avg(F.abs(F.col("prediction") - F.col("score")))).first()[0]
+    assert mae <= 0.03
+
+
+def test_fold_report_round_trip_and_summary(spark, sf_large, scratch_dir):
+    from comunalytics.plans import model as plans
+
+    folds = plans.fold_metrics(spark, sf_large, output_path=f"{scratch_dir}/metrics").cache()
+    rows = sorted(folds.collect())
+    assert rows and sum(r.rmse for r in rows) / len(rows) <= 0.05
+    for r in rows:
+        assert max(r.train_years) <= min(r.test_years)
+    summary = plans.cv_summary(spark, sf_large).first()
+    assert summary.n_folds == len(rows)
+    best = min(rows, key=lambda r: (r.rmse, r.fold))
+    assert summary.best_fold == best.fold
