@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from comunalytics.functions import haversine_km, md5_slot, parse_reading_time
 from comunalytics.operators.common import broadcast_if_small
+from comunalytics.operators.quantiles import exact_percentile
 
 VALID_QUALITY = (1,)
 HASH_SUFFIX = " [HASH]"
@@ -29,8 +30,12 @@ def with_reading_time(readings: DataFrame) -> DataFrame:
 
 
 def validity(valid_quality=VALID_QUALITY):
-    """Boolean Column: the reading counts in roll-ups (needs ``ts``)."""
-    return (F.coalesce(F.col("quality").isin(*valid_quality), F.lit(False))
+    """Boolean Column: the reading counts in roll-ups (needs ``ts``); null counts as false.
+
+    The quality test is a plain ``IN`` so that it reaches the Parquet scan as
+    a pushed filter and row groups without valid flags are skipped.
+    """
+    return (F.col("quality").isin(*valid_quality)
             & F.col("station_id").isNotNull()
             & F.col("p1").isNotNull()
             & F.col("ts").isNotNull())
@@ -276,12 +281,15 @@ def arrival_lateness(readings: DataFrame, late_after_s: float = 3600.0) -> DataF
          .join(per_day.select("station_id", "recv_day", "before_day_max"),
                ["station_id", "recv_day"], "left"))
     prior_max = F.greatest("in_day_max", "before_day_max")
-    return (r.groupBy("station_id")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.max("delay_s").alias("max_delay_s"),
-                 F.percentile("delay_s", 0.99).alias("p99_delay_s"),
-                 F.count_if(F.col("delay_s") > late_after_s).alias("n_late_1h"),
-                 F.count_if(F.col("ts") < prior_max).alias("n_out_of_order")))
+    stats = (r.groupBy("station_id")
+             .agg(F.count(F.lit(1)).alias("n_rows"),
+                  F.max("delay_s").alias("max_delay_s"),
+                  F.count_if(F.col("delay_s") > late_after_s).alias("n_late_1h"),
+                  F.count_if(F.col("ts") < prior_max).alias("n_out_of_order")))
+    # Delays are continuous, so the exact percentile is found by selection, not in one buffer per gauge.
+    p99 = exact_percentile(r, ["station_id"], "delay_s", 0.99, bucket_width=1.0, name="p99_delay_s")
+    return stats.join(p99, "station_id", "left").select(
+        "station_id", "n_rows", "max_delay_s", "p99_delay_s", "n_late_1h", "n_out_of_order")
 
 
 def climate_subindex(valid: DataFrame, gauges: DataFrame, districts: DataFrame,

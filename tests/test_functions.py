@@ -63,3 +63,17 @@ def test_parse_measure_reads_decimal_commas_and_drops_zero_and_markers(spark):
     got = [r.v for r in rows]
     assert got[0] == 1.5 and got[1] == 2.25 and got[-1] == 3.0
     assert all(v is None for v in got[2:9])
+
+
+def test_exact_percentile_by_selection_matches_the_aggregate(spark):
+    from comunalytics.operators.quantiles import exact_percentile
+
+    # Made-up groups: one large and spread, one of a single value, one with repeats and a null.
+    rows = [("a", float(i) * 0.37 % 11.0) for i in range(500)] + [("b", 4.2)] + \
+           [("c", v) for v in (1.0, 1.0, 1.0, 2.5, 2.5, 9.0, None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    for p in (0.0, 0.5, 0.95, 0.99, 1.0):
+        got = {r.g: r.q for r in exact_percentile(df, ["g"], "x", p, bucket_width=0.5, name="q").collect()}
+        want = {r.g: r.q for r in df.groupBy("g").agg(F.percentile("x", p).alias("q")).collect()}
+        assert got.keys() == want.keys()
+        assert all(math.isclose(got[k], want[k], rel_tol=1e-12, abs_tol=1e-12) for k in got), p
