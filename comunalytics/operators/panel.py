@@ -50,3 +50,42 @@ def impute_median(filled: DataFrame) -> DataFrame:
 def pivot_wide(panel: DataFrame, value_col: str = "value") -> DataFrame:
     """One row per city, district and year with one column per indicator."""
     return panel.groupBy("city", "territory", "year").pivot("indicator").agg(F.first(value_col))
+
+
+# Header names (compared in lower case, trimmed) that mean the territory and the year of a wide table.
+TERRITORY_HEADERS = ("comuna", "commune", "cod_comuna", "codigo_comuna", "barrio",
+                     "localidad", "corregimiento", "upz", "sector", "zona")
+YEAR_HEADERS = ("ano", "año", "year", "anio", "periodo", "fecha")
+
+
+def standardize_keys(wide: DataFrame, default_year: int = 2023, territory_headers=TERRITORY_HEADERS,
+                     year_headers=YEAR_HEADERS) -> DataFrame:
+    """Name the key columns of a wide table ``territory`` and ``year``.
+
+    Headers matching a territory or year synonym (case-insensitive, trimmed)
+    are renamed; without any territory header the first column is taken. The
+    territory is trimmed; a missing or unreadable year becomes ``default_year``.
+    """
+    renames = {}
+    for c in wide.columns:
+        low = c.strip().lower()
+        if low in territory_headers or low == "territory":
+            renames.setdefault("territory", c)
+        elif low in year_headers:
+            renames.setdefault("year", c)
+    if "territory" not in renames:
+        renames["territory"] = wide.columns[0]
+    out = wide.withColumnsRenamed({src: dst for dst, src in renames.items() if src != dst})
+    year = (F.col("year").cast("string").try_cast("double").cast("int") if "year" in renames
+            else F.lit(None).cast("int"))
+    territory = F.trim(F.col("territory").cast("string"))
+    return out.withColumns({"territory": territory, "year": F.coalesce(year, F.lit(default_year))})
+
+
+def to_long(wide: DataFrame, keys=("city", "territory", "year")) -> DataFrame:
+    """Unpivot every non-key column of a wide panel into ``indicator, value`` rows, dropping nulls."""
+    keys = [k for k in keys if k in wide.columns]
+    measures = [c for c in wide.columns if c not in keys]
+    long = wide.unpivot(keys, [F.col(f"`{c}`").cast("double").alias(c) for c in measures],
+                        "indicator", "value")
+    return long.filter(F.col("value").isNotNull())

@@ -50,3 +50,19 @@ def test_latest_score_gives_every_district_a_row(spark, sf_mid):
     districts = spark.read.parquet(f"{sf_mid}/districts.parquet")
     assert latest.count() == districts.count()
     assert latest.filter(F.col("is_default") & (F.col("score") != 0.35)).count() == 0
+
+
+def test_wide_panel_round_trips_to_long(spark, sf_mid):
+    wide = survey.survey_panel_wide(spark, sf_mid)
+    renamed = wide.withColumnsRenamed({"territory": " Comuna ", "year": "AÑO"})
+    back = panel.to_long(panel.standardize_keys(renamed))
+    first = survey.survey_panel_first(spark, sf_mid).select("city", "territory", "year", "indicator", "value")
+    assert back.select(*first.columns).exceptAll(first).count() == 0
+    assert first.exceptAll(back.select(*first.columns)).count() == 0
+
+
+def test_standardize_keys_defaults(spark):
+    # Made-up wide rows: no territory header, an unreadable year.
+    df = spark.createDataFrame([(" Centro ", "x", 1.0), ("Norte", "2019.0", 2.0)], "nombre string, Periodo string, v double")
+    rows = sorted(panel.standardize_keys(df).select("territory", "year").collect())
+    assert rows == [("Centro", 2023), ("Norte", 2019)]
