@@ -9,7 +9,8 @@ from comunalytics.operators import geo
 from comunalytics.operators import scenarios as sc
 from comunalytics.plans import survey
 from comunalytics.sources.features import write_features
-from comunalytics.sources.tables import read_table
+from comunalytics.operators.common import materialize
+from comunalytics.sources.tables import output_location, read_table
 
 
 def _rows(spark, data_dir):
@@ -45,11 +46,13 @@ def feature_scores_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boundary_export(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Scored boundary features as GeoJSON feature texts, written one per line when ``output_path`` is given."""
-    out = geo.to_geojson_features(feature_scores_join(spark, data_dir))
-    if output_path:
-        out = out.cache()
-        write_features(out, output_path)
+    """Scored boundary features as GeoJSON feature texts, written one per line.
+
+    The lines go to the text folder ``output_path`` (or ``boundary_features.geojsonl``
+    in the session's output folder); the rows are computed once and returned.
+    """
+    out = materialize(geo.to_geojson_features(feature_scores_join(spark, data_dir)))
+    write_features(out, output_location(spark, "boundary_features.geojsonl", output_path))
     return out
 
 

@@ -21,6 +21,7 @@ from comunalytics.operators import model as md
 from comunalytics.operators.common import checkpoint_dir, materialize
 from comunalytics.plans import survey
 from comunalytics.sources.metrics import scan_metrics, write_metrics
+from comunalytics.sources.tables import output_location
 
 _FITTED: dict = {}
 
@@ -98,7 +99,11 @@ FOLD_SCHEMA = ("fold int, train_years array<int>, test_years array<int>, n_train
 
 
 def fold_metrics(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """RMSE, MAE and R² of each walk-forward fold's test block; written as a nested report when asked."""
+    """RMSE, MAE and R² of each walk-forward fold's test block.
+
+    The folds are written as one nested JSON report (at ``output_path`` or
+    ``fold_metrics.json`` in the session's output folder) and read back flat.
+    """
     if model_features(spark, data_dir).limit(1).count() == 0:
         return _empty_like(spark, FOLD_SCHEMA)
     pred = materialize(_fold_predictions(spark, data_dir))
@@ -110,10 +115,9 @@ def fold_metrics(spark: SparkSession, data_dir: str, output_path: str | None = N
     metrics = md.regression_metrics(pred.filter(F.col("role") == "test"), ("fold",))
     out = years.join(metrics, "fold").select("fold", "train_years", "test_years", "n_train", "n_test",
                                              "rmse", "mae", "r2")
-    if output_path:
-        write_metrics(out, output_path)
-        return scan_metrics(spark, output_path)
-    return out
+    path = output_location(spark, "fold_metrics.json", output_path)
+    write_metrics(out, path)
+    return scan_metrics(spark, path)
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,18 +12,15 @@ from comunalytics.operators import panel as pn
 from comunalytics.operators import ranking as rk
 from comunalytics.operators.common import materialize
 from comunalytics.operators import reshape as rs
-from comunalytics.sources.tables import read_table, write_table
+from comunalytics.sources.tables import publish, read_table
 
 
 def _cells(spark, data_dir):
     return read_table(spark, data_dir, "survey_cells")
 
 
-def _publish(spark, df, output_path):
-    if output_path:
-        write_table(df, output_path)
-        return spark.read.parquet(output_path)
-    return df
+def _publish(spark, df, name, output_path):
+    return publish(df, name, output_path)
 
 
 def survey_indicator_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +53,11 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_observations(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """The published observation table (written when ``output_path`` is given)."""
+    """The published observation table (written at ``output_path`` or the session's output folder)."""
     out = observations(spark, data_dir).select(
         "file", "sheet", "row_idx", "col_idx", "city", "territory", "raw_territory",
         "year", "indicator", "value")
-    return _publish(spark, out, output_path)
+    return _publish(spark, out, "survey_observations", output_path)
 
 
 def district_name_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +101,8 @@ def index_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vulnerability_index(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """The published vulnerability index (written when ``output_path`` is given)."""
-    return _publish(spark, index_table(spark, data_dir), output_path)
+    """The published vulnerability index (written at ``output_path`` or the session's output folder)."""
+    return _publish(spark, index_table(spark, data_dir), "vulnerability_index", output_path)
 
 
 def territory_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from comunalytics.operators import telemetry as tm
 from comunalytics.operators.profile import profile_columns
-from comunalytics.sources.tables import read_table, write_table
+from comunalytics.sources.tables import publish, read_table
 
 
 def _tables(spark, data_dir, *names):
@@ -17,25 +17,17 @@ def _tables(spark, data_dir, *names):
 def rain_station_year_rollup(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Valid minute readings per gauge and calendar year with mean, max, exact p95 and count, and the gauge's district.
 
-    When ``output_path`` is given the table is written there (replacing any
-    earlier one) and the written table is returned.
+    The table is published (written, replacing any earlier one) at
+    ``output_path`` or the session's output folder, and the written table is returned.
     """
     readings, gauges, districts = _tables(spark, data_dir, "gauge_readings", "gauges", "districts")
-    out = tm.station_year_rollup(readings, gauges, districts)
-    if output_path:
-        write_table(out, output_path)
-        return spark.read.parquet(output_path)
-    return out
+    return publish(tm.station_year_rollup(readings, gauges, districts), "rain_station_year", output_path)
 
 
 def rain_reading_quarantine(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Every reading row the roll-up ignores, with the first reason that applies."""
+    """Every reading row the roll-up ignores, with the first reason that applies, published as the quarantine table."""
     (readings,) = _tables(spark, data_dir, "gauge_readings")
-    out = tm.quarantine(readings)
-    if output_path:
-        write_table(out, output_path)
-        return spark.read.parquet(output_path)
-    return out
+    return publish(tm.quarantine(readings), "rain_reading_quarantine", output_path)
 
 
 def rain_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,33 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
         writer.format(fmt).save(path)
 
 
+# Session setting naming the folder (shared storage) where published tables go by default.
+OUTPUT_DIR_CONF = "comunalytics.output.dir"
+
+
+def output_location(spark: SparkSession, name: str, output_path: str | None = None) -> str:
+    """Where a job publishes its table: ``output_path`` if given, else ``<output dir>/<name>``.
+
+    The output folder is the session setting ``comunalytics.output.dir``; without
+    it, a ``published`` folder under the session's shared checkpoint folder is used.
+    """
+    if output_path:
+        return output_path
+    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if not root:
+        from comunalytics.operators.common import checkpoint_dir
+        root = f"{checkpoint_dir(spark).rstrip('/')}/published"
+    return f"{root.rstrip('/')}/{name}"
+
+
+def publish(df: DataFrame, name: str, output_path: str | None = None) -> DataFrame:
+    """Write ``df`` as the published table ``name`` (replacing any earlier one) and return the written table."""
+    spark = df.sparkSession
+    path = output_location(spark, name, output_path)
+    write_table(df, path)
+    return spark.read.parquet(path)
+
+
 def scan_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a result CSV with a header row (a leading byte-order mark is dropped).
 
