@@ -261,26 +261,28 @@ def arrival_lateness(readings: DataFrame, late_after_s: float = 3600.0) -> DataF
     """How late reading rows arrive per gauge.
 
     Out-of-order rows are found without sorting a whole gauge in one task:
-    rows are cut into arrival days, the running maximum reading time is taken
-    inside each station-day, and the maximum of all earlier arrival days
-    comes from a small per-day table.
+    rows are cut into arrival hours, the running maximum reading time is taken
+    inside each station-hour, and the maximum of all earlier arrival hours
+    comes from a per-station-hour table (bounded by the time span, not by the
+    row count). Hours rather than days keep a high-frequency gauge's window
+    partitions small.
     """
     r = (with_reading_time(readings)
          .filter(F.col("station_id").isNotNull() & F.col("ts").isNotNull())
          .select("station_id", "ts", "received_at")
          .withColumn("delay_s", (_micros("received_at") - _micros("ts")) / F.lit(1e6))
          .withColumn("recv_us", _micros("received_at"))
-         .withColumn("recv_day", F.to_date("received_at")))
-    per_day = (r.groupBy("station_id", "recv_day").agg(F.max("ts").alias("day_max_ts"))
-               .withColumn("before_day_max", F.max("day_max_ts").over(
-                   Window.partitionBy("station_id").orderBy("recv_day")
-                   .rowsBetween(Window.unboundedPreceding, -1))))
-    within = Window.partitionBy("station_id", "recv_day").orderBy("recv_us") \
+         .withColumn("recv_hour", F.floor(F.col("recv_us") / F.lit(3_600_000_000))))
+    per_hour = (r.groupBy("station_id", "recv_hour").agg(F.max("ts").alias("hour_max_ts"))
+                .withColumn("before_hour_max", F.max("hour_max_ts").over(
+                    Window.partitionBy("station_id").orderBy("recv_hour")
+                    .rowsBetween(Window.unboundedPreceding, -1))))
+    within = Window.partitionBy("station_id", "recv_hour").orderBy("recv_us") \
         .rangeBetween(Window.unboundedPreceding, -1)
-    r = (r.withColumn("in_day_max", F.max("ts").over(within))
-         .join(per_day.select("station_id", "recv_day", "before_day_max"),
-               ["station_id", "recv_day"], "left"))
-    prior_max = F.greatest("in_day_max", "before_day_max")
+    r = (r.withColumn("in_hour_max", F.max("ts").over(within))
+         .join(per_hour.select("station_id", "recv_hour", "before_hour_max"),
+               ["station_id", "recv_hour"], "left"))
+    prior_max = F.greatest("in_hour_max", "before_hour_max")
     stats = (r.groupBy("station_id")
              .agg(F.count(F.lit(1)).alias("n_rows"),
                   F.max("delay_s").alias("max_delay_s"),
