@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comunalytics.functions import haversine_km, md5_slot, parse_reading_time
-from comunalytics.operators.common import broadcast_if_small
-from comunalytics.operators.quantiles import exact_percentile
+from comunalytics.operators.common import broadcast_if_small, is_small, materialize
+from comunalytics.operators.quantiles import exact_percentile, histogram, single_value_percentile
 
 VALID_QUALITY = (1,)
 HASH_SUFFIX = " [HASH]"
@@ -65,7 +65,7 @@ def quarantine(readings: DataFrame, valid_quality=VALID_QUALITY) -> DataFrame:
             .select(*cols, "reason"))
 
 
-def nearest_district(points: DataFrame, districts: DataFrame) -> DataFrame:
+def nearest_district(points: DataFrame, districts: DataFrame, districts_small: bool | None = None) -> DataFrame:
     """Nearest district centroid of the same city for each point.
 
     ``points`` has ``station_id, city, lat, lon``. A tie in distance goes to
@@ -73,9 +73,13 @@ def nearest_district(points: DataFrame, districts: DataFrame) -> DataFrame:
     territory, ordinal and distance. Districts are a small dimension and are
     broadcast after a size check.
     """
-    d = broadcast_if_small(districts.select(
+    d = districts.select(
         F.col("city").alias("d_city"), F.col("ordinal").alias("d_ordinal"),
-        F.col("name").alias("d_name"), F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon")))
+        F.col("name").alias("d_name"), F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon"))
+    if districts_small is None:
+        districts_small = is_small(districts)
+    if districts_small:
+        d = F.broadcast(d)
     joined = points.join(d, points["city"] == d["d_city"], "left")
     km = haversine_km(F.col("lat"), F.col("lon"), F.col("d_lat"), F.col("d_lon"))
     best = F.min(F.when(F.col("d_name").isNotNull(),
@@ -126,21 +130,37 @@ def station_cities(readings: DataFrame) -> DataFrame:
             .agg(F.min(city_of_path()).alias("path_city")))
 
 
-def station_year_stats(valid: DataFrame, percentile: float = 0.95) -> DataFrame:
-    """Mean, maximum, exact percentile and count of ``p1`` per station and year.
+# Histogram bucket width for rain values, in mm: finer than the gauges' 0.254 mm step, so every
+# bucket holds a single value and the exact percentile needs no second pass over the readings.
+P1_BUCKET_MM = 0.001
 
-    One aggregate: the partial (map-side) phase collapses every task's rows
-    to one buffer per station-year, so a gauge holding a large share of all
-    rows does not skew the shuffle. The exact percentile keeps a count per
-    distinct value, which stays small because readings are quantised.
-    The smallest city folder is carried for district assignment.
+
+def station_year_stats(valid: DataFrame, percentile: float = 0.95, bucket_mm: float = P1_BUCKET_MM) -> DataFrame:
+    """Mean, maximum, exact percentile and count of ``p1`` per station and year, in one pass.
+
+    The readings are reduced to a value histogram per station-year (an
+    ordinary aggregate, combined map-side, so a gauge holding a large share
+    of all rows does not skew the shuffle), and the statistics are taken from
+    the histogram. Each bucket enters the percentile once with its count as
+    frequency, so no buffer grows with the rows. When some bucket holds more
+    than one value (continuous readings), the percentile of those
+    station-years is recomputed exactly by selection. The smallest city
+    folder is carried for district assignment.
     """
-    return (valid.groupBy("station_id", "year")
-            .agg(F.avg("p1").alias("mean_mm"),
-                 F.max("p1").alias("max_mm"),
-                 F.percentile("p1", percentile).alias("p95_mm"),
-                 F.count(F.lit(1)).alias("n_readings"),
-                 F.min(city_of_path()).alias("path_city")))
+    keys = ["station_id", "year"]
+    hist = histogram(valid, keys, "p1", bucket_mm, extra=[F.min(city_of_path()).alias("__city")])
+    stats = materialize(hist.groupBy(*keys).agg(
+        (F.sum("__s") / F.sum("__c")).alias("mean_mm"), F.max("__hi").alias("max_mm"),
+        single_value_percentile(percentile).alias("p95_mm"),
+        F.sum("__c").alias("n_readings"), F.min("__city").alias("path_city"),
+        F.max(F.col("__hi") - F.col("__lo")).alias("__spread")))
+    spread = stats.filter(F.col("__spread") > 0).select(*keys)
+    if spread.limit(1).count() > 0:
+        rows = valid.join(broadcast_if_small(spread), keys, "left_semi")
+        exact = exact_percentile(rows, keys, "p1", percentile, bucket_width=bucket_mm, name="__exact")
+        stats = (stats.join(exact, keys, "left")
+                 .withColumn("p95_mm", F.coalesce(F.col("__exact"), F.col("p95_mm"))))
+    return stats.select(*keys, "mean_mm", "max_mm", "p95_mm", "n_readings", "path_city")
 
 
 def round_stats(df: DataFrame, cols, places: int = 4) -> DataFrame:
@@ -157,15 +177,21 @@ def attach_territory(stats: DataFrame, gauges: DataFrame, districts: DataFrame)
     tables are joined (broadcast after a size check), so the aggregated rows
     are never shuffled again and the readings are scanned once.
     """
-    known = nearest_district(gauges.select("station_id", "city", "lat", "lon"), districts) \
+    # The derived tables have at most as many rows as the dimension they come from,
+    # so the size check is made once per dimension, on the table as read.
+    gauges_small, districts_small = is_small(gauges), is_small(districts)
+    hint_g = F.broadcast if gauges_small else (lambda df: df)
+    hint_d = F.broadcast if districts_small else (lambda df: df)
+    known = nearest_district(gauges.select("station_id", "city", "lat", "lon"), districts,
+                             districts_small=districts_small) \
         .select("station_id", F.col("territory").alias("__near"), F.lit(True).alias("__known"))
     counts = districts.groupBy(F.col("city").alias("path_city")).agg(F.count(F.lit(1)).alias("__n"))
     names = districts.select(F.col("city").alias("path_city"), F.col("ordinal").alias("__slot"),
                              F.col("name").alias("__name")).dropDuplicates(["path_city", "__slot"])
-    out = (stats.join(broadcast_if_small(known), "station_id", "left")
-           .join(broadcast_if_small(counts), "path_city", "left")
+    out = (stats.join(hint_g(known), "station_id", "left")
+           .join(hint_d(counts), "path_city", "left")
            .withColumn("__slot", F.when(F.col("__known").isNull(), md5_slot("station_id", F.col("__n"))))
-           .join(broadcast_if_small(names), ["path_city", "__slot"], "left"))
+           .join(hint_d(names), ["path_city", "__slot"], "left"))
     territory = F.when(F.col("__known"), F.col("__near")).otherwise(
         F.concat(F.col("__name"), F.lit(HASH_SUFFIX)))
     return out.withColumn("territory", territory).drop("__near", "__known", "__n", "__slot", "__name")
