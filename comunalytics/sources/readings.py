@@ -80,9 +80,19 @@ def scan_readings_tolerant(spark: SparkSession, root: str, glob: str = READING_G
 
 
 def file_listing(spark: SparkSession, root: str, glob: str = READING_GLOB) -> DataFrame:
-    """Delivered files with size and the gauge code in their name, without reading their content."""
+    """Delivered files with size and the gauge code in their name, without reading their content.
+
+    Returns ``source_path`` (city folder and file name), ``station_id`` (the
+    digits after ``Estacion_pluviometrica_``, null if absent), ``bytes`` and
+    ``modified_at``. The ``binaryFile`` source lists the files in a
+    distributed job; the content column is never selected, so it is not read.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", True).load(root).select("path", "length", "modificationTime"))
+             .option("recursiveFileLookup", True).load(root)
+             .select(F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B"))).alias("path"),
+                     "length", "modificationTime"))
     code = F.regexp_extract("path", r"Estacion_pluviometrica_(\d+)_", 1)
-    return files.select("path", F.when(code != "", code.cast("long")).alias("station_id"),
-                        F.col("length").alias("bytes"), "modificationTime")
+    return files.select(F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("source_path"),
+                        F.when(code != "", code.cast("long")).alias("station_id"),
+                        F.col("length").alias("bytes"),
+                        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
