@@ -39,9 +39,12 @@ def targeted_amount(budget, group, k: int = 5, share: float = 0.8) -> tuple[Colu
 
     The k highest scores (ties by name) share ``share`` of the budget equally
     and the rest share the remainder; with k or fewer districts all get an equal part.
+    Scores are compared at 12 decimals, so values that are equal but for
+    floating-point rounding in earlier steps count as ties.
     """
     g = Window.partitionBy(*group)
-    pos = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.asc("territory")))
+    pos = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(F.round("score", 12)),
+                                                                 F.asc("territory")))
     n = F.count(F.lit(1)).over(g)
     b = _num(budget)
     amount = (F.when(n > k, F.when(pos <= k, F.lit(share) * b / k)

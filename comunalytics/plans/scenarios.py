@@ -347,7 +347,7 @@ _STATE = f"""{survey.INDEX_CTES},
     SELECT *, CASE WHEN n > 5 THEN (CASE WHEN pos <= 5 THEN 0.8 * 1000000.0 / 5 ELSE 0.2 * 1000000.0 / (n - 5) END)
                    ELSE 1000000.0 / n END AS investment, pos <= 5 AS priority
     FROM (SELECT *, count(*) OVER (PARTITION BY city) AS n,
-                 row_number() OVER (PARTITION BY city ORDER BY score DESC, territory) AS pos FROM state)),
+                 row_number() OVER (PARTITION BY city ORDER BY round(score, 12) DESC, territory) AS pos FROM state)),
   equal AS (SELECT *, 1000000.0 / count(*) OVER (PARTITION BY city) AS investment FROM state),
   adaptive AS (
     SELECT *, CASE WHEN sum(score) OVER (PARTITION BY city) = 0 THEN 0.0
@@ -370,3 +370,38 @@ SELECT scenario, city, territory, investment,
        least(1.0, greatest(0.0, capacity - 0.03) + 0.10 * r) AS capacity
 FROM r
 """
+
+POLICY_PROJECTION_SQL = f"""WITH RECURSIVE {_STATE},
+  proj(city, scenario, year, territory, score_initial, investment, wellbeing, score, capacity,
+       cumulative_investment, prev_wellbeing) AS (
+    SELECT s.city, p.scenario, 0, s.territory, s.score, CAST(NULL AS DOUBLE), CAST(s.wellbeing AS DOUBLE),
+           CAST(s.score AS DOUBLE), CAST(s.capacity AS DOUBLE), CAST(0.0 AS DOUBLE), CAST(NULL AS DOUBLE)
+    FROM state s CROSS JOIN (VALUES ('focalizado'), ('distribuido'), ('adaptativo')) p(scenario)
+    UNION ALL
+    SELECT city, scenario, year, territory, score_initial, investment,
+           least(greatest(wellbeing + 0.15 * r * (1 - wellbeing), 0.0), 1.0),
+           greatest(0.0, score * (1 - 0.05 * r)),
+           least(1.0, greatest(0.0, capacity - 0.03) + 0.10 * r),
+           cumulative_investment + investment, wellbeing
+    FROM (
+      SELECT *, investment / (1000000.0 / n) AS r FROM (
+        SELECT *, CASE scenario
+                    WHEN 'focalizado' THEN CASE WHEN n > 5 THEN (CASE WHEN pos <= 5 THEN 0.8 * 1000000.0 / 5
+                                                                      ELSE 0.2 * 1000000.0 / (n - 5) END)
+                                                ELSE 1000000.0 / n END
+                    WHEN 'distribuido' THEN 1000000.0 / n
+                    ELSE CASE WHEN sum(weight) OVER g = 0 THEN 0.0 ELSE 1000000.0 * weight / sum(weight) OVER g END
+                  END AS investment
+        FROM (
+          SELECT city, scenario, year + 1 AS year, territory, score_initial, wellbeing, score, capacity,
+                 cumulative_investment,
+                 count(*) OVER (PARTITION BY city, scenario) AS n,
+                 row_number() OVER (PARTITION BY city, scenario ORDER BY round(score, 12) DESC, territory) AS pos,
+                 CASE WHEN prev_wellbeing IS NOT NULL AND wellbeing IS NOT NULL
+                      THEN score / (1 + 5 * greatest(0.01, wellbeing - prev_wellbeing)) ELSE score END AS weight
+          FROM proj WHERE year < 10)
+        WINDOW g AS (PARTITION BY city, scenario))))
+SELECT city, scenario, CAST(year AS INTEGER) AS year, territory, score_initial, investment, wellbeing, score,
+       capacity, cumulative_investment
+FROM proj WHERE year >= 1
+"""

@@ -28,7 +28,8 @@ SURVEY = ["survey_indicator_blocks", "survey_territory_blocks", "survey_year_col
           "top_territories", "top_territory_history", "latest_score_per_territory", "latest_year_scores",
           "priority_tiers", "tier_counts", "overview_kpis", "score_bands", "score_name_collapse",
           "formatted_scorecard", "indices_profile"]
-ALLOCATION = ["baseline_state", "allocate_targeted", "allocate_equal", "allocate_adaptive", "investment_impact"]
+ALLOCATION = ["baseline_state", "allocate_targeted", "allocate_equal", "allocate_adaptive", "investment_impact",
+              "policy_projection"]
 CASES = ([(telemetry, n) for n in TELEMETRY] + [(scenarios, n) for n in SCENARIOS] + [(geo, n) for n in GEO]
          + [(survey, n) for n in SURVEY] + [(scenarios, n) for n in ALLOCATION])
 
