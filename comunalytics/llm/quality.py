@@ -9,9 +9,9 @@ from comunalytics.llm.common import SPACE_CHARS, bind, table, words
 from comunalytics.operators.common import materialize
 
 #: Characters that are rare in prose and common in markup, tables and debris.
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 #: Characters whose excess marks shouting.
-LOUD = "ABCDEFGHIJKLMNOPQRSTUVWXYZ!"
+LOUD = "[A-Z!]"
 #: Words of a window that counts as repeated when it occurs twice in a text.
 WINDOW = 5
 #: A language and source needs so many documents for estimates of its own; smaller ones use their language's, then the corpus's.
@@ -58,10 +58,10 @@ def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
     return hashed.withColumn("_windows", windows).withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_symbols": (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long"),
+        "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": _repeated_words(F.col("_windows")).cast("long"),
-        "n_loud": (F.length(body) - F.length(F.translate(body, LOUD, ""))).cast("long"),
+        "n_loud": F.regexp_count(body, F.lit(LOUD)).cast("long"),
     }).drop("_words", "_lines", "_hashes", "_windows")
 
 
