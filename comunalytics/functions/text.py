@@ -24,8 +24,8 @@ ACCENTED_LETTERS = {
     "n": "ñńņň",
     "o": "óòôöõōŏő",
     "r": "ŕŗř",
-    "s": "śŝşš",
-    "t": "ţť",
+    "s": "śŝşšș",
+    "t": "ţťț",
     "u": "úùûüũūŭůűų",
     "w": "ŵ",
     "y": "ýÿŷ",
@@ -64,8 +64,8 @@ def clean_name(c) -> Column:
 
 
 def strip_accents(c) -> Column:
-    """Replace accented lower-case Latin letters by their plain letter."""
-    return F.translate(_col(c), _FROM, _TO)
+    """Replace accented lower-case Latin letters by their plain letter and drop combining accents."""
+    return F.regexp_replace(F.translate(_col(c), _FROM, _TO), r"\p{Mn}+", "")
 
 
 def fold_key(c) -> Column:

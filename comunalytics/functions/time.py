@@ -18,6 +18,8 @@ def parse_reading_time(c) -> Column:
     gaps) never shifts a reading. The strict pattern parser is much cheaper
     than matching the shape with regular expressions first.
     """
-    text = F.concat(strip_ws(c), F.lit(" +0000"))
+    trimmed = strip_ws(c)
+    # the pattern alone would also take signed years of five digits
+    text = F.concat(F.when(F.length(trimmed) == 19, trimmed), F.lit(" +0000"))
     instant = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss Z"))
     return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(_EPOCH).cast("timestamp_ntz"))

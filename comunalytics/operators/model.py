@@ -137,10 +137,13 @@ def node_table(spark: SparkSession, model_path: str) -> DataFrame:
 
 
 def gain_importance(nodes: DataFrame, spark: SparkSession, features=FEATURES) -> DataFrame:
-    """Share of total split gain per feature (0 for unused features), ranked."""
+    """Share of total split gain per feature (0 for unused features), ranked.
+
+    A node's stored gain is per row, so each split counts with the rows it divides.
+    """
     names = spark.createDataFrame([(i, f) for i, f in enumerate(features)], "feature_idx int, feature string")
     g = (nodes.filter(F.col("left") >= 0).groupBy(F.col("feature").alias("feature_idx"))
-         .agg(F.sum("gain").alias("gain")))
+         .agg(F.sum(F.col("gain") * F.col("cover")).alias("gain")))
     out = names.join(g, "feature_idx", "left").withColumn("gain", F.coalesce("gain", F.lit(0.0)))
     total = F.sum("gain").over(Window.partitionBy())
     out = out.withColumn("share", F.when(total > 0, F.col("gain") / total).otherwise(F.lit(0.0)))

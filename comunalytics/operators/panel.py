@@ -76,7 +76,7 @@ def standardize_keys(wide: DataFrame, default_year: int = 2023, territory_header
     if "territory" not in renames:
         renames["territory"] = wide.columns[0]
     out = wide.withColumnsRenamed({src: dst for dst, src in renames.items() if src != dst})
-    year = (F.col("year").cast("string").try_cast("double").cast("int") if "year" in renames
+    year = (F.col("year").cast("string").try_cast("double").try_cast("int") if "year" in renames
             else F.lit(None).cast("int"))
     territory = F.trim(F.col("territory").cast("string"))
     return out.withColumns({"territory": territory, "year": F.coalesce(year, F.lit(default_year))})

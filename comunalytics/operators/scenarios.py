@@ -138,7 +138,8 @@ def scorecard(merged: DataFrame, threshold: float = 0.05) -> DataFrame:
                                         F.avg("budget").alias("budget"))
     improved = (period_change(merged).groupBy("run_id", "scenario")
                 .agg(F.count_if(F.col("wellbeing_change") > threshold).alias("n_improved")))
-    out = g.join(runs, "run_id").join(improved, ["run_id", "scenario"], "left")
+    policies = merged.select("run_id", "scenario").distinct()
+    out = policies.join(g, ["run_id", "scenario"], "left").join(runs, "run_id").join(improved, ["run_id", "scenario"], "left")
     ce = F.col("mean_wellbeing") / (F.col("budget") * F.col("n_years") / F.lit(1e9))
     return out.select("run_id", "scenario", "mean_wellbeing", "mean_capacity",
                       F.coalesce("n_improved", F.lit(0)).cast("long").alias("n_improved"),

@@ -330,7 +330,7 @@ def climate_subindex(valid: DataFrame, gauges: DataFrame, districts: DataFrame,
     known = broadcast_if_small(gauges.select("station_id"))
     daily = daily_totals(valid.join(known, "station_id", "left_semi"))
     where = nearest_district(gauges.select("station_id", "city", "lat", "lon"), districts) \
-        .select("station_id", "city", "territory")
+        .select("station_id", "city", "territory").where("territory is not null")
     per = (daily.join(where, "station_id")
            .withColumn("year", F.year("day"))
            .groupBy("city", "territory", "year")

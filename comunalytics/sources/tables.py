@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from comunalytics import schemas
@@ -36,7 +38,9 @@ OUTPUT_DIR_CONF = "comunalytics.output.dir"
 
 
 def output_location(spark: SparkSession, name: str, output_path: str | None = None) -> str:
-    """Where a job publishes its table: ``output_path`` if given, else ``<output dir>/<name>``.
+    """Where a job publishes its table: ``output_path`` if given, else a new folder in ``<output dir>/<name>``.
+
+    Each run has a folder of its own there, so that results read from an earlier run stay valid.
 
     The output folder is the session setting ``comunalytics.output.dir``; without
     it, a ``published`` folder under the session's shared checkpoint folder is used.
@@ -47,7 +51,7 @@ def output_location(spark: SparkSession, name: str, output_path: str | None = No
     if not root:
         from comunalytics.operators.common import checkpoint_dir
         root = f"{checkpoint_dir(spark).rstrip('/')}/published"
-    return f"{root.rstrip('/')}/{name}"
+    return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
 def publish(df: DataFrame, name: str, output_path: str | None = None) -> DataFrame:
