@@ -34,17 +34,17 @@ def baseline_state(scores: DataFrame) -> DataFrame:
             .withColumn("capacity", _clamp(1 - F.col("score"), 0.1, 0.9)))
 
 
-def targeted_amount(budget, group, k: int = 5, share: float = 0.8) -> tuple[Column, Column]:
+def targeted_amount(budget, group, k: int = 5, share: float = 0.8, decimals: int | None = None) -> tuple[Column, Column]:
     """Investment and priority flag of the targeted policy.
 
     The k highest scores (ties by name) share ``share`` of the budget equally
     and the rest share the remainder; with k or fewer districts all get an equal part.
-    Scores are compared at 12 decimals, so values that are equal but for
-    floating-point rounding in earlier steps count as ties.
+    With ``decimals`` scores are compared at so many decimals, so values that are equal
+    but for floating-point rounding in earlier steps count as ties.
     """
     g = Window.partitionBy(*group)
-    pos = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(F.round("score", 12)),
-                                                                 F.asc("territory")))
+    score = F.col("score") if decimals is None else F.round("score", decimals)
+    pos = F.row_number().over(Window.partitionBy(*group).orderBy(score.desc(), F.asc("territory")))
     n = F.count(F.lit(1)).over(g)
     b = _num(budget)
     amount = (F.when(n > k, F.when(pos <= k, F.lit(share) * b / k)
@@ -87,7 +87,7 @@ def allocate_adaptive(state: DataFrame, budget=DEFAULT_BUDGET, group=("city",),
 
 def policy_amount(policy_col: str, budget, group, rate: str = "rate") -> Column:
     """Investment under the policy named in ``policy_col``; an unknown policy is an error."""
-    targeted, _ = targeted_amount(budget, group)
+    targeted, _ = targeted_amount(budget, group, decimals=12)
     p = F.col(policy_col)
     return (F.when(p == TARGETED, targeted)
             .when(p == EQUAL, equal_amount(budget, group))

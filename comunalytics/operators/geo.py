@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comunalytics.functions import fold_key, strip_accents, strip_ws
-from comunalytics.operators.common import broadcast_if_small
 
 # Feature properties that may hold a district code, in the order they are tried.
 CODE_KEYS = ("CODIGO", "codigo", "COD_COMUNA", "cod_comuna", "NMG", "nmg", "OBJECTID", "ID_COMUNA")
@@ -54,8 +53,8 @@ def feature_rows(features: DataFrame, districts: DataFrame) -> DataFrame:
     equals the file-name part after ``limites_`` and before the last ``_``.
     """
     part = F.regexp_extract("file", r"^limites_(.*)_[^_]*$", 1)
-    cities = broadcast_if_small(districts.select(F.col("city").alias("__city")).distinct()
-                                .withColumn("__key", F.regexp_replace(strip_accents(F.lower("__city")), " ", "_")))
+    cities = districts.select(F.col("city").alias("__city")).distinct().withColumn(
+        "__key", F.regexp_replace(strip_accents(F.lower("__city")), " ", "_"))
     usable = features.filter(F.col("geometry").isNotNull() & (strip_ws("geometry") != ""))
     return (usable.withColumn("__key", part).join(cities, "__key", "left")
             .select("file", F.col("__city").alias("city"), "feature_idx", "properties", "geometry"))
@@ -87,8 +86,7 @@ def resolve_feature_names(rows: DataFrame, districts: DataFrame, aliases: DataFr
     code_rows = (base.select("file", "city", "feature_idx", F.inline(codes))
                  .filter(F.col("v").isNotNull())
                  .withColumn("code", F.when(F.length("v") < 2, F.lpad("v", 2, "0")).otherwise(F.col("v"))))
-    ids = broadcast_if_small(districts.select("city", F.format_string("%02d", "district_id").alias("code"),
-                                              "name", "ordinal"))
+    ids = districts.select("city", F.format_string("%02d", "district_id").alias("code"), "name", "ordinal")
     by_code = (code_rows.join(ids, ["city", "code"])
                .groupBy("file", "feature_idx")
                .agg(F.min_by("name", F.struct("prio", "ordinal")).alias("code_territory")))
@@ -98,7 +96,7 @@ def resolve_feature_names(rows: DataFrame, districts: DataFrame, aliases: DataFr
     named = (base.withColumn("folded", fold_key(first_name))
              .filter(F.col("folded").isNotNull() & (F.col("folded") != ""))
              .select("file", "city", "feature_idx", "folded"))
-    cands = broadcast_if_small(name_candidates(districts, aliases))
+    cands = name_candidates(districts, aliases)
     exact = (named.join(cands.withColumnRenamed("text", "folded"), ["city", "folded"])
              .withColumn("text", F.col("folded")))
     exact = exact.groupBy("file", "feature_idx").agg(
@@ -177,7 +175,7 @@ def fill_from_matched(features: DataFrame, runs: DataFrame, final_scores: DataFr
 
 def attach_centroids(df: DataFrame, districts: DataFrame) -> DataFrame:
     """Add district coordinates by city and exact name; unmatched rows are dropped."""
-    d = broadcast_if_small(districts.select("city", F.col("name").alias("territory"), "lat", "lon"))
+    d = districts.select("city", F.col("name").alias("territory"), "lat", "lon")
     return df.join(d, ["city", "territory"])
 
 

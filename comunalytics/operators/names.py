@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comunalytics.functions import clean_name, fold_key, strip_accents
-from comunalytics.operators.common import broadcast_if_small
 
 _NO_ORDINAL = 2 ** 31 - 1
 
@@ -40,7 +39,7 @@ def canonicalize(df: DataFrame, districts: DataFrame, aliases: DataFrame,
     A matched name takes its canonical spelling; any other keeps the cleaned
     text with its case and accents.
     """
-    lookup = broadcast_if_small(name_lookup(districts, aliases))
+    lookup = name_lookup(districts, aliases)
     out = (df.withColumn("key", fold_key(raw_col))
            .join(lookup, ["city", "key"], "left"))
     return (out.withColumn("matched", F.col("canonical").isNotNull())
@@ -51,6 +50,5 @@ def canonicalize(df: DataFrame, districts: DataFrame, aliases: DataFrame,
 def city_of_files(df: DataFrame, districts: DataFrame, file_col: str = "file") -> DataFrame:
     """Add ``city``: the district city named by the file-name part after the layout prefix."""
     part = F.regexp_extract(F.col(file_col), r"^(?:ecv|iml|ipm_total|ipm_dimensiones)_(.*?)_[0-9]", 1)
-    cities = broadcast_if_small(districts.select("city").distinct()
-                                .withColumn("_city_key", city_key("city")))
+    cities = districts.select("city").distinct().withColumn("_city_key", city_key("city"))
     return df.withColumn("_city_key", part).join(cities, "_city_key", "left").drop("_city_key")

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comunalytics.operators.common import broadcast_if_small, materialize
+from comunalytics.operators.common import materialize
 
 
 def bucket_of(value, width: float):
@@ -43,11 +43,6 @@ def histogram(df: DataFrame, keys, value: str, width: float, extra=()) -> DataFr
         F.min(value).alias("__lo"), F.max(value).alias("__hi"), *extra)
 
 
-def has_spread(hist: DataFrame) -> bool:
-    """True when some bucket holds more than one distinct value (one small query over the histogram)."""
-    return hist.filter(F.col("__lo") != F.col("__hi")).limit(1).count() > 0
-
-
 def single_value_percentile(p: float):
     """Aggregate over a histogram whose buckets each hold one value: the exact ``p`` percentile.
 
@@ -84,7 +79,7 @@ def percentile_from_histogram(hist: DataFrame, rows: DataFrame, keys, value: str
         return _interpolate(direct, keys, name)
     picked = (rows.filter(F.col(value).isNotNull())
               .withColumn("__b", bucket_of(F.col(value), width))
-              .join(broadcast_if_small(spread), keys + ["__b"])
+              .join(spread, keys + ["__b"])
               .withColumn("__r", F.col("__start") - 1
                           + F.row_number().over(Window.partitionBy(*keys, "__b").orderBy(value)))
               .select(*keys, "__pos", "__rlo",

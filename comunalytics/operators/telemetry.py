@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comunalytics.functions import haversine_km, md5_slot, parse_reading_time
-from comunalytics.operators.common import broadcast_if_small, is_small, materialize
+from comunalytics.operators.common import materialize
 from comunalytics.operators.quantiles import exact_percentile, histogram, single_value_percentile
 
 VALID_QUALITY = (1,)
@@ -65,21 +65,16 @@ def quarantine(readings: DataFrame, valid_quality=VALID_QUALITY) -> DataFrame:
             .select(*cols, "reason"))
 
 
-def nearest_district(points: DataFrame, districts: DataFrame, districts_small: bool | None = None) -> DataFrame:
+def nearest_district(points: DataFrame, districts: DataFrame) -> DataFrame:
     """Nearest district centroid of the same city for each point.
 
     ``points`` has ``station_id, city, lat, lon``. A tie in distance goes to
     the lower ordinal. A point whose city has no districts keeps null
-    territory, ordinal and distance. Districts are a small dimension and are
-    broadcast after a size check.
+    territory, ordinal and distance.
     """
     d = districts.select(
         F.col("city").alias("d_city"), F.col("ordinal").alias("d_ordinal"),
         F.col("name").alias("d_name"), F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon"))
-    if districts_small is None:
-        districts_small = is_small(districts)
-    if districts_small:
-        d = F.broadcast(d)
     joined = points.join(d, points["city"] == d["d_city"], "left")
     km = haversine_km(F.col("lat"), F.col("lon"), F.col("d_lat"), F.col("d_lon"))
     best = F.min(F.when(F.col("d_name").isNotNull(),
@@ -101,7 +96,7 @@ def assign_stations(stations: DataFrame, gauges: DataFrame, districts: DataFrame
     slot of its id modulo the city's district count, suffixed `` [HASH]``.
     Returns ``station_id, city, territory, distance_km, is_hashed``.
     """
-    g = broadcast_if_small(gauges.select("station_id", F.col("city").alias("g_city"), "lat", "lon"))
+    g = gauges.select("station_id", F.col("city").alias("g_city"), "lat", "lon")
     s = stations.join(g, "station_id", "left")
     catalogued = nearest_district(
         s.filter(F.col("g_city").isNotNull())
@@ -156,7 +151,7 @@ def station_year_stats(valid: DataFrame, percentile: float = 0.95, bucket_mm: fl
         F.max(F.col("__hi") - F.col("__lo")).alias("__spread")))
     spread = stats.filter(F.col("__spread") > 0).select(*keys)
     if spread.limit(1).count() > 0:
-        rows = valid.join(broadcast_if_small(spread), keys, "left_semi")
+        rows = valid.join(spread, keys, "left_semi")
         exact = exact_percentile(rows, keys, "p1", percentile, bucket_width=bucket_mm, name="__exact")
         stats = (stats.join(exact, keys, "left")
                  .withColumn("p95_mm", F.coalesce(F.col("__exact"), F.col("p95_mm"))))
@@ -173,25 +168,18 @@ def attach_territory(stats: DataFrame, gauges: DataFrame, districts: DataFrame)
 
     The nearest district of every catalogued gauge is resolved once, from the
     gauge and district dimensions alone; uncatalogued gauges take the MD5 hash
-    slot of their code within the city of their files. Only small dimension
-    tables are joined (broadcast after a size check), so the aggregated rows
-    are never shuffled again and the readings are scanned once.
+    slot of their code within the city of their files. Only dimension tables are joined to the aggregated rows,
+    and the readings are scanned once.
     """
-    # The derived tables have at most as many rows as the dimension they come from,
-    # so the size check is made once per dimension, on the table as read.
-    gauges_small, districts_small = is_small(gauges), is_small(districts)
-    hint_g = F.broadcast if gauges_small else (lambda df: df)
-    hint_d = F.broadcast if districts_small else (lambda df: df)
-    known = nearest_district(gauges.select("station_id", "city", "lat", "lon"), districts,
-                             districts_small=districts_small) \
+    known = nearest_district(gauges.select("station_id", "city", "lat", "lon"), districts) \
         .select("station_id", F.col("territory").alias("__near"), F.lit(True).alias("__known"))
     counts = districts.groupBy(F.col("city").alias("path_city")).agg(F.count(F.lit(1)).alias("__n"))
     names = districts.select(F.col("city").alias("path_city"), F.col("ordinal").alias("__slot"),
                              F.col("name").alias("__name")).dropDuplicates(["path_city", "__slot"])
-    out = (stats.join(hint_g(known), "station_id", "left")
-           .join(hint_d(counts), "path_city", "left")
+    out = (stats.join(known, "station_id", "left")
+           .join(counts, "path_city", "left")
            .withColumn("__slot", F.when(F.col("__known").isNull(), md5_slot("station_id", F.col("__n"))))
-           .join(hint_d(names), ["path_city", "__slot"], "left"))
+           .join(names, ["path_city", "__slot"], "left"))
     territory = F.when(F.col("__known"), F.col("__near")).otherwise(
         F.concat(F.col("__name"), F.lit(HASH_SUFFIX)))
     return out.withColumn("territory", territory).drop("__near", "__known", "__n", "__slot", "__name")
@@ -254,7 +242,7 @@ def file_inventory(readings: DataFrame, valid_quality=VALID_QUALITY) -> DataFram
 
 def catalogue_gaps(readings: DataFrame, gauges: DataFrame) -> DataFrame:
     """Gauges that report readings but are missing from the catalogue."""
-    known = broadcast_if_small(gauges.select("station_id"))
+    known = gauges.select("station_id")
     r = with_reading_time(readings.filter(F.col("station_id").isNotNull()))
     return (r.join(known, "station_id", "left_anti")
             .groupBy("station_id")
@@ -327,7 +315,7 @@ def climate_subindex(valid: DataFrame, gauges: DataFrame, districts: DataFrame,
     Mean daily total, its 95th percentile and the share of days above
     ``wet_day_mm`` are min-max scaled within each city and averaged.
     """
-    known = broadcast_if_small(gauges.select("station_id"))
+    known = gauges.select("station_id")
     daily = daily_totals(valid.join(known, "station_id", "left_semi"))
     where = nearest_district(gauges.select("station_id", "city", "lat", "lon"), districts) \
         .select("station_id", "city", "territory").where("territory is not null")

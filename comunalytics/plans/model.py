@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -41,46 +40,42 @@ def _empty_like(spark, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def fitted_model_path(spark: SparkSession, data_dir: str, params=None, output_path: str | None = None) -> str | None:
-    """Fit (once per session and input) and save the model; None when there are no training rows."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), json.dumps(params or {}, sort_keys=True),
-           output_path)
-    if key in _FITTED:
-        return _FITTED[key]
-    feats = model_features(spark, data_dir)
-    if feats.limit(1).count() == 0:
+def fitted_model_path(spark: SparkSession, features: DataFrame, params=None, output_path: str | None = None) -> str | None:
+    """Fit and save the model, once per session and content of ``features``; None when there are no training rows."""
+    n, content = features.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*features.columns).cast("decimal(38,0)"))).first()
+    if n == 0:
         return None
-    path = output_path or "/".join([checkpoint_dir(spark).rstrip("/"), "models",
-                                    hashlib.sha1(repr(key).encode()).hexdigest()])
-    md.save_model(md.fit(feats, params), path)
-    _FITTED[key] = path
-    return path
+    key = (spark.sparkContext.applicationId, n, str(content), json.dumps(params or {}, sort_keys=True), output_path)
+    if key not in _FITTED:
+        path = output_path or "/".join([checkpoint_dir(spark).rstrip("/"), "models",
+                                        hashlib.sha1(repr(key).encode()).hexdigest()])
+        md.save_model(md.fit(features, params), path)
+        _FITTED[key] = path
+    return _FITTED[key]
 
 
 def boosted_model_fit(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Fit and save the model on all training rows; in-sample predictions of the reloaded model."""
-    schema = "city string, territory string, year int, label double, prediction double"
-    path = fitted_model_path(spark, data_dir, output_path=output_path)
+    feats = model_features(spark, data_dir)
+    path = fitted_model_path(spark, feats, output_path=output_path)
     if path is None:
-        return _empty_like(spark, schema)
-    model = md.load_model(path)
-    return md.predict(model, model_features(spark, data_dir)).select(*md.KEY, "label", "prediction")
+        return _empty_like(spark, "city string, territory string, year int, label double, prediction double")
+    return md.predict(md.load_model(path), feats).select(*md.KEY, "label", "prediction")
 
 
 def latest_year_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved-model predictions for each city's latest-year districts."""
-    schema = "city string, territory string, year int, score double, prediction double"
-    path = fitted_model_path(spark, data_dir)
-    if path is None:
-        return _empty_like(spark, schema)
     feats = model_features(spark, data_dir)
+    path = fitted_model_path(spark, feats)
+    if path is None:
+        return _empty_like(spark, "city string, territory string, year int, score double, prediction double")
     latest = feats.join(feats.groupBy("city").agg(F.max("year").alias("year")), ["city", "year"])
     return md.predict(md.load_model(path), latest) \
         .select(*md.KEY, F.col("label").alias("score"), "prediction")
 
 
-def _fold_predictions(spark, data_dir, params=None):
-    folds = materialize(md.walk_forward_folds(model_features(spark, data_dir)))
+def _fold_predictions(features: DataFrame, params=None) -> DataFrame:
+    folds = materialize(md.walk_forward_folds(features))
     ks = [r.fold for r in folds.select("fold").distinct().collect()]
 
     def one(k):
@@ -89,9 +84,8 @@ def _fold_predictions(spark, data_dir, params=None):
         return md.predict(model, part)
 
     # Folds are independent: fit them as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
-        preds = list(pool.map(one, sorted(ks)))
-    return reduce(DataFrame.unionByName, preds) if preds else None
+    with ThreadPoolExecutor(max_workers=len(ks)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(one, sorted(ks)))
 
 
 FOLD_SCHEMA = ("fold int, train_years array<int>, test_years array<int>, n_train bigint, n_test bigint, "
@@ -104,9 +98,10 @@ def fold_metrics(spark: SparkSession, data_dir: str, output_path: str | None = N
     The folds are written as one nested JSON report (at ``output_path`` or
     ``fold_metrics.json`` in the session's output folder) and read back flat.
     """
-    if model_features(spark, data_dir).limit(1).count() == 0:
+    feats = model_features(spark, data_dir)
+    if feats.isEmpty():
         return _empty_like(spark, FOLD_SCHEMA)
-    pred = materialize(_fold_predictions(spark, data_dir))
+    pred = materialize(_fold_predictions(feats))
     years = pred.groupBy("fold").agg(
         F.array_sort(F.collect_set(F.when(F.col("role") == "train", F.col("year")))).alias("train_years"),
         F.array_sort(F.collect_set(F.when(F.col("role") == "test", F.col("year")))).alias("test_years"),
@@ -131,21 +126,29 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("fold", F.struct("rmse", "fold")).alias("best_fold"))
 
 
-def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalised split gain per feature of the fitted model."""
-    path = fitted_model_path(spark, data_dir)
+def _gains(spark: SparkSession, features: DataFrame) -> DataFrame:
+    path = fitted_model_path(spark, features)
     if path is None:
         return _empty_like(spark, "feature string, share double, rank int")
     return md.gain_importance(md.node_table(spark, path), spark)
 
 
-def row_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact additive attribution of every prediction to every feature."""
-    path = fitted_model_path(spark, data_dir)
+def _attributions(spark: SparkSession, features: DataFrame) -> DataFrame:
+    path = fitted_model_path(spark, features)
     if path is None:
         return _empty_like(spark, "city string, territory string, year int, feature string, "
                                   "attribution double, base_value double")
-    return md.explain_rows(model_features(spark, data_dir), md.node_table(spark, path))
+    return md.explain_rows(features, md.node_table(spark, path))
+
+
+def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised split gain per feature of the fitted model."""
+    return _gains(spark, model_features(spark, data_dir))
+
+
+def row_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact additive attribution of every prediction to every feature."""
+    return _attributions(spark, model_features(spark, data_dir))
 
 
 def mean_abs_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,26 +158,22 @@ def mean_abs_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain-based and attribution-based rankings side by side."""
-    return md.compare_importances(gain_importance(spark, data_dir), mean_abs_attribution(spark, data_dir))
-
-
-# Small search grid for nested tuning; each point is a two-valued choice.
-TUNING_GRID = {"maxDepth": [2, 3], "stepSize": [0.1, 0.3]}
-TUNING_TREES = 20
+    feats = model_features(spark, data_dir)
+    return md.compare_importances(_gains(spark, feats), md.mean_abs_attribution(_attributions(spark, feats)))
 
 
-def model_tuning(spark: SparkSession, data_dir: str, grid=None, trees: int = TUNING_TREES) -> DataFrame:
+def model_tuning(spark: SparkSession, data_dir: str, grid: dict[str, list], trees: int = md.DEFAULT_PARAMS["maxIter"]) -> DataFrame:
     """Grid search inside each walk-forward training fold by inner contiguous cross-validation, then refit.
 
     Inner folds are contiguous blocks in time order, ``max(2, min(3, n // 30))``
-    of them. Returns per outer fold the chosen parameters, their inner RMSE and
+    of them. ``grid`` lists the values to try by parameter name. Returns per outer fold the chosen parameters, their inner RMSE and
     the refit model's RMSE on the fold's test block.
     """
     schema = "fold int, params map<string,double>, inner_rmse double, test_rmse double"
-    if model_features(spark, data_dir).limit(1).count() == 0:
+    feats = model_features(spark, data_dir)
+    if feats.isEmpty():
         return _empty_like(spark, schema)
-    grid = grid or TUNING_GRID
-    folds = materialize(md.walk_forward_folds(model_features(spark, data_dir)))
+    folds = materialize(md.walk_forward_folds(feats))
     rows = []
     for k in sorted(r.fold for r in folds.select("fold").distinct().collect()):
         part = folds.filter(F.col("fold") == k)
@@ -198,5 +197,3 @@ def model_tuning(spark: SparkSession, data_dir: str, grid=None, trees: int = TUN
         params = {p.name: float(v) for p, v in maps[best].items()}
         rows.append((int(k), params, float(cvm.avgMetrics[best]), float(test.rmse)))
     return spark.createDataFrame(rows, schema)
-
-

@@ -6,14 +6,16 @@ arrives on time: before its reading day's start plus the allowed lateness
 ignored, which is an explicit row filter and therefore independent of how rows
 are grouped into micro-batches.
 
-State is one running sum and count per open station-day. The event-time
-watermark on the start of the reading day lets Spark close a day and append
-it to the output table once no on-time row for it can arrive any more. Spark
-treats a key as closed when its event time is at or below the watermark
-(latest day start seen minus the delay), so with a delay equal to the allowed
-lateness day ``d`` closes once a reading from day ``d + 2`` has been seen. A
-reading is never received before it is taken, so every later arrival is past
-the deadline of day ``d`` (``d + 48 h``) and would be ignored anyway.
+State is one running sum and count per open station-day. A row belongs to the
+earlier of its reading day and its arrival day, and the watermark on that day
+lets Spark close it and append its sums to the output table once no on-time
+row for it can arrive any more. Spark treats a key as closed when its event
+time is at or below the watermark (latest day seen minus the delay), so with a
+delay equal to the allowed lateness day ``d`` closes once a row of day
+``d + 2`` has been seen. That row arrived on ``d + 2`` or later, so every later
+arrival is past the deadline of day ``d`` (``d + 48 h``). A reading dated in
+the future cannot move the watermark past its own arrival. Its day may be
+appended in several parts, which are added up when the table is read.
 
 Days still open when the input is exhausted are read from the query's state
 (the state data source), so the final table is complete without waiting for
@@ -41,13 +43,13 @@ def on_time_readings(readings: DataFrame, allowed_lateness_hours: int = 48) -> D
 
 
 def running_daily_totals(readings: DataFrame, allowed_lateness_hours: int = 48) -> DataFrame:
-    """Streaming aggregate of on-time readings per station and day, closed by an event-time watermark."""
-    delay_hours = allowed_lateness_hours
-    # Watermarks need a time-zone-aware timestamp: midnight UTC of the reading day.
+    """Streaming sums of on-time readings per station and day, in one or more parts, closed by an event-time watermark."""
+    # Watermarks need a time-zone-aware timestamp: midnight UTC of the day.
+    closing = F.least(F.col("day"), F.to_date("received_at"))
     keyed = on_time_readings(readings, allowed_lateness_hours).withColumn(
-        "day_start", F.timestamp_seconds(F.unix_date("day").cast("long") * 86400))
-    return (keyed.withWatermark("day_start", f"{delay_hours} hours")
-            .groupBy("station_id", "day_start", "day")
+        "closing_day", F.timestamp_seconds(F.unix_date(closing).cast("long") * 86400))
+    return (keyed.withWatermark("closing_day", f"{allowed_lateness_hours} hours")
+            .groupBy("station_id", "closing_day", "day")
             .agg(F.sum("p1").alias("total_mm"), F.count(F.lit(1)).alias("n_readings")))
 
 
@@ -86,6 +88,6 @@ def final_daily_totals(spark: SparkSession, output_dir: str, checkpoint_dir: str
     """Closed days from the output table plus the days still open, totals rounded to 4 places."""
     closed = spark.read.schema("station_id bigint, day date, total_mm double, n_readings bigint") \
         .parquet(output_dir)
-    both = closed.unionByName(open_days(spark, checkpoint_dir))
-    return both.select("station_id", "day", F.bround("total_mm", 4).alias("total_mm"),
-                       F.col("n_readings").cast("long").alias("n_readings"))
+    parts = closed.unionByName(open_days(spark, checkpoint_dir))
+    return parts.groupBy("station_id", "day").agg(
+        F.bround(F.sum("total_mm"), 4).alias("total_mm"), F.sum("n_readings").alias("n_readings"))

@@ -10,10 +10,10 @@ processed once and a restarted job resumes where it stopped. Every micro-batch
 2. appends the histogram to a log partitioned by ``year`` and ``batch``. The
    batch partition is overwritten, never added to, so a retried batch does not
    count twice.
-3. recomputes only the station-years present in the batch from the log (the
-   read is pruned to their years) and merges them into the published table,
-   which is partitioned by ``year``: rows of other station-years are carried
-   over unchanged and only the touched year partitions are rewritten.
+3. rebuilds the years present in the batch from the log and replaces their
+   partitions of the published table. Nothing is copied from the published
+   table, so a year that a crash left without its partition is whole again
+   once the batch is retried or the year is next touched.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from comunalytics import schemas
 from comunalytics.operators import telemetry as tm
-from comunalytics.operators.common import materialize
 
 PUBLISHED_COLUMNS = ["station_id", "year", "territory", "mean_mm", "max_mm", "p95_mm", "n_readings"]
 
@@ -61,43 +60,27 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, state_dir: str, gauges: DataFrame,
                 districts: DataFrame) -> None:
     """Fold one micro-batch of new reading rows into the log and the published table."""
-    spark = batch.sparkSession
     paths = _paths(state_dir)
-    delta = materialize(value_histogram(batch).withColumn("batch", F.lit(int(batch_id))))
-    if delta.limit(1).count() == 0:
+    _overwrite_partitions(value_histogram(batch).withColumn("batch", F.lit(int(batch_id))), paths["log"], ["year", "batch"])
+    log = _read_if_present(batch.sparkSession, paths["log"])
+    if log is None:  # no batch had a valid reading yet
+        return
+    # A handful of literal years, so that the scan of the log reads their partitions only.
+    years = [r.year for r in log.where(F.col("batch") == int(batch_id)).select("year").distinct().collect()]
+    if not years:
         return
-    _overwrite_partitions(delta, paths["log"], ["year", "batch"])
-
-    # Semi-joins on the partition column let dynamic partition pruning limit
-    # both reads to the years this batch touched.
-    touched = delta.select("station_id", "year").distinct()
-    years = touched.select("year").distinct()
-    log = spark.read.parquet(paths["log"]).join(years, "year", "left_semi")
-    hist = (log.join(touched, ["station_id", "year"], "left_semi")
+    hist = (log.where(F.col("year").isin(years))
             .groupBy("station_id", "year", "p1")
             .agg(F.sum("n").alias("n"), F.min("path_city").alias("path_city")))
-    stats = stats_from_histogram(hist)
-    fresh = tm.round_stats(tm.attach_territory(stats, gauges, districts), ["mean_mm", "max_mm", "p95_mm"]) \
-        .select(*PUBLISHED_COLUMNS)
-    published = _read_if_present(spark, paths["published"])
-    if published is not None:
-        kept = (published.join(years, "year", "left_semi")
-                .join(touched, ["station_id", "year"], "left_anti")
-                .select(*PUBLISHED_COLUMNS))
-        fresh = fresh.unionByName(kept)
-    _overwrite_partitions(materialize(fresh), paths["published"], ["year"])
+    fresh = tm.round_stats(tm.attach_territory(stats_from_histogram(hist), gauges, districts),
+                           ["mean_mm", "max_mm", "p95_mm"])
+    _overwrite_partitions(fresh.select(*PUBLISHED_COLUMNS), paths["published"], ["year"])
 
 
 def start_incremental_rollup(spark: SparkSession, landing_dir: str, state_dir: str, gauges: DataFrame,

@@ -46,6 +46,36 @@ def test_daily_totals_survive_a_restart_and_ignore_late_rows(spark, scratch_dir)
     assert got == {(1, 6, round(6 * 0.254, 4)), (2, 5, round(3 * 0.508 + 2 * 0.254, 4)), (4, 2, 0.0)}
 
 
+def test_a_future_dated_reading_does_not_close_later_days(spark, scratch_dir):
+    # Made up: on 2 January one reading dated 20 January arrives; the days in between must stay open.
+    early = _rows(20, [5], -18 * 24, 1.0)
+    deliveries = [_rows(1, range(3), 0.1, 0.254), _rows(2, range(3), 0.1, 0.254) + early,
+                  _rows(5, range(4), 0.1, 0.508), _rows(9, range(2), 0.1, 0.254), _rows(20, [6], 0.1, 2.0), _rows(25, [1], 0.1, 0.0)]
+    landing, out, ck = (os.path.join(scratch_dir, n) for n in ("landing", "out", "ck"))
+    for i, rows in enumerate(deliveries):
+        _deliver(spark, rows, scratch_dir, f"f{i}", 1_700_000_000 + i)
+    daily_totals.start_daily_totals(spark, landing, out, ck).awaitTermination()
+    got = {(r.day.day, r.n_readings, r.total_mm) for r in daily_totals.final_daily_totals(spark, out, ck).collect()}
+    assert got == {(1, 3, 0.762), (2, 3, 0.762), (5, 4, 2.032), (9, 2, 0.508), (20, 2, 3.0), (25, 1, 0.0)}
+
+
+def test_incremental_rollup_restores_a_missing_year_partition(spark, scratch_dir):
+    gauges = spark.createDataFrame([(7, "Villa", 1.0, 1.0), (8, "Villa", 1.0, 1.0)], schemas.GAUGES)
+    districts = spark.createDataFrame([("Villa", 0, 1, "Centro", 1.0, 1.0)], schemas.DISTRICTS)
+    seven = _rows(1, range(4), 0.1, 0.254)
+    eight = [(r[0].replace("_7_", "_8_"), 8, *r[2:]) for r in seven]
+    state = os.path.join(scratch_dir, "state")
+    frame = lambda rows: spark.createDataFrame(rows, schemas.GAUGE_READINGS)
+    incremental_rollup.merge_batch(frame(seven), 0, state, gauges, districts)
+    # As a crash while publishing leaves it: the year's partition is gone.
+    os.rename(os.path.join(state, "published", "year=2020"), os.path.join(scratch_dir, "lost"))
+    incremental_rollup.merge_batch(frame(eight), 1, state, gauges, districts)
+    incremental_rollup.merge_batch(frame(eight), 1, state, gauges, districts)
+    incremental_rollup.merge_batch(frame([]), 2, state, gauges, districts)
+    got = {(r.station_id, r.n_readings) for r in incremental_rollup.published_rollup(spark, state).collect()}
+    assert got == {(7, 4), (8, 4)}
+
+
 def test_incremental_rollup_equals_the_batch_rollup(spark, scratch_dir):
     gauges = spark.createDataFrame([(7, "Villa", 1.0, 1.0)], schemas.GAUGES)
     districts = spark.createDataFrame([("Villa", 0, 1, "Centro", 1.0, 1.0), ("Villa", 1, 2, "Norte", 2.0, 2.0)],
