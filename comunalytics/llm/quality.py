@@ -112,11 +112,13 @@ def robust_estimates(measures: DataFrame, keys: list[str]) -> DataFrame:
     Starts from medians, then repeats the concentration step: keep the ``CORE_SHARE`` of
     rows nearest to the present centre and re-estimate from them. Each step is an
     approximate quantile and a set of moments per group, both combined before the shuffle.
+    The row per group that each step joins back is written first: Spark then knows its size and
+    need not shuffle the documents of a large group into one task.
     Returns one row per group with the centre, the factor of the scatter and a scale
     ``s`` that makes the median distance what it is for normal data.
     """
-    middle = measures.groupBy(*keys).agg(F.count("*").alias("n_group"), *[
-        F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(MEASURES)])
+    middle = materialize(measures.groupBy(*keys).agg(F.count("*").alias("n_group"), *[
+        F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(MEASURES)]))
     spread = measures.join(middle, keys).groupBy(*keys).agg(F.first("n_group").alias("n_group"), *[
         F.first(f"m{i}").alias(f"m{i}") for i in range(len(MEASURES))], *[
         F.pow(1.4826 * F.percentile_approx(F.abs(F.col(x) - F.col(f"m{i}")), 0.5, 1000), F.lit(2)).alias(_cell(i, i))
@@ -127,7 +129,7 @@ def robust_estimates(measures: DataFrame, keys: list[str]) -> DataFrame:
     now = materialize(_with_factor(spread))
     for _ in range(CORE_ROUNDS):
         placed = measures.join(now, keys).withColumn("d", _distance()).select(*keys, *MEASURES, "d")
-        limit = placed.groupBy(*keys).agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
+        limit = materialize(placed.groupBy(*keys).agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit")))
         now = materialize(_with_factor(_scatter(placed.join(limit, keys).where("d <= limit"), keys)))
     scale = measures.join(now, keys).withColumn("d", _distance()).groupBy(*keys).agg(
         F.count("*").alias("n_all"), F.greatest(F.percentile_approx("d", 0.5, 1000) / CHI2_MEDIAN, F.lit(1.0)).alias("s"))
