@@ -86,7 +86,8 @@ def remove_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text:
         "row", F.xxhash64("doc_id", "text"))
     found = materialize(rows.mapInPandas(_digests, "row long, doc_id long, unit_no int, digest long"))
     place = F.struct("doc_id", "row", "unit_no")
-    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # written, so that the join below has two sides of its own and a very common sentence can be split over tasks
+    first = materialize(found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     later = found.join(first, "digest").where(place != F.col("first"))
     repeated = later.groupBy("row").agg(F.collect_set("unit_no").alias("repeated"))
     return rows.join(repeated, "row", "left").select("doc_id", "text", "repeated").mapInPandas(
