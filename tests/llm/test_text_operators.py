@@ -69,6 +69,19 @@ def test_line_deduplication_keeps_the_first_of_each_line(documents, texts):
     assert len(kept) == len(set(kept))
 
 
+def test_lines_with_a_changed_word_or_letter_count_as_repeated(spark):
+    rng = random.Random(5)
+    rows = []
+    for k in range(200):  # made up: a line, then the same with one word replaced and with one letter replaced
+        words = ["".join(rng.choice("bcdfglmnprst") + rng.choice("aeiou") for _ in range(3)) for _ in range(rng.randint(2, 50))]
+        at = rng.randrange(len(words))
+        letter = " ".join([*words[:at], "x" + words[at][1:], *words[at + 1:]])
+        word = " ".join([*words[:at], "zyxwvu", *words[at + 1:]]) if len(words) > 5 else letter
+        rows += [(3 * k, " ".join(words)), (3 * k + 1, word), (3 * k + 2, letter)]
+    kept = {r.doc_id for r in fuzzy_lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.text}
+    assert kept == set(range(0, 600, 3))
+
+
 def test_near_duplicates_are_those_of_all_pairs(documents, texts):
     root = {k: k for k in texts}
     for a, b in combinations(sorted(texts), 2):
