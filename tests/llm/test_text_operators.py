@@ -173,6 +173,18 @@ def test_repeated_passages_go_and_offsets_tell_where(documents, texts):
             assert len(r.text.split()) < 40
 
 
+def test_passages_of_51_words_go_wherever_they_start(spark):
+    rng = random.Random(6)
+    plain = lambda n: ["".join(rng.choice("bcdfglmnprst") + rng.choice("aeiou") for _ in range(3)) for _ in range(n)]
+    rows = []
+    for k in range(60):  # made up: the same passage after 20 and after k other words, in other lines
+        passage = plain(51)
+        rows += [(2 * k, " ".join(plain(20) + passage + plain(30))), (2 * k + 1, " ".join(plain(k) + passage[:30]) + "\n" + " ".join(passage[30:] + plain(25)))]
+    out = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [k for k in range(60) if len(out[2 * k + 1].text.split()) > k + 25 + 26] == []
+    assert all(out[2 * k].text == rows[2 * k][1] for k in range(60))
+
+
 def test_archive_round_trip(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(web_archive, "CHUNK", 700)
     big = "<p>línea\r\n\r\nWARC/1.1\n\n" * 90
