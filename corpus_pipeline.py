@@ -17,10 +17,16 @@ from comunalytics.llm.common import table
 from comunalytics.operators.common import materialize
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, since ids may be null or repeat; written, so that every later read sees the same keys."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
-    kept = quality.judge_documents(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    keyed = _with_row_key(docs)
+    kept = quality.judge_documents(keyed, doc_id="_row").where("kept").select(F.col("doc_id").alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +36,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    kept = ngram_join.near_duplicates(docs).where("keep").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    """One document of each near-duplicate group, that of the smallest id; null ids come last."""
+    keyed = _with_row_key(docs)
+    groups = ngram_join.near_duplicates(keyed, doc_id="_row").select(F.col("doc_id").alias("_row"), "class_id")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))
+    kept = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("class_id").agg(first.alias("first")).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

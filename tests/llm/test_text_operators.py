@@ -13,6 +13,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from comunalytics.llm import (fuzzy_lines, language_model, main_text, mixing, ngram_join, packing, quality, repeated_passages, spot_signatures,
                               web_archive)
 
@@ -211,6 +212,17 @@ def test_main_text_model_on_held_out_pages():
     assert main_text.main_texts([page, None, ""], trees) == ["A title\nOne & two, three. Four five six.\nNext one, here.", "", ""]
 
 
+def test_pipeline_stages_take_null_and_repeated_ids(spark):
+    rng = random.Random(9)
+    a, b, c, d, e = (prose(rng, 80) for _ in range(5))
+    # made up: a repeated row, one id with two texts, null ids with a text of their own, a repeated one and a copy of another row's
+    rows = [(1, a), (1, a), (2, b), (2, c), (None, d), (None, e), (None, e), (None, a), (3, "too short")]
+    docs = spark.createDataFrame([(*r, "en", "s") for r in rows], "doc_id long, text string, lang string, source string")
+    plain = lambda out: Counter((r.doc_id, r.text) for r in out.collect())
+    assert plain(corpus_pipeline.reject_low_quality(spark, docs, "")) == Counter(rows[:-1])
+    assert plain(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")) == Counter({(1, a), (2, b), (2, c), (None, d), (None, e), (3, "too short")})
+
+
 def test_empty_tables_give_empty_results(empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for result in (quality.judge_documents(empty), fuzzy_lines.deduplicate_lines(empty), ngram_join.near_duplicates(empty), mixing.mix_documents(empty),
