@@ -20,8 +20,9 @@ MIN_GROUP = 200
 CORE_SHARE = 0.75
 #: Rounds of re-selecting the core; the determinant falls with each and settles quickly.
 CORE_ROUNDS = 3
-#: Squared distance beyond which a document is an outlier: far outside what five normal measures reach.
-MAX_DISTANCE = 60.0
+#: Squared distance beyond which a document is an outlier: the 0.99999 quantile of the chi-square distribution with five degrees of
+#: freedom, which one in 100,000 documents with normal measures exceeds.
+MAX_DISTANCE = 30.856
 #: Median of the chi-square distribution with five degrees of freedom.
 CHI2_MEDIAN = 4.351
 #: Least standard deviation of each measure, so that one that is nearly always zero rejects only clear excesses.

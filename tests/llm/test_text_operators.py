@@ -61,6 +61,12 @@ def test_text_statistics_equal_a_plain_count(documents, texts):
         assert r.kept == (not r.base_failed and r.doc_id != 102)  # 102 is all capitals
 
 
+def test_one_in_100_000_normal_documents_is_an_outlier():
+    x = quality.MAX_DISTANCE
+    beyond = math.erfc(math.sqrt(x / 2)) + math.sqrt(2 * x / math.pi) * math.exp(-x / 2) * (1 + x / 3)  # chi-square, five degrees of freedom
+    assert beyond == pytest.approx(1e-5, rel=0.01)
+
+
 def test_line_deduplication_keeps_the_first_of_each_line(documents, texts):
     rows = {r.doc_id: r for r in fuzzy_lines.deduplicate_lines(documents).collect()}
     assert rows.keys() == texts.keys() and rows[200].text is None
