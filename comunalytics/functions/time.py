@@ -23,3 +23,8 @@ def parse_reading_time(c) -> Column:
     text = F.concat(F.when(F.length(trimmed) == 19, trimmed), F.lit(" +0000"))
     instant = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss Z"))
     return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
+def epoch_micros(c) -> Column:
+    """Microseconds from the naive epoch to a naive timestamp column, free of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)

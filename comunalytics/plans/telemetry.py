@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comunalytics.operators import rain_events
 from comunalytics.operators import telemetry as tm
 from comunalytics.operators.profile import profile_columns
 from comunalytics.sources.tables import publish, read_table
@@ -101,6 +102,17 @@ def gauge_catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.catalogue_gaps(readings, gauges)
 
 
+def rain_readings_curated(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The curated readings table: one valid reading per gauge and time, corrections applied, published."""
+    (readings,) = _tables(spark, data_dir, "gauge_readings")
+    return publish(rain_events.curated_readings(readings), "rain_readings_curated", output_path)
+
+
+def rain_storm_events(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Storms of every gauge with their total and heaviest hour, from the curated readings (published at ``output_path``)."""
+    return rain_events.storm_events(rain_readings_curated(spark, data_dir, output_path))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 # Each statement states what the job of the same name returns; the tests
@@ -301,3 +313,28 @@ READINGS_PROFILE_SQL = " UNION ALL ".join(
      _PROFILE_NUMERIC.format(c="p2", t="double"),
      _PROFILE_NUMERIC.format(c="quality", t="int"),
      _PROFILE_OTHER.format(c="received_at", t="timestamp_ntz")])
+
+_CURATED = f"""{_VALID_READINGS},
+  curated AS (
+    SELECT station_id, ts, first(p1 ORDER BY received_at DESC, p1 DESC) AS p1, max(received_at) AS received_at,
+           count(*) AS n_deliveries, count(DISTINCT p1) AS n_values
+    FROM valid WHERE NOT isnan(p1) GROUP BY station_id, ts)"""
+
+RAIN_READINGS_CURATED_SQL = f"""
+WITH {_CURATED}
+SELECT station_id, ts, p1, received_at, n_deliveries, n_values FROM curated
+"""
+
+RAIN_STORM_EVENTS_SQL = f"""
+WITH {_CURATED},
+  wet AS (
+    SELECT station_id, ts, p1,
+           CASE WHEN ts - lag(ts) OVER (PARTITION BY station_id ORDER BY ts) > INTERVAL 6 HOUR THEN 1 ELSE 0 END AS begins,
+           sum(p1) OVER (PARTITION BY station_id ORDER BY ts
+                         RANGE BETWEEN CURRENT ROW AND INTERVAL '59 minutes 59.999999 seconds' FOLLOWING) AS hour_mm
+    FROM curated WHERE p1 > 0),
+  numbered AS (SELECT *, sum(begins) OVER (PARTITION BY station_id ORDER BY ts) AS storm FROM wet)
+SELECT station_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_wet, sum(p1) AS total_mm,
+       max(hour_mm) AS peak_hour_mm
+FROM numbered GROUP BY station_id, storm
+"""

@@ -15,7 +15,7 @@ from oracle import assert_same_rows
 TELEMETRY = ["rain_station_year_rollup", "rain_reading_quarantine", "rain_file_inventory",
              "station_district_assignment", "gauge_nearest_district", "rain_daily_totals",
              "rain_daily_station_year_stats", "district_climate_subindex", "reading_arrival_lateness",
-             "readings_profile", "gauge_extent", "gauge_catalogue_gaps"]
+             "readings_profile", "gauge_extent", "gauge_catalogue_gaps", "rain_readings_curated", "rain_storm_events"]
 SCENARIOS = ["improvement_rate", "next_year_adaptive_allocation", "scenario_matrix", "period_change",
              "scenario_trajectory", "trajectory_with_baseline", "scenario_summary", "scenario_scorecard",
              "best_scenario", "top_improvers", "top_per_scenario", "cumulative_investment", "budget_share",
