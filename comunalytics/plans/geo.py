@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comunalytics.operators import geo
+from comunalytics.operators import boundaries, geo
 from comunalytics.operators import scenarios as sc
-from comunalytics.plans import survey
-from comunalytics.sources.features import write_features
+from comunalytics.operators.telemetry import nearest_district
+from comunalytics.plans import survey, telemetry
+from comunalytics.sources.features import feature_lines, scan_feature_lines, with_coordinates, write_features
 from comunalytics.operators.common import materialize
 from comunalytics.sources.tables import output_location, read_table
 
@@ -76,6 +77,29 @@ def score_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.overlay_scores(read_table(spark, data_dir, "districts"), latest)
 
 
+def feature_export_round_trip(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Boundary features written as newline-delimited GeoJSON and read back from the written files.
+
+    Features without a usable geometry are left out. The lines go to the text folder
+    ``output_path`` (or ``boundaries.geojsonl`` in the session's output folder).
+    """
+    path = output_location(spark, "boundaries.geojsonl", output_path)
+    write_features(feature_lines(read_table(spark, data_dir, "boundary_features")), path)
+    return with_coordinates(scan_feature_lines(spark, path))
+
+
+def gauge_boundary_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalogued gauge's nearest-centroid district checked against the boundary it really lies in."""
+    gauges, districts = read_table(spark, data_dir, "gauges"), read_table(spark, data_dir, "districts")
+    resolved = materialize(feature_name_resolution(spark, data_dir))
+    coverage = geo.match_coverage(resolved)
+    chosen = geo.chosen_features(resolved, coverage).where("territory is not null")
+    shapes = read_table(spark, data_dir, "boundary_features").select("file", "feature_idx", "geometry")
+    return boundaries.boundary_check(
+        gauges, nearest_district(gauges, districts), chosen.join(shapes, ["file", "feature_idx"]),
+        coverage.where("chosen").select("city"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 # Each statement states what the job of the same name returns; the tests
@@ -216,3 +240,34 @@ WITH {survey.INDEX_CTES},
 SELECT d.city, d.name AS territory, coalesce(w.score, 0.35) AS score, w.source_name
 FROM districts d LEFT JOIN winners w ON w.city = d.city AND w.territory = d.name
 """
+
+# On the edge: no distance to it in degrees, up to rounding. Inside: an odd number of edges to the right.
+GAUGE_BOUNDARY_CHECK_SQL = f"""
+WITH {_FEATURE_ROWS}, {_RESOLVED}, {_COVERAGE}, {telemetry.NEAREST_CTE},
+  shapes AS (
+    SELECT r.city, r.file, r.feature_idx, r.territory, json_extract_string(f.geometry, '$.type') AS kind,
+           json_extract(f.geometry, '$.coordinates') AS c
+    FROM resolved r JOIN coverage v ON v.file = r.file AND v.chosen
+    JOIN feature_rows f ON f.file = r.file AND f.feature_idx = r.feature_idx
+    WHERE r.territory IS NOT NULL),
+  polygons AS (
+    SELECT * EXCLUDE (kind, c), generate_subscripts(p, 1) AS polygon, unnest(p) AS rings FROM (
+      SELECT *, CASE kind WHEN 'Polygon' THEN [CAST(c AS DOUBLE[][][])]
+                          WHEN 'MultiPolygon' THEN CAST(c AS DOUBLE[][][][]) END AS p FROM shapes)),
+  rings AS (SELECT * EXCLUDE (rings), unnest(rings) AS ring FROM polygons),
+  corners AS (SELECT *, generate_subscripts(ring, 1) AS i FROM rings),
+  edges AS (SELECT * EXCLUDE (ring), ring[i][1] AS x1, ring[i][2] AS y1, ring[i % len(ring) + 1][1] AS x2,
+                   ring[i % len(ring) + 1][2] AS y2 FROM corners),
+  hits AS (
+    SELECT g.station_id, e.territory,
+           bool_or(abs((x2 - x1) * (lat - y1) - (lon - x1) * (y2 - y1)) < 1e-15 AND lon BETWEEN least(x1, x2) AND greatest(x1, x2)
+                   AND lat BETWEEN least(y1, y2) AND greatest(y1, y2)) AS touches,
+           count(*) FILTER (WHERE (y1 > lat) <> (y2 > lat) AND lon < x1 + (lat - y1) * (x2 - x1) / (y2 - y1)) AS crossings
+    FROM gauges g JOIN edges e ON e.city = g.city GROUP BY g.station_id, e.file, e.feature_idx, e.territory, e.polygon),
+  found AS (SELECT station_id, list_sort(list_distinct(list(territory))) AS t FROM hits
+            WHERE touches OR crossings % 2 = 1 GROUP BY station_id)
+SELECT g.station_id, g.city, n.territory AS nearest_territory, coalesce(f.t, []) AS boundary_territories,
+       CASE WHEN g.city NOT IN (SELECT city FROM coverage WHERE chosen) THEN 'no_boundary' WHEN f.t IS NULL THEN 'outside'
+            WHEN list_contains(f.t, n.territory) THEN 'agrees' ELSE 'differs' END AS status
+FROM gauges g LEFT JOIN near n ON n.station_id = g.station_id LEFT JOIN found f ON f.station_id = g.station_id
+"""

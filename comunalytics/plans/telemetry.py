@@ -127,7 +127,7 @@ _VALID_READINGS = r"""
     SELECT * FROM parsed
     WHERE quality = 1 AND station_id IS NOT NULL AND p1 IS NOT NULL AND ts IS NOT NULL)"""
 
-_NEAREST = r"""
+NEAREST_CTE = r"""
   near AS (
     SELECT station_id, city, territory, ordinal, km FROM (
       SELECT g.station_id, g.city, d.name AS territory, d.ordinal,
@@ -152,7 +152,7 @@ _ASSIGN = r"""
 RAIN_STATION_YEAR_ROLLUP_SQL = f"""
 WITH {_VALID_READINGS},
   stations AS (SELECT station_id, min(split_part(source_path, '/', 1)) AS path_city FROM valid GROUP BY 1),
-  {_NEAREST},
+  {NEAREST_CTE},
   {_ASSIGN}
 SELECT v.station_id, CAST(year(v.ts) AS INTEGER) AS year, a.territory,
        round_even(avg(v.p1), 4) AS mean_mm, round_even(max(v.p1), 4) AS max_mm,
@@ -189,7 +189,7 @@ STATION_DISTRICT_ASSIGNMENT_SQL = f"""
 WITH stations AS (
     SELECT station_id, min(split_part(source_path, '/', 1)) AS path_city
     FROM gauge_readings WHERE station_id IS NOT NULL GROUP BY 1),
-  {_NEAREST},
+  {NEAREST_CTE},
   n_per_city AS (SELECT city, count(*) AS n FROM districts GROUP BY city)
 SELECT s.station_id, coalesce(g.city, s.path_city) AS city,
        CASE WHEN g.station_id IS NOT NULL THEN near.territory ELSE d.name || ' [HASH]' END AS territory,
@@ -204,7 +204,7 @@ LEFT JOIN districts d ON d.city = c.city
 """
 
 GAUGE_NEAREST_DISTRICT_SQL = f"""
-WITH {_NEAREST}
+WITH {NEAREST_CTE}
 SELECT g.station_id, g.city, near.territory, near.ordinal, near.km AS distance_km
 FROM gauges g LEFT JOIN near USING (station_id)
 """
@@ -222,7 +222,7 @@ WITH {_VALID_READINGS},
                    min(split_part(source_path, '/', 1)) AS path_city
             FROM valid GROUP BY station_id, CAST(ts AS DATE)),
   stations AS (SELECT station_id, min(path_city) AS path_city FROM daily GROUP BY 1),
-  {_NEAREST},
+  {NEAREST_CTE},
   {_ASSIGN}
 SELECT d.station_id, CAST(year(d.day) AS INTEGER) AS year, a.territory,
        round_even(avg(total_mm), 4) AS mean_mm, round_even(max(total_mm), 4) AS max_mm,
@@ -234,7 +234,7 @@ GROUP BY d.station_id, year(d.day), a.territory
 
 DISTRICT_CLIMATE_SUBINDEX_SQL = f"""
 WITH {_VALID_READINGS},
-  {_NEAREST},
+  {NEAREST_CTE},
   daily AS (SELECT station_id, CAST(ts AS DATE) AS day, sum(p1) AS total_mm
             FROM valid WHERE station_id IN (SELECT station_id FROM gauges)
             GROUP BY station_id, CAST(ts AS DATE)),

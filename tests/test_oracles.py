@@ -21,7 +21,7 @@ SCENARIOS = ["improvement_rate", "next_year_adaptive_allocation", "scenario_matr
              "best_scenario", "top_improvers", "top_per_scenario", "cumulative_investment", "budget_share",
              "scenario_leaders", "horizon_slice"]
 GEO = ["boundary_feature_rows", "feature_name_resolution", "feature_match_coverage", "feature_scenario_fill",
-       "district_centroid_attach", "feature_scores_join", "score_overlay"]
+       "district_centroid_attach", "feature_scores_join", "score_overlay", "gauge_boundary_check"]
 SURVEY = ["survey_indicator_blocks", "survey_territory_blocks", "survey_year_columns", "survey_indicator_columns",
           "survey_observations", "district_name_canonical", "survey_panel_first", "panel_gap_fill",
           "panel_median_impute", "indicator_subindex_match", "vulnerability_index", "territory_ranking",
