@@ -9,6 +9,7 @@
 * ``quality``           rejection of documents with unusual text statistics
 * ``web_archive``       WARC files written and read back as a table of payload chunks
 * ``repeated_passages`` removal of passages that occur in an earlier document
+* ``repeated_strings``  exact removal of 50-byte strings that an earlier document has
 * ``mixing``            sampling of documents so that sources reach target weights
 * ``conversation_repair`` cheapest edits that turn damaged conversations into sound ones
 * ``hard_negatives``    rows of another label that score just below an anchor's positives
