@@ -36,6 +36,10 @@ REST = LENGTH - TRIGGER
 #: String starts parsed at once.
 PIECE = 1 << 20
 
+#: Where groups of eight bytes begin that cover the trigger text.
+_PARTS = (0, 8, 16, TRIGGER - 8)
+#: Low bits of the trigger hash left out while phrases are only counted; a few phrases too many go on to be compared.
+_ROUGH = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -53,6 +57,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * _MIX
 
 
+def _trigger_hash(parts: list[np.ndarray]) -> np.ndarray:
+    """A number for the trigger text, given as the eight bytes from each of ``_PARTS``."""
+    total = np.zeros(len(parts[0]), np.uint64)
+    for part in parts:
+        total = _mixed(total + part)
+    return total.view(np.int64)
+
+
 class Phrases(NamedTuple):
     """Start of the first string of each phrase, number of strings, distance to the trigger, hash of the trigger text."""
 
@@ -76,10 +88,7 @@ def parse(data: np.ndarray, ends: np.ndarray) -> Phrases:
     chosen = chosen[starts]
     first = np.flatnonzero(np.diff(chosen, prepend=-1))
     at = chosen[first]
-    trigger = np.zeros(len(at), np.uint64)
-    for k in (0, 8, 16, TRIGGER - 8):
-        trigger = _mixed(trigger + eights[at + k])
-    return Phrases(starts[first], np.diff(first, append=len(chosen)), at - starts[first], trigger.view(np.int64))
+    return Phrases(starts[first], np.diff(first, append=len(chosen)), at - starts[first], _trigger_hash([eights[at + k] for k in _PARTS]))
 
 
 def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -116,7 +125,7 @@ def _parse_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if len(found.start):
                 part = np.searchsorted(ends, found.start, "right")
                 start = found.start - np.concatenate([[0], ends[:-1]])[part] + offsets[part]
-                yield pa.RecordBatch.from_pydict({"trigger": found.trigger, "doc": docs[rows][part], "version": versions[rows][part],
+                yield pa.RecordBatch.from_pydict({"trigger": found.trigger >> _ROUGH, "doc": docs[rows][part], "version": versions[rows][part],
                                                   "place": _pack(start, found.count, found.before)})
 
 
@@ -125,17 +134,19 @@ def _cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             data = np.frombuffer(batch["text"][row].as_buffer(), np.uint8)
-            triggers, places = (batch[c][row].values.to_numpy() for c in ("triggers", "places"))
+            places = batch["places"][row].values.to_numpy()
             for at in range(0, len(places), PIECE // LENGTH):
                 place = places[at:at + PIECE // LENGTH]
                 start, count, before = _unpack(place)
+                shared = data[(start + before)[:, None] + np.arange(TRIGGER)]
+                trigger = _trigger_hash([np.ascontiguousarray(shared[:, k:k + 8]).view(">u8").ravel().astype(np.uint64) for k in _PARTS])
                 size = count + REST - 1
                 ends = np.cumsum(size)
                 k = np.arange(ends[-1]) - np.repeat(ends - size, size)
                 text = data[np.repeat(start, size) + k + np.where(k >= np.repeat(before, size), TRIGGER, 0)]
                 offsets = np.concatenate([[0], ends]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(triggers[at:at + PIECE // LENGTH]), pa.array(np.full(len(place), batch["doc"][row].as_py())),
+                    [pa.array(trigger), pa.array(np.full(len(place), batch["doc"][row].as_py())),
                      pa.array(np.full(len(place), batch["version"][row].as_py())), pa.array(place),
                      pa.Array.from_buffers(pa.binary(), len(place), [None, pa.py_buffer(offsets), pa.py_buffer(text)])],
                     ["trigger", "doc", "version", "place", "phrase"])
@@ -235,8 +246,7 @@ def remove_repeated_strings(documents: DataFrame, doc_id: str = "doc_id", text:
     parsed = long_enough.mapInArrow(_parse_documents, "trigger long, doc long, version long, place long")
     same = Window.partitionBy("trigger")
     shared = parsed.withColumns({"low": F.min("doc").over(same), "high": F.max("doc").over(same)}).where("low < high")
-    lists = shared.groupBy("doc", "version").agg(F.collect_list(F.struct("trigger", "place")).alias("p"))
-    listed = materialize(lists.select("doc", "version", F.col("p.trigger").alias("triggers"), F.col("p.place").alias("places")))
+    listed = materialize(shared.groupBy("doc", "version").agg(F.collect_list("place").alias("places")))
     cut = long_enough.dropDuplicates(["doc", "version"]).join(listed, ["doc", "version"]).mapInArrow(
         _cut_phrases, "trigger long, doc long, version long, place long, phrase binary")
     spans = cut.repartition("trigger").sortWithinPartitions("trigger", "doc").mapInArrow(_find_repeats, "doc long, version long, start long, end long")
