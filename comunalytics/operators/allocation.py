@@ -150,3 +150,21 @@ def project_policies(state: DataFrame, budget=DEFAULT_BUDGET, years: int = 10, g
     result = reduce(DataFrame.unionByName, out)
     return result.select(*group, "scenario", "year", "territory", "score_initial", "investment",
                          "wellbeing", "score", "capacity", "cumulative_investment")
+
+
+def investment_plan(projection: DataFrame, year: int = 10, policies=POLICIES) -> DataFrame:
+    """What every district of a city gets and gains under the city's best policy.
+
+    The best policy has the highest mean wellbeing over districts in ``year``. Means
+    that are equal to 9 decimals are a tie, won by the policy listed first.
+    """
+    listed = F.array_position(F.array(*[F.lit(p) for p in policies]), F.col("scenario"))
+    final = projection.filter(F.col("year") == year)
+    means = final.groupBy("city", "scenario").agg(F.round(F.avg("wellbeing"), 9).alias("mean"))
+    best = means.groupBy("city").agg(F.min_by("scenario", F.struct(-F.col("mean"), listed)).alias("scenario"))
+    return (projection.filter(F.col("year") <= year).join(best, ["city", "scenario"])
+            .groupBy("city", "territory", "scenario")
+            .agg(F.max(F.when(F.col("year") == 1, F.col("investment"))).alias("investment_first"),
+                 F.sum("investment").alias("investment_total"), F.max("score_initial").alias("score_initial"),
+                 F.max(F.when(F.col("year") == year, F.col("score"))).alias("score_final"),
+                 F.max(F.when(F.col("year") == year, F.col("wellbeing"))).alias("wellbeing_final")))

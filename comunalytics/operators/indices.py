@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comunalytics.operators.common import join_on_keys
@@ -106,3 +106,26 @@ def composite_index(values: DataFrame, matches: DataFrame, spec=INDEX_SPEC,
         weighted = term if weighted is None else weighted + term
     return out.withColumn("score", weighted / F.lit(total)) \
         .select("city", "territory", "year", *INDEX_COLUMNS, "score")
+
+
+def with_measured_climate(index: DataFrame, climate: DataFrame, constant=CLIMATE_CONSTANT,
+                          spec=INDEX_SPEC, climate_weight=CLIMATE_WEIGHT) -> DataFrame:
+    """The index with measured climate risk in place of the constant, and each district's rank under both scores.
+
+    ``climate`` has ``city, territory, year, idx_climate``; districts without a row keep the constant. Ranks are
+    counted per city and year from the highest score; scores equal to 9 decimals go by name. Null scores have no rank.
+    """
+    measured = climate.select("city", "territory", "year", F.col("idx_climate").alias("measured_climate"))
+    rows = join_on_keys(index, measured, ["city", "territory", "year"], "left")
+    risk = F.coalesce("measured_climate", F.lit(float(constant)))
+    weights = {name: s["weight"] for name, s in spec.items()}
+    rest = sum(F.col(f"idx_{name}") * w for name, w in weights.items())
+    rows = rows.withColumns({"measured": F.col("measured_climate").isNotNull(), "idx_climate": risk,
+                             "climate_score": (rest + risk * climate_weight) / (sum(weights.values()) + climate_weight)})
+
+    def rank(score):
+        order = Window.partitionBy("city", "year").orderBy(F.round(score, 9).desc_nulls_last(), "territory")
+        return F.when(F.col(score).isNotNull(), F.row_number().over(order))
+
+    return rows.select("city", "territory", "year", "idx_climate", "measured", "score", "climate_score",
+                       rank("score").alias("rank"), rank("climate_score").alias("climate_rank"))

@@ -79,6 +79,30 @@ def walk_forward_folds(features: DataFrame, max_folds: int = 5) -> DataFrame:
             .select(F.col("fold").cast("int"), *KEY, "position", "role", *FEATURES, "label"))
 
 
+def whole_year_folds(rows: DataFrame, max_folds: int = 5) -> DataFrame:
+    """Expanding-window folds cut at year borders: every row once per fold it takes part in, with ``fold`` and ``role``.
+
+    Of ``y`` distinct years, ``k = min(y - 1, max_folds)`` folds test on ``t = y div (k + 1)`` years each. Fold i trains
+    on all rows of the earliest ``y - (k - i + 1)·t`` years and tests on those of the next t, so no year is in
+    both. With fewer than two years there are no folds.
+    """
+    order = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    years = rows.select("year").distinct().withColumns(  # a row per year, however many rows there are
+        {"nth": F.count("year").over(order), "y": F.count("year").over(Window.partitionBy(F.lit(1)))})
+    k = F.least(F.col("y") - 1, F.lit(max_folds)).cast("int")
+    parts = years.where("y > 1").withColumn("k", k).select("*", F.explode(F.sequence(F.lit(1), k)).alias("fold"))
+    size = F.floor(F.col("y") / (F.col("k") + 1))
+    last = F.col("y") - (F.col("k") - F.col("fold") + 1) * size
+    role = F.when(F.col("nth") <= last, "train").when(F.col("nth") <= last + size, "test")
+    return rows.join(parts.select("year", "fold", role.alias("role")).where("role is not null"), "year")
+
+
+def next_year_targets(features: DataFrame) -> DataFrame:
+    """Add ``target``, the label of the same district one year later, or null."""
+    later = features.select("city", "territory", (F.col("year") - 1).alias("year"), F.col("label").alias("target"))
+    return features.join(later, KEY, "left")
+
+
 def pipeline(params=None, features=FEATURES) -> Pipeline:
     """Feature assembly plus MLlib gradient-boosted regression trees (squared error)."""
     p = dict(DEFAULT_PARAMS, **(params or {}))
@@ -112,8 +136,8 @@ def regression_metrics(pred: DataFrame, by=("fold",)) -> DataFrame:
     err = F.col("prediction") - F.col("label")
     g = pred.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse"), F.avg(F.abs(err)).alias("mae"),
-        F.avg("label").alias("mean_label"), F.sum(F.col("label") * F.col("label")).alias("ss"))
-    sst = F.col("ss") - F.col("n") * F.col("mean_label") * F.col("mean_label")
+        F.var_pop("label").alias("variance"))
+    sst = F.col("n") * F.col("variance")
     return g.select(*by, F.sqrt(F.col("sse") / F.col("n")).alias("rmse"), "mae",
                     (1 - F.col("sse") / F.when(sst != 0, sst)).alias("r2"))
 

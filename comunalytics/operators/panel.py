@@ -22,6 +22,22 @@ def first_in_workbook_order(obs: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_sources")))
 
 
+def value_conflicts(obs: DataFrame) -> DataFrame:
+    """District figures that the workbooks report with at least two different values.
+
+    ``kept_value`` is the value that ``first_in_workbook_order`` keeps, and ``spread_pct`` the range of the values
+    in percent of it. ``files`` lists the workbooks; a single one contradicts itself.
+    """
+    order = F.struct("file", "sheet", "row_idx", "col_idx")
+    figures = obs.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_sources"), F.count_distinct("value").alias("n_values"), F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"), F.min_by("value", order).alias("kept_value"),
+        F.array_sort(F.collect_set("file")).alias("files"))
+    spread = 100 * (F.col("max_value") - F.col("min_value")) / F.abs("kept_value")
+    return figures.where("n_values > 1").select(*KEY, "n_sources", "n_values", "min_value", "max_value", "kept_value",
+                                                spread.alias("spread_pct"), "files")
+
+
 def fill_gaps(panel: DataFrame) -> DataFrame:
     """Complete the district-year-indicator grid and fill each gap from the same district.
 

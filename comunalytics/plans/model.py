@@ -20,7 +20,7 @@ from comunalytics.operators import model as md
 from comunalytics.operators.common import checkpoint_dir, materialize
 from comunalytics.plans import survey
 from comunalytics.sources.metrics import scan_metrics, write_metrics
-from comunalytics.sources.tables import output_location
+from comunalytics.sources.tables import output_location, publish
 
 _FITTED: dict = {}
 
@@ -74,8 +74,9 @@ def latest_year_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*md.KEY, F.col("label").alias("score"), "prediction")
 
 
-def _fold_predictions(features: DataFrame, params=None) -> DataFrame:
-    folds = materialize(md.walk_forward_folds(features))
+def _fold_predictions(folds: DataFrame, params=None) -> DataFrame:
+    """Predictions of each fold's rows by a model fitted on its training rows; ``folds`` must have some."""
+    folds = materialize(folds)
     ks = [r.fold for r in folds.select("fold").distinct().collect()]
 
     def one(k):
@@ -92,6 +93,23 @@ FOLD_SCHEMA = ("fold int, train_years array<int>, test_years array<int>, n_train
                "rmse double, mae double, r2 double")
 
 
+def _fold_years(pred: DataFrame) -> DataFrame:
+    """Years and row counts of the training and test rows of each fold."""
+    return pred.groupBy("fold").agg(
+        F.array_sort(F.collect_set(F.when(F.col("role") == "train", F.col("year")))).alias("train_years"),
+        F.array_sort(F.collect_set(F.when(F.col("role") == "test", F.col("year")))).alias("test_years"),
+        F.count_if(F.col("role") == "train").alias("n_train"),
+        F.count_if(F.col("role") == "test").alias("n_test"))
+
+
+def _test_errors(folds: DataFrame) -> DataFrame:
+    """Years, row counts and test errors of each fold."""
+    pred = materialize(_fold_predictions(folds))
+    metrics = md.regression_metrics(pred.filter(F.col("role") == "test"), ("fold",))
+    return _fold_years(pred).join(metrics, "fold").select(
+        "fold", "train_years", "test_years", "n_train", "n_test", "rmse", "mae", "r2")
+
+
 def fold_metrics(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """RMSE, MAE and R² of each walk-forward fold's test block.
 
@@ -101,20 +119,47 @@ def fold_metrics(spark: SparkSession, data_dir: str, output_path: str | None = N
     feats = model_features(spark, data_dir)
     if feats.isEmpty():
         return _empty_like(spark, FOLD_SCHEMA)
-    pred = materialize(_fold_predictions(feats))
-    years = pred.groupBy("fold").agg(
-        F.array_sort(F.collect_set(F.when(F.col("role") == "train", F.col("year")))).alias("train_years"),
-        F.array_sort(F.collect_set(F.when(F.col("role") == "test", F.col("year")))).alias("test_years"),
-        F.count_if(F.col("role") == "train").alias("n_train"),
-        F.count_if(F.col("role") == "test").alias("n_test"))
-    metrics = md.regression_metrics(pred.filter(F.col("role") == "test"), ("fold",))
-    out = years.join(metrics, "fold").select("fold", "train_years", "test_years", "n_train", "n_test",
-                                             "rmse", "mae", "r2")
+    out = _test_errors(md.walk_forward_folds(feats))
     path = output_location(spark, "fold_metrics.json", output_path)
     write_metrics(out, path)
     return scan_metrics(spark, path)
 
 
+def whole_year_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, MAE and R² on whole years that the fold's model has not seen."""
+    folds = materialize(md.whole_year_folds(model_features(spark, data_dir)))
+    return _empty_like(spark, FOLD_SCHEMA) if folds.isEmpty() else _test_errors(folds)
+
+
+def forecast_errors(known: DataFrame) -> DataFrame:
+    """How well next year's score is forecast for whole held-out years, beside the guess that it stays as it is.
+
+    ``known`` has feature columns, ``score`` and next year's score as ``label``. Each fold's model is fitted on earlier years only.
+    """
+    spark = known.sparkSession
+    folds = materialize(md.whole_year_folds(known))
+    if folds.isEmpty():
+        return _empty_like(spark, FOLD_SCHEMA + ", unchanged_rmse double, unchanged_mae double")
+    unchanged = md.regression_metrics(folds.where("role = 'test'").withColumn("prediction", F.col("score")), ("fold",))
+    return _test_errors(folds).join(unchanged.select(
+        "fold", F.col("rmse").alias("unchanged_rmse"), F.col("mae").alias("unchanged_mae")), "fold")
+
+
+def next_year_score_forecast(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                             errors_path: str | None = None) -> DataFrame:
+    """Each district's score and its forecast for the following year.
+
+    The model is saved at ``output_path``. A forecast that is good on the rows it was fitted on says little about the next year,
+    so the errors on held-out years are published too (at ``errors_path`` or as ``next_year_forecast_errors``).
+    """
+    rows = materialize(md.next_year_targets(model_features(spark, data_dir)).withColumnRenamed("label", "score"))
+    known = materialize(rows.where("target is not null").withColumnRenamed("target", "label"))
+    path = fitted_model_path(spark, known, output_path=output_path)
+    publish(forecast_errors(known), "next_year_forecast_errors", errors_path)
+    predicted = rows.withColumn("prediction", F.lit(None).cast("double")) if path is None else md.predict(md.load_model(path), rows)
+    return predicted.select(*md.KEY, "score", "target", "prediction")
+
+
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and deviation of the fold metrics and the best fold."""
     folds = fold_metrics(spark, data_dir)

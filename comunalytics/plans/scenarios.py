@@ -371,7 +371,7 @@ SELECT scenario, city, territory, investment,
 FROM r
 """
 
-POLICY_PROJECTION_SQL = f"""WITH RECURSIVE {_STATE},
+PROJECTION_CTES = f"""{_STATE},
   proj(city, scenario, year, territory, score_initial, investment, wellbeing, score, capacity,
        cumulative_investment, prev_wellbeing) AS (
     SELECT s.city, p.scenario, 0, s.territory, s.score, CAST(NULL AS DOUBLE), CAST(s.wellbeing AS DOUBLE),
@@ -400,7 +400,9 @@ POLICY_PROJECTION_SQL = f"""WITH RECURSIVE {_STATE},
                  CASE WHEN prev_wellbeing IS NOT NULL AND wellbeing IS NOT NULL
                       THEN score / (1 + 5 * greatest(0.01, wellbeing - prev_wellbeing)) ELSE score END AS weight
           FROM proj WHERE year < 10)
-        WINDOW g AS (PARTITION BY city, scenario))))
+        WINDOW g AS (PARTITION BY city, scenario))))"""
+
+POLICY_PROJECTION_SQL = f"""WITH RECURSIVE {PROJECTION_CTES}
 SELECT city, scenario, CAST(year AS INTEGER) AS year, territory, score_initial, investment, wellbeing, score,
        capacity, cumulative_investment
 FROM proj WHERE year >= 1

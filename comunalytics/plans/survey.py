@@ -73,6 +73,11 @@ def survey_panel_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return pn.first_in_workbook_order(observations(spark, data_dir))
 
 
+def survey_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District figures that workbooks report with different values, to decide which source to trust."""
+    return pn.value_conflicts(observations(spark, data_dir))
+
+
 def survey_panel_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel pivoted to one column per indicator, for export."""
     return pn.pivot_wide(survey_panel_first(spark, data_dir))
@@ -472,6 +477,14 @@ FROM observations GROUP BY city, raw_territory
 """
 
 SURVEY_PANEL_FIRST_SQL = f"WITH {_PANEL}\nSELECT * FROM panel\n"
+SURVEY_VALUE_CONFLICTS_SQL = f"""WITH {_PANEL}
+SELECT o.city, o.territory, o.year, o.indicator, count(*) AS n_sources, count(DISTINCT o.value) AS n_values,
+       min(o.value) AS min_value, max(o.value) AS max_value, min(p.value) AS kept_value,
+       100 * (max(o.value) - min(o.value)) / abs(min(p.value)) AS spread_pct, list_sort(list_distinct(list(o.file))) AS files
+FROM observations o JOIN panel p ON p.city IS NOT DISTINCT FROM o.city AND p.territory = o.territory AND p.year = o.year
+     AND p.indicator = o.indicator
+GROUP BY o.city, o.territory, o.year, o.indicator HAVING count(DISTINCT o.value) > 1
+"""
 PANEL_GAP_FILL_SQL = f"WITH {_PANEL}\nSELECT city, territory, year, indicator, observed, filled FROM gap\n"
 PANEL_MEDIAN_IMPUTE_SQL = f"WITH {_PANEL}\nSELECT * FROM imputed\n"
 INDICATOR_SUBINDEX_MATCH_SQL = f"WITH {_OBSERVATIONS}, {_MATCHES}\nSELECT * FROM matches\n"

@@ -232,8 +232,7 @@ FROM daily d JOIN assigned a USING (station_id)
 GROUP BY d.station_id, year(d.day), a.territory
 """
 
-DISTRICT_CLIMATE_SUBINDEX_SQL = f"""
-WITH {_VALID_READINGS},
+CLIMATE_CTES = f"""{_VALID_READINGS},
   {NEAREST_CTE},
   daily AS (SELECT station_id, CAST(ts AS DATE) AS day, sum(p1) AS total_mm
             FROM valid WHERE station_id IN (SELECT station_id FROM gauges)
@@ -252,9 +251,14 @@ WITH {_VALID_READINGS},
            ELSE (p95_daily_mm - min(p95_daily_mm) OVER c) / (max(p95_daily_mm) OVER c - min(p95_daily_mm) OVER c) END AS s2,
       CASE WHEN max(wet_share) OVER c = min(wet_share) OVER c THEN 0.0
            ELSE (wet_share - min(wet_share) OVER c) / (max(wet_share) OVER c - min(wet_share) OVER c) END AS s3
-    FROM per WINDOW c AS (PARTITION BY city))
-SELECT city, territory, year, mean_daily_mm, p95_daily_mm, wet_share, (s1 + s2 + s3) / 3 AS idx_climate
-FROM scaled
+    FROM per WINDOW c AS (PARTITION BY city)),
+  climate AS (
+    SELECT city, territory, year, mean_daily_mm, p95_daily_mm, wet_share, (s1 + s2 + s3) / 3 AS idx_climate
+    FROM scaled)"""
+
+DISTRICT_CLIMATE_SUBINDEX_SQL = f"""
+WITH {CLIMATE_CTES}
+SELECT * FROM climate
 """
 
 READING_ARRIVAL_LATENESS_SQL = f"""

@@ -87,3 +87,56 @@ def test_fold_report_round_trip_and_summary(spark, sf_large, scratch_dir):
     assert summary.n_folds == len(rows)
     best = min(rows, key=lambda r: (r.rmse, r.fold))
     assert summary.best_fold == best.fold
+
+
+def test_whole_years_are_either_seen_or_unseen(spark):
+    # made-up districts over seven years, some with several rows a year
+    rows = [(f"d{d}", y) for y in range(2010, 2017) for d in range(1 + y % 3)]
+    df = spark.createDataFrame(rows, "territory string, year int")
+    folds = {}
+    for r in md.whole_year_folds(df).collect():
+        folds.setdefault((r.fold, r.role), []).append((r.territory, r.year))
+    y, k, t = 7, 5, 1
+    assert len(folds) == 2 * k
+    for i in range(1, k + 1):
+        cut = y - (k - i + 1) * t
+        for role, years in (("train", range(2010, 2010 + cut)), ("test", range(2010 + cut, 2010 + cut + t))):
+            assert sorted(folds[i, role]) == sorted(r for r in rows if r[1] in years)
+    assert md.whole_year_folds(df.where("year = 2010")).count() == 0
+    assert md.whole_year_folds(df.limit(0)).count() == 0
+    assert {r.fold for r in md.whole_year_folds(df.where("year < 2012")).collect()} == {1}
+
+
+def test_targets_are_next_years_labels(spark):
+    df = spark.createDataFrame([("A", "x", 2010, 0.1), ("A", "x", 2011, 0.2), ("A", "y", 2012, 0.3), ("B", "x", 2012, 0.4), ("A", "x", 2013, 0.5)],
+                               "city string, territory string, year int, label double")
+    got = {(r.city, r.territory, r.year): r.target for r in md.next_year_targets(df).collect()}
+    assert got == {("A", "x", 2010): 0.2, ("A", "x", 2011): None, ("A", "y", 2012): None, ("B", "x", 2012): None, ("A", "x", 2013): None}
+
+
+def test_forecasts_and_their_errors_on_unseen_years(spark, sf_large, scratch_dir):
+    from comunalytics.plans import model as plans
+
+    rows = plans.next_year_score_forecast(spark, sf_large, f"{scratch_dir}/forecast", f"{scratch_dir}/errors").cache()
+    known = rows.where("target is not null").withColumns({"label": F.col("target"), "fold": F.lit(0)})
+    assert md.regression_metrics(known).first().r2 >= 0.2
+    assert rows.where("prediction is null").count() == 0 < rows.where("target is null").count()
+    errors = spark.read.parquet(f"{scratch_dir}/errors").collect()
+    assert errors and all(max(r.train_years) < min(r.test_years) for r in errors)
+    for r in errors:
+        tested = known.where(F.col("year").isin(r.test_years)).select(F.sqrt(F.avg((F.col("score") - F.col("target")) ** 2))).first()[0]
+        assert math.isclose(r.unchanged_rmse, tested, rel_tol=1e-9) and 0 < r.rmse < 1
+
+
+def test_whole_year_validation_meets_its_bound(spark, sf_large):
+    from comunalytics.plans import model as plans
+
+    rows = plans.whole_year_validation(spark, sf_large).collect()
+    assert rows and sum(r.rmse for r in rows) / len(rows) <= 0.05
+    assert all(max(r.train_years) < min(r.test_years) for r in rows)
+
+
+def test_attribution_rankings(spark):
+    attributions = spark.createDataFrame([("a", 0.5), ("a", -0.1), ("b", 0.4), ("b", -0.4), ("c", 0.0)], "feature string, attribution double")
+    ranked = md.mean_abs_attribution(attributions)
+    assert [(r.feature, r["rank"]) for r in ranked.orderBy("rank").collect()] == [("b", 1), ("a", 2), ("c", 3)]

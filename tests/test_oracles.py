@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from comunalytics.plans import geo, scenarios, survey, telemetry
+from comunalytics.plans import decisions, geo, scenarios, survey, telemetry
 from oracle import assert_same_rows
 
 TELEMETRY = ["rain_station_year_rollup", "rain_reading_quarantine", "rain_file_inventory",
@@ -27,15 +27,16 @@ SURVEY = ["survey_indicator_blocks", "survey_territory_blocks", "survey_year_col
           "panel_median_impute", "indicator_subindex_match", "vulnerability_index", "territory_ranking",
           "top_territories", "top_territory_history", "latest_score_per_territory", "latest_year_scores",
           "priority_tiers", "tier_counts", "overview_kpis", "score_bands", "score_name_collapse",
-          "formatted_scorecard", "indices_profile"]
+          "formatted_scorecard", "indices_profile", "survey_value_conflicts"]
 ALLOCATION = ["baseline_state", "allocate_targeted", "allocate_equal", "allocate_adaptive", "investment_impact",
               "policy_projection"]
+DECISIONS = ["city_investment_plan", "climate_vulnerability_index"]
 CASES = ([(telemetry, n) for n in TELEMETRY] + [(scenarios, n) for n in SCENARIOS] + [(geo, n) for n in GEO]
-         + [(survey, n) for n in SURVEY] + [(scenarios, n) for n in ALLOCATION])
+         + [(survey, n) for n in SURVEY] + [(scenarios, n) for n in ALLOCATION] + [(decisions, n) for n in DECISIONS])
 
 
 # Scores exist for every district-year only at sf0.1, so the index chain is also checked there.
-AT_LARGE = set(SURVEY[10:] + ALLOCATION + ["feature_scores_join", "score_overlay"])
+AT_LARGE = set(SURVEY[10:] + ALLOCATION + DECISIONS + ["feature_scores_join", "score_overlay"])
 PARAMS = ([(folder, m, n) for folder in ("sf0.01", "odd") for m, n in CASES]
           + [("sf0.1", m, n) for m, n in CASES if n in AT_LARGE])
 
