@@ -7,9 +7,9 @@ processed once and a restarted job resumes where it stopped. Every micro-batch
    year and distinct ``p1`` with the number of readings holding that value.
    Rain values are quantised, so the histogram is small, and it is an exact,
    mergeable summary: mean, maximum and the exact percentile follow from it.
-2. appends the histogram to a log partitioned by ``year`` and ``batch``. The
-   batch partition is overwritten, never added to, so a retried batch does not
-   count twice.
+2. adds the histogram to the log of counts (``streaming.counts_log``), under the number of
+   the batch, so a retried batch does not count twice. The log is compacted
+   whenever ``COMPACT_AFTER`` batches have been added.
 3. rebuilds the years present in the batch from the log and replaces their
    partitions of the published table. Nothing is copied from the published
    table, so a year that a crash left without its partition is whole again
@@ -25,14 +25,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from comunalytics import schemas
 from comunalytics.operators import telemetry as tm
+from comunalytics.streaming import counts_log
 
+#: Batches added to the log before their parts are merged.
+COMPACT_AFTER = 50
 PUBLISHED_COLUMNS = ["station_id", "year", "territory", "mean_mm", "max_mm", "p95_mm", "n_readings"]
 
 
-def value_histogram(readings: DataFrame) -> DataFrame:
-    """Valid readings counted per station, year and value, with the smallest city folder seen."""
+def value_histogram(readings: DataFrame, *by: str) -> DataFrame:
+    """Valid readings counted per station, year and value (and ``by``), with the smallest city folder seen."""
     return (tm.valid_readings(readings)
-            .groupBy("station_id", "year", "p1")
+            .groupBy(*by, "station_id", "year", "p1")
             .agg(F.count(F.lit(1)).alias("n"), F.min(tm.city_of_path()).alias("path_city")))
 
 
@@ -48,7 +51,7 @@ def stats_from_histogram(hist: DataFrame, percentile: float = 0.95) -> DataFrame
 
 def _paths(state_dir: str) -> dict:
     root = state_dir.rstrip("/")
-    return {"log": f"{root}/histogram_log", "published": f"{root}/published",
+    return {"log": f"{root}/counts_log", "published": f"{root}/published",
             "checkpoint": f"{root}/checkpoint"}
 
 
@@ -66,21 +69,21 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
 def merge_batch(batch: DataFrame, batch_id: int, state_dir: str, gauges: DataFrame,
                 districts: DataFrame) -> None:
     """Fold one micro-batch of new reading rows into the log and the published table."""
-    paths = _paths(state_dir)
-    _overwrite_partitions(value_histogram(batch).withColumn("batch", F.lit(int(batch_id))), paths["log"], ["year", "batch"])
-    log = _read_if_present(batch.sparkSession, paths["log"])
-    if log is None:  # no batch had a valid reading yet
-        return
-    # A handful of literal years, so that the scan of the log reads their partitions only.
-    years = [r.year for r in log.where(F.col("batch") == int(batch_id)).select("year").distinct().collect()]
+    spark, paths = batch.sparkSession, _paths(state_dir)
+    name = f"batch-{int(batch_id)}"
+    counts_log.add(spark, paths["log"], value_histogram(batch).withColumn("delivery", F.lit(name)),
+                   spark.createDataFrame([(name,)], "delivery string"))
+    # A handful of literal years, so that the scan of the log reads their partitions only. A batch that is
+    # already merged has none: it was published before that.
+    years = [r.year for r in counts_log.added(spark, paths["log"], name).select("year").distinct().collect()]
     if not years:
         return
-    hist = (log.where(F.col("year").isin(years))
-            .groupBy("station_id", "year", "p1")
-            .agg(F.sum("n").alias("n"), F.min("path_city").alias("path_city")))
+    hist = counts_log.counts(spark, paths["log"]).where(F.col("year").isin(years))
     fresh = tm.round_stats(tm.attach_territory(stats_from_histogram(hist), gauges, districts),
                            ["mean_mm", "max_mm", "p95_mm"])
     _overwrite_partitions(fresh.select(*PUBLISHED_COLUMNS), paths["published"], ["year"])
+    if counts_log.part_count(spark, paths["log"]) >= COMPACT_AFTER:
+        counts_log.compact(spark, paths["log"])
 
 
 def start_incremental_rollup(spark: SparkSession, landing_dir: str, state_dir: str, gauges: DataFrame,
@@ -88,7 +91,7 @@ def start_incremental_rollup(spark: SparkSession, landing_dir: str, state_dir: s
                              available_now: bool = True) -> StreamingQuery:
     """Start the job over the Parquet delivery files arriving in ``landing_dir``.
 
-    ``state_dir`` (in shared storage) holds the histogram log, the published
+    ``state_dir`` (in shared storage) holds the log of counts, the published
     table and the stream checkpoint. With ``available_now`` the query
     processes what has arrived and stops; otherwise it keeps running.
     """

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from comunalytics import schemas
-from comunalytics.streaming import daily_totals, incremental_rollup
+from comunalytics.streaming import counts_log, daily_totals, incremental_rollup
 
 PATH = "Villa/Estacion_pluviometrica_7_20200101_20200105.csv"
 
@@ -96,3 +96,47 @@ def test_incremental_rollup_equals_the_batch_rollup(spark, scratch_dir):
     batch = spark.createDataFrame(first + second, schemas.GAUGE_READINGS)
     p95 = batch.agg(F.percentile("p1", 0.95)).first()[0]
     assert abs(r.p95_mm - round(p95, 4)) < 1e-12
+
+
+def test_the_log_of_counts_survives_every_interruption(spark, scratch_dir):
+    log_dir = os.path.join(scratch_dir, "log")
+    nan = float("nan")
+    # made-up counts of three deliveries, zeros of both signs and missing numbers among them
+    made_up = {"a": [(7, 2020, 0.0, 3, "V"), (7, 2020, nan, 1, "V")], "b": [(7, 2020, -0.0, 2, "V"), (8, 2021, 0.254, 5, "V")], "c": [(7, 2020, nan, 1, "V")]}
+    want = {(7, 2020, "0.0"): 5, (7, 2020, "nan"): 2, (8, 2021, "0.254"): 5}
+
+    def offered(*names):
+        rows = [(n, *r) for n in names for r in made_up[n]]
+        return (spark.createDataFrame(rows, "delivery string, station_id long, year int, p1 double, n long, path_city string"),
+                spark.createDataFrame([(n,) for n in (*names, "no valid reading")], "delivery string"))
+
+    def found():
+        return {(r.station_id, r.year, str(abs(r.p1))): r.n for r in counts_log.counts(spark, log_dir).collect()}
+
+    assert found() == {}
+    counts_log.compact(spark, log_dir)
+    counts_log.add(spark, log_dir, *offered("a"))
+    # as a job leaves it that stopped before its delivery was logged
+    offered("b")[0].write.partitionBy("delivery").mode("append").parquet(f"{counts_log._epoch(spark, log_dir)[1]}/parts")
+    assert found() == {(7, 2020, "0.0"): 3, (7, 2020, "nan"): 1}
+    counts_log.add(spark, log_dir, *offered("b", "a"))
+    counts_log.merge_parts(spark, log_dir)
+    counts_log.add(spark, log_dir, *offered("c"))
+    assert found() == want and counts_log.part_count(spark, log_dir) == 4
+    for _ in range(2):
+        counts_log.compact(spark, log_dir)
+        counts_log.add(spark, log_dir, *offered("c", "a", "b"))
+        assert found() == want and counts_log.part_count(spark, log_dir) == 0
+    assert counts_log.deliveries(spark, log_dir).count() == 4
+
+
+def test_incremental_rollup_goes_on_after_compactions(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(incremental_rollup, "COMPACT_AFTER", 2)
+    gauges = spark.createDataFrame([(7, "Villa", 1.0, 1.0)], schemas.GAUGES)
+    districts = spark.createDataFrame([("Villa", 0, 1, "Centro", 1.0, 1.0)], schemas.DISTRICTS)
+    state = os.path.join(scratch_dir, "state")
+    for batch in (0, 1, 1, 2, 3, 3, 4):
+        rows = spark.createDataFrame(_rows(batch + 1, range(batch + 1), 0.1, 0.254), schemas.GAUGE_READINGS)
+        incremental_rollup.merge_batch(rows, batch, state, gauges, districts)
+    assert [r.n_readings for r in incremental_rollup.published_rollup(spark, state).collect()] == [15]
+    assert counts_log.part_count(spark, f"{state}/counts_log") == 1
