@@ -1,39 +1,21 @@
 """Text cleaning and tolerant parsing of report-style cells.
 
 Spark has no Unicode normalisation function, so accents are removed with
-``translate`` over an explicit table of accented Latin letters.
+``translate`` over a table that is built from Python's Unicode data.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accented lower-case Latin letters, grouped by the plain letter they fold to.
-ACCENTED_LETTERS = {
-    "a": "áàâäãåāăą",
-    "c": "çćĉċč",
-    "d": "ď",
-    "e": "éèêëēĕėęě",
-    "g": "ĝğġģ",
-    "h": "ĥ",
-    "i": "íìîïĩīĭį",
-    "j": "ĵ",
-    "k": "ķ",
-    "l": "ĺļľ",
-    "n": "ñńņň",
-    "o": "óòôöõōŏő",
-    "r": "ŕŗř",
-    "s": "śŝşšș",
-    "t": "ţťț",
-    "u": "úùûüũūŭůűų",
-    "w": "ŵ",
-    "y": "ýÿŷ",
-    "z": "źżž",
-}
-
-_FROM = "".join(chars for chars in ACCENTED_LETTERS.values())
-_TO = "".join(plain * len(chars) for plain, chars in ACCENTED_LETTERS.items())
+# Every letter that Unicode composes of another single letter and accents, with that letter.
+_PLAIN = {c: plain for c in map(chr, range(0xC0, 0x2000)) if c.isalpha()
+          and len(plain := "".join(x for x in unicodedata.normalize("NFD", c) if not unicodedata.combining(x))) == 1 and plain != c}
+_FROM = "".join(_PLAIN)
+_TO = "".join(_PLAIN.values())
 
 # The characters with the Unicode White_Space property (tab to carriage return, space, next line,
 # no-break space, ogham space mark, en quad to hair space, line and paragraph separators,
@@ -64,7 +46,7 @@ def clean_name(c) -> Column:
 
 
 def strip_accents(c) -> Column:
-    """Replace accented lower-case Latin letters by their plain letter and drop combining accents."""
+    """Replace accented letters by their plain letter and drop combining accents."""
     return F.regexp_replace(F.translate(_col(c), _FROM, _TO), r"\p{Mn}+", "")
 
 

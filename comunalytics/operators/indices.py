@@ -76,6 +76,18 @@ def match_indicators(indicators: DataFrame, spec=INDEX_SPEC) -> DataFrame:
             .filter("hit").drop("hit"))
 
 
+def _entering(values: DataFrame, matches: DataFrame) -> DataFrame:
+    """``values`` once per sub-index they feed, with ``entering``: scaled to [0, 1] per city, turned round if inverted."""
+    v = values.join(matches, "indicator", "left")
+    rng = (values.groupBy("city", "indicator")
+           .agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
+    v = join_on_keys(v, rng, ["city", "indicator"], "left")
+    scaled = F.when(F.col("hi") == F.col("lo"), F.lit(0.0)) \
+        .otherwise((F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo")))
+    entering = F.when(F.col("inverted"), 1 - scaled).otherwise(scaled)
+    return v.withColumn("entering", F.when(F.col("value").isNotNull(), entering))
+
+
 def composite_index(values: DataFrame, matches: DataFrame, spec=INDEX_SPEC,
                     climate=CLIMATE_CONSTANT, climate_weight=CLIMATE_WEIGHT) -> DataFrame:
     """Six sub-indices and the weighted composite ``score`` per city, district and year.
@@ -84,14 +96,7 @@ def composite_index(values: DataFrame, matches: DataFrame, spec=INDEX_SPEC,
     when constant); inverted ones enter as ``1 - x``. A sub-index is the mean
     of what enters, null if nothing does. Any null sub-index nulls the score.
     """
-    v = values.join(matches, "indicator", "left")
-    rng = (values.groupBy("city", "indicator")
-           .agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
-    v = join_on_keys(v, rng, ["city", "indicator"], "left")
-    scaled = F.when(F.col("hi") == F.col("lo"), F.lit(0.0)) \
-        .otherwise((F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo")))
-    entering = F.when(F.col("inverted"), 1 - scaled).otherwise(scaled)
-    v = v.withColumn("entering", F.when(F.col("value").isNotNull(), entering))
+    v = _entering(values, matches)
     aggs = [F.avg(F.when(F.col("subindex") == name, F.col("entering"))).alias(f"idx_{name}")
             for name in spec]
     out = v.groupBy("city", "territory", "year").agg(*aggs) \
@@ -129,3 +134,39 @@ def with_measured_climate(index: DataFrame, climate: DataFrame, constant=CLIMATE
 
     return rows.select("city", "territory", "year", "idx_climate", "measured", "score", "climate_score",
                        rank("score").alias("rank"), rank("climate_score").alias("climate_rank"))
+
+
+def score_drivers(index: DataFrame, values: DataFrame, matches: DataFrame, spec=INDEX_SPEC, climate_weight=CLIMATE_WEIGHT) -> DataFrame:
+    """What each indicator adds to each score, beside the city's mean for it in that year.
+
+    The points of a district and year add up to its score without the constant climate part. Ranks go from
+    the highest points; points equal to 9 decimals go by sub-index and indicator.
+    """
+    key = ["city", "territory", "year"]
+    total = sum(s["weight"] for s in spec.values()) + climate_weight
+    weight = F.coalesce(*[F.when(F.col("subindex") == name, F.lit(s["weight"] / total)) for name, s in spec.items()])
+    rows = join_on_keys(_entering(values, matches).where("entering is not null and subindex is not null"),
+                        index.where("score is not null").select(*key), key)
+    entering = F.count(F.lit(1)).over(Window.partitionBy(*key, "subindex"))
+    rows = rows.withColumn("points", F.col("entering") * weight / entering)
+    order = Window.partitionBy(*key).orderBy(F.round("points", 9).desc(), "subindex", "indicator")
+    return rows.select(*key, "subindex", "indicator", "value", "points",
+                       F.avg("points").over(Window.partitionBy("city", "year", "subindex", "indicator")).alias("city_points"),
+                       F.row_number().over(order).alias("rank"))
+
+
+def rank_robustness(index: DataFrame, spec=INDEX_SPEC, climate_weight=CLIMATE_WEIGHT, top: int = 5) -> DataFrame:
+    """The best and worst rank of each district of a city under other weights of the sub-indices.
+
+    Each weight is taken at half, all and one and a half times its size, in every combination; climate keeps its own.
+    ``index`` has one row per district. Scores are compared to 9 decimals, and equal ones share a rank.
+    """
+    n = 3 ** len(spec)
+    weights = {name: s["weight"] * (F.floor(F.col("k") / 3**i) % 3 + 1) / 2 for i, (name, s) in enumerate(spec.items())}
+    weighted = sum(w * F.col(f"idx_{name}") for name, w in weights.items()) + climate_weight * F.col("idx_climate")
+    tried = index.where("score is not null").withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    tried = tried.withColumn("tried", F.round(weighted / (sum(weights.values()) + climate_weight), 9))
+    tried = tried.withColumn("r", F.rank().over(Window.partitionBy("city", "k").orderBy(F.desc("tried"))))
+    return tried.groupBy("city", "territory").agg(
+        F.first("score").alias("score"), F.max(F.when(F.col("k") == n // 2, F.col("r"))).alias("rank"),
+        F.min("r").alias("best_rank"), F.max("r").alias("worst_rank"), (F.count_if(F.col("r") <= top) / n).alias(f"top{top}_share"))

@@ -27,8 +27,7 @@ def merge_runs(runs: DataFrame) -> DataFrame:
 
 def with_final_year(merged: DataFrame) -> DataFrame:
     """Add ``final_year``, the greatest year of each run (over all its policies)."""
-    last = merged.groupBy("run_id").agg(F.max("year").alias("final_year"))
-    return merged.join(last, "run_id")
+    return merged.withColumn("final_year", F.max("year").over(Window.partitionBy("run_id")))
 
 
 def final_rows(merged: DataFrame) -> DataFrame:
@@ -131,18 +130,20 @@ def summary(merged: DataFrame) -> DataFrame:
 
 def scorecard(merged: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Final wellbeing and capacity, markedly improved districts and cost-effectiveness per run and policy."""
-    f = final_rows(merged)
-    g = f.groupBy("run_id", "scenario").agg(
-        F.avg("wellbeing").alias("mean_wellbeing"), F.avg("capacity").alias("mean_capacity"))
-    runs = merged.groupBy("run_id").agg(F.count_distinct("year").alias("n_years"),
-                                        F.avg("budget").alias("budget"))
-    improved = (period_change(merged).groupBy("run_id", "scenario")
-                .agg(F.count_if(F.col("wellbeing_change") > threshold).alias("n_improved")))
-    policies = merged.select("run_id", "scenario").distinct()
-    out = policies.join(g, ["run_id", "scenario"], "left").join(runs, "run_id").join(improved, ["run_id", "scenario"], "left")
+    run = Window.partitionBy("run_id")
+    end = F.col("year") == F.col("final_year")
+    # one pass: per district, then per policy, with the run's own figures carried along
+    rows = with_final_year(merged).withColumns({"n_years": F.size(F.collect_set("year").over(run)), "run_budget": F.avg("budget").over(run)})
+    districts = rows.groupBy("run_id", "scenario", "territory").agg(
+        F.max(F.when(end, F.col("wellbeing"))).alias("w1"), F.max(F.when(F.col("year") == 1, F.col("wellbeing"))).alias("w0"),
+        F.max(F.when(end, F.col("capacity"))).alias("c1"), F.first("n_years").alias("n_years"), F.first("run_budget").alias("budget"))
+    out = districts.groupBy("run_id", "scenario").agg(
+        F.avg("w1").alias("mean_wellbeing"), F.avg("c1").alias("mean_capacity"),
+        F.count_if(F.col("w1") - F.col("w0") > threshold).alias("n_improved"),
+        F.first("n_years").alias("n_years"), F.first("budget").alias("budget"))
     ce = F.col("mean_wellbeing") / (F.col("budget") * F.col("n_years") / F.lit(1e9))
     return out.select("run_id", "scenario", "mean_wellbeing", "mean_capacity",
-                      F.coalesce("n_improved", F.lit(0)).cast("long").alias("n_improved"),
+                      "n_improved",
                       ce.alias("cost_effectiveness"))
 
 
@@ -231,3 +232,31 @@ def horizon_slice(runs: DataFrame, until: int | None = None, at: int | None = No
     cols = [c for c in runs.columns]
     cols.insert(cols.index("year") + 1, "calendar_year")
     return out.select(*cols)
+
+
+def policy_verdict(runs: DataFrame, baseline: str = "distribuido", scenarios=SCENARIOS) -> DataFrame:
+    """How often each policy is best over all runs of a city, and its margin over ``baseline`` with its standard error.
+
+    A run is a ``run_id`` in one city; it counts when every policy has a mean wellbeing in the run's greatest year.
+    Policies equal to 9 decimals go in the order of ``scenarios``. A margin of more than 1.96 standard errors
+    is called better or worse, any other unclear.
+    """
+    run = ["city", "run_id"]
+    merged = runs.groupBy(*run, "scenario", "year", "territory").agg(F.avg("wellbeing").alias("wellbeing"))
+    yearly = merged.groupBy(*run, "scenario", "year").agg(F.avg("wellbeing").alias("w"))
+    final = yearly.withColumn("last", F.max("year").over(Window.partitionBy(*run))).where("year = last")
+    each = final.groupBy(*run).agg(*[F.max(F.when(F.col("scenario") == s, F.col("w"))).alias(s) for s in scenarios])
+    each = each.dropna(subset=list(scenarios))
+    top = F.greatest(*[F.round(s, 9) for s in scenarios])
+    best = F.coalesce(*[F.when(F.round(s, 9) == top, F.lit(s)) for s in scenarios])
+    rows = each.withColumns({"best": best, "base": F.col(baseline)}).select(
+        "city", "best", "base", F.inline(F.array(*[F.struct(F.lit(s).alias("scenario"), F.col(s).alias("w")) for s in scenarios])))
+    margin = F.col("w") - F.col("base")
+    out = rows.groupBy("city", "scenario").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.count_if(F.col("best") == F.col("scenario")).alias("n_best"),
+        F.avg("w").alias("mean_wellbeing"), F.avg(margin).alias("mean_margin"),
+        (F.stddev_samp(margin) / F.sqrt(F.count(F.lit(1)))).alias("margin_se"))
+    verdict = (F.when(F.col("scenario") == baseline, "baseline")
+               .when(F.col("mean_margin") > 1.96 * F.col("margin_se"), "better")
+               .when(F.col("mean_margin") < -1.96 * F.col("margin_se"), "worse").otherwise("unclear"))
+    return out.withColumn("verdict", verdict)

@@ -331,3 +331,25 @@ def climate_subindex(valid: DataFrame, gauges: DataFrame, districts: DataFrame,
         lo, hi = F.min(c).over(city), F.max(c).over(city)
         scaled.append(F.when(hi == lo, F.lit(0.0)).otherwise((F.col(c) - lo) / (hi - lo)))
     return per.withColumn("idx_climate", (scaled[0] + scaled[1] + scaled[2]) / 3)
+
+
+#: Gauges this near to a district's centroid stand for the district alone.
+AT_CENTROID_KM = 0.001
+
+
+def district_rain(daily: DataFrame, gauges: DataFrame, districts: DataFrame) -> DataFrame:
+    """Each district's daily rain as the mean of its city's gauges, weighted by the inverse square of their distance.
+
+    ``daily`` has ``station_id, day, total_mm``; gauges without a position take no part. The weighted totals are summed up before the
+    shuffle, so the pairs of gauges and districts never leave their task.
+    """
+    d = districts.select("city", "ordinal", F.col("name").alias("territory"), F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon"))
+    km = haversine_km(F.col("lat"), F.col("lon"), F.col("d_lat"), F.col("d_lon"))
+    near = gauges.join(d, "city").select("station_id", "city", "ordinal", "territory", km.alias("km"))
+    here = F.col("km") <= AT_CENTROID_KM
+    weight = F.when(~here, 1 / (F.col("km") * F.col("km")))
+    sums = daily.join(near, "station_id").groupBy("city", "ordinal", "territory", "day").agg(
+        F.avg(F.when(here, F.col("total_mm"))).alias("at_centroid"),
+        (F.sum(weight * F.col("total_mm")) / F.sum(weight)).alias("around"),
+        F.count(F.lit(1)).alias("n_gauges"), F.min("km").alias("nearest_km"))
+    return sums.select("city", "ordinal", "territory", "day", F.coalesce("at_centroid", "around").alias("rain_mm"), "n_gauges", "nearest_km")

@@ -95,6 +95,11 @@ def scenario_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.leaders(_merged(spark, data_dir))
 
 
+def policy_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each policy wins over all recorded runs of a city, and by how much."""
+    return sc.policy_verdict(read_table(spark, data_dir, "scenario_runs"))
+
+
 def horizon_slice(spark: SparkSession, data_dir: str, until: int = 2029) -> DataFrame:
     """Scenario rows on calendar years up to ``until``."""
     return sc.horizon_slice(read_table(spark, data_dir, "scenario_runs"), until=until)
@@ -407,3 +412,25 @@ SELECT city, scenario, CAST(year AS INTEGER) AS year, territory, score_initial,
        capacity, cumulative_investment
 FROM proj WHERE year >= 1
 """
+
+POLICY_VERDICT_SQL = """
+WITH merged AS (SELECT city, run_id, scenario, year, territory, avg(wellbeing) AS wellbeing FROM scenario_runs
+                GROUP BY city, run_id, scenario, year, territory),
+  final AS (
+    SELECT m.city, m.run_id, m.scenario, avg(m.wellbeing) AS w
+    FROM merged m JOIN (SELECT city, run_id, max(year) AS y FROM merged GROUP BY city, run_id) r
+      ON r.city = m.city AND r.run_id = m.run_id AND m.year = r.y
+    WHERE m.scenario IN ('focalizado', 'distribuido', 'adaptativo') GROUP BY m.city, m.run_id, m.scenario HAVING w IS NOT NULL),
+  complete AS (
+    SELECT *, count(*) OVER r AS n, max(w) FILTER (WHERE scenario = 'distribuido') OVER r AS base,
+           row_number() OVER (PARTITION BY city, run_id
+                              ORDER BY round(w, 9) DESC, list_position(['focalizado', 'distribuido', 'adaptativo'], scenario)) AS place
+    FROM final WINDOW r AS (PARTITION BY city, run_id)),
+  per AS (
+    SELECT city, scenario, count(*) AS n_runs, count(*) FILTER (WHERE place = 1) AS n_best, avg(w) AS mean_wellbeing,
+           avg(w - base) AS mean_margin, stddev_samp(w - base) / sqrt(count(*)) AS margin_se
+    FROM complete WHERE n = 3 GROUP BY city, scenario)
+SELECT *, CASE WHEN scenario = 'distribuido' THEN 'baseline' WHEN mean_margin > 1.96 * margin_se THEN 'better'
+               WHEN mean_margin < -1.96 * margin_se THEN 'worse' ELSE 'unclear' END AS verdict
+FROM per
+"""

@@ -78,6 +78,12 @@ def district_climate_subindex(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.climate_subindex(tm.valid_readings(readings), gauges, districts)
 
 
+def district_rain_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rain of every district, also of those without a gauge, from the gauges of its city."""
+    gauges, districts = _tables(spark, data_dir, "gauges", "districts")
+    return tm.district_rain(rain_daily_totals(spark, data_dir), gauges, districts)
+
+
 def reading_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay and out-of-order counts per gauge, to size the allowed lateness of incremental jobs."""
     (readings,) = _tables(spark, data_dir, "gauge_readings")
@@ -342,3 +348,20 @@ SELECT station_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_wet, su
        max(hour_mm) AS peak_hour_mm
 FROM numbered GROUP BY station_id, storm
 """
+
+DISTRICT_RAIN_ESTIMATE_SQL = f"""
+WITH {_VALID_READINGS},
+  daily AS (SELECT station_id, CAST(ts AS DATE) AS day, round_even(sum(p1), 4) AS total_mm FROM valid
+            GROUP BY station_id, CAST(ts AS DATE)),
+  near AS (
+    SELECT g.station_id, d.city, d.ordinal, d.name AS territory,
+           2 * 6371.0 * asin(sqrt(
+             pow(sin(radians(d.lat - g.lat) / 2), 2)
+             + cos(radians(g.lat)) * cos(radians(d.lat)) * pow(sin(radians(d.lon - g.lon) / 2), 2))) AS km
+    FROM gauges g JOIN districts d ON d.city = g.city)
+SELECT city, ordinal, territory, day,
+       coalesce(avg(total_mm) FILTER (WHERE km <= 0.001),
+                sum(total_mm / (km * km)) FILTER (WHERE km > 0.001) / sum(1 / (km * km)) FILTER (WHERE km > 0.001)) AS rain_mm,
+       count(*) AS n_gauges, min(km) AS nearest_km
+FROM daily JOIN near USING (station_id) GROUP BY city, ordinal, territory, day
+"""

@@ -50,10 +50,10 @@ def test_haversine_matches_the_closed_form(spark):
 
 def test_fold_key_removes_case_accents_and_spacing(spark):
     # Made-up district spellings with accents, no-break spaces and dashes.
-    names = ["  Nuñez del   Río ", "NUÑEZ DEL RIO", "Santa—Lucía", None]
+    names = ["  Nuñez del   Río ", "NUÑEZ DEL RIO", "Santa—Lucía", None, "Hǎḍơ Ǹấ"]
     rows = spark.createDataFrame([(n,) for n in names], "n string").select(fold_key("n").alias("k")).collect()
     assert rows[0].k == rows[1].k == "nunez del rio"
-    assert rows[3].k is None
+    assert rows[3].k is None and rows[4].k == "hado na"
 
 
 def test_parse_measure_reads_decimal_commas_and_drops_zero_and_markers(spark):

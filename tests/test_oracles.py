@@ -15,11 +15,12 @@ from oracle import assert_same_rows
 TELEMETRY = ["rain_station_year_rollup", "rain_reading_quarantine", "rain_file_inventory",
              "station_district_assignment", "gauge_nearest_district", "rain_daily_totals",
              "rain_daily_station_year_stats", "district_climate_subindex", "reading_arrival_lateness",
-             "readings_profile", "gauge_extent", "gauge_catalogue_gaps", "rain_readings_curated", "rain_storm_events"]
+             "readings_profile", "gauge_extent", "gauge_catalogue_gaps", "rain_readings_curated", "rain_storm_events",
+             "district_rain_estimate"]
 SCENARIOS = ["improvement_rate", "next_year_adaptive_allocation", "scenario_matrix", "period_change",
              "scenario_trajectory", "trajectory_with_baseline", "scenario_summary", "scenario_scorecard",
              "best_scenario", "top_improvers", "top_per_scenario", "cumulative_investment", "budget_share",
-             "scenario_leaders", "horizon_slice"]
+             "scenario_leaders", "horizon_slice", "policy_verdict"]
 GEO = ["boundary_feature_rows", "feature_name_resolution", "feature_match_coverage", "feature_scenario_fill",
        "district_centroid_attach", "feature_scores_join", "score_overlay", "gauge_boundary_check"]
 SURVEY = ["survey_indicator_blocks", "survey_territory_blocks", "survey_year_columns", "survey_indicator_columns",
@@ -30,7 +31,7 @@ SURVEY = ["survey_indicator_blocks", "survey_territory_blocks", "survey_year_col
           "formatted_scorecard", "indices_profile", "survey_value_conflicts"]
 ALLOCATION = ["baseline_state", "allocate_targeted", "allocate_equal", "allocate_adaptive", "investment_impact",
               "policy_projection"]
-DECISIONS = ["city_investment_plan", "climate_vulnerability_index"]
+DECISIONS = ["city_investment_plan", "climate_vulnerability_index", "score_drivers", "priority_robustness"]
 CASES = ([(telemetry, n) for n in TELEMETRY] + [(scenarios, n) for n in SCENARIOS] + [(geo, n) for n in GEO]
          + [(survey, n) for n in SURVEY] + [(scenarios, n) for n in ALLOCATION] + [(decisions, n) for n in DECISIONS])
 
