@@ -12,17 +12,13 @@ def parse_reading_time(c) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` (surrounding white space allowed) to a naive timestamp.
 
     Anything else, including impossible calendar dates such as 30 February,
-    gives null. The text is parsed with an explicit ``+0000`` offset and the
-    instant is turned back into wall-clock time by adding its epoch seconds
-    to the naive epoch, so the session time zone (and its daylight-saving
-    gaps) never shifts a reading. The strict pattern parser is much cheaper
-    than matching the shape with regular expressions first.
+    gives null. A cast would also take other spellings, so the shape is checked first: with every
+    digit turned into a zero it is one fixed text. That is several times faster
+    than a pattern parser, and no session time zone is involved.
     """
-    trimmed = strip_ws(c)
-    # the pattern alone would also take signed years of five digits
-    text = F.concat(F.when(F.length(trimmed) == 19, trimmed), F.lit(" +0000"))
-    instant = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss Z"))
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+    text = strip_ws(c)
+    shaped = (F.translate(text, "123456789", "000000000") == "0000-00-00 00:00:00") & (text >= "0001")
+    return F.when(shaped, text.try_cast("timestamp_ntz"))
 
 
 def epoch_micros(c) -> Column:

@@ -8,7 +8,7 @@ declared schema, so nothing is inferred and no file passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,18 +24,22 @@ def _reader(spark: SparkSession, schema: T.StructType, glob: str):
             .option("pathGlobFilter", glob).option("recursiveFileLookup", True))
 
 
+def _decoded(path) -> Column:
+    """A path without its URI escapes. Every row pays for this, so it should be given no more than the needed part."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _with_file(df: DataFrame) -> DataFrame:
-    """Add the file's path (URI escapes decoded) and modification time from the scan's metadata."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    """Add the file's path and modification time from the scan's metadata."""
     return df.withColumns({
-        "file_path": path,
+        "file_path": F.col("_metadata.file_path"),
         "received_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz")})
 
 
 def _as_readings(df: DataFrame) -> DataFrame:
     """Rename file columns to reading columns; the path keeps its last two segments (city and file)."""
     return df.select(
-        F.regexp_extract("file_path", r"([^/]+/[^/]+)$", 1).alias("source_path"),
+        _decoded(F.substring_index("file_path", "/", -2)).alias("source_path"),
         F.col("codigo").alias("station_id"), F.col("fecha_hora").alias("ts_text"),
         "p1", "p2", F.col("calidad").alias("quality"), "received_at")
 
@@ -76,7 +80,7 @@ def scan_readings_tolerant(spark: SparkSession, root: str, glob: str = READING_G
     report = materialize(report)
     rejected = report.filter(F.col("status") == "rejected").select("file_path")
     kept = raw.join(rejected, "file_path", "left_anti")
-    return _as_readings(kept), report
+    return _as_readings(kept), report.withColumn("file_path", _decoded(F.col("file_path")))
 
 
 def file_listing(spark: SparkSession, root: str, glob: str = READING_GLOB) -> DataFrame:
@@ -89,7 +93,7 @@ def file_listing(spark: SparkSession, root: str, glob: str = READING_GLOB) -> Da
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", True).load(root)
-             .select(F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B"))).alias("path"),
+             .select(_decoded(F.col("path")).alias("path"),
                      "length", "modificationTime"))
     code = F.regexp_extract("path", r"Estacion_pluviometrica_(\d+)_", 1)
     return files.select(F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("source_path"),
