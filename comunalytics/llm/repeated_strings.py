@@ -240,17 +240,19 @@ def remove_repeated_strings(documents: DataFrame, doc_id: str = "doc_id", text:
     an id come after all others. Texts under 50 bytes stay whole. Other columns are ignored.
     """
     binary = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    rows = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)).alias("doc"),
-                            F.crc32(binary).alias("version"), binary.alias("text"))
-    long_enough = rows.where(F.octet_length("text") >= LENGTH).select("doc", "version", "text")
-    parsed = long_enough.mapInArrow(_parse_documents, "trigger long, doc long, version long, place long")
+    order = F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1))
+    # rows that share an id are told apart by their text; where none do, a constant keeps the shuffles small
+    ids_repeat = not documents.groupBy(order).count().where("count > 1").isEmpty()
+    rows = documents.select(F.col(doc_id).alias("doc_id"), order.alias("doc"), (F.crc32(binary) if ids_repeat else F.lit(0).cast("long")).alias("version"),
+                            binary.alias("text"))
+    parsed = rows.mapInArrow(_parse_documents, "trigger long, doc long, version long, place long")
     same = Window.partitionBy("trigger")
     shared = parsed.withColumns({"low": F.min("doc").over(same), "high": F.max("doc").over(same)}).where("low < high")
     listed = materialize(shared.groupBy("doc", "version").agg(F.collect_list("place").alias("places")))
-    cut = long_enough.dropDuplicates(["doc", "version"]).join(listed, ["doc", "version"]).mapInArrow(
-        _cut_phrases, "trigger long, doc long, version long, place long, phrase binary")
+    # both joins read the same shuffled texts
+    cut = rows.join(listed, ["doc", "version"]).mapInArrow(_cut_phrases, "trigger long, doc long, version long, place long, phrase binary")
     spans = cut.repartition("trigger").sortWithinPartitions("trigger", "doc").mapInArrow(_find_repeats, "doc long, version long, start long, end long")
-    spans = materialize(spans.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    spans = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = rows.join(spans, ["doc", "version"], "left").select("doc_id", "text", "spans")
     kind = rows.schema["doc_id"].dataType.simpleString()
     fields = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
