@@ -174,7 +174,7 @@ def first_documents(trigger: np.ndarray, count: np.ndarray, before: np.ndarray,
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of bytes whose strings an earlier document has. Phrases come by trigger, then document.
+    """Spans of bytes whose strings an earlier document has, as start and 7 bits of length. Phrases come by trigger, then document.
 
     Only the dictionary of the last trigger is held from one batch to the next.
     """
@@ -205,7 +205,8 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ends = repeats & ~np.concatenate([repeats[1:] & (k[1:] > 0), [False]])
         begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
         who = occurrence[begins]
-        yield pa.RecordBatch.from_pydict({"doc": doc[who], "version": version[who], "start": start[who] + k[begins], "end": start[who] + k[ends] + LENGTH})
+        span = ((start[who] + k[begins]) << 7) | (k[ends] - k[begins] + LENGTH)
+        yield pa.RecordBatch.from_pydict({"doc": doc[who], "version": version[who], "span": span})
 
         last = np.flatnonzero(all_triggers[rows] == trigger[-1])
         kept = (all_triggers[rows][last], all_docs[rows][last], shapes[rows][last], dictionary.take(pa.array(last)))
@@ -217,7 +218,8 @@ def _remove(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
         kept, removed = [], []
         for text, spans in zip(batch["text"], batch["spans"]):
             data, merged = memoryview(text.as_buffer()), []
-            for start, end in sorted(zip(spans.values.field(0).to_pylist(), spans.values.field(1).to_pylist())) if spans.is_valid else ():
+            for span in np.sort(spans.values.to_numpy()).tolist() if spans.is_valid else ():
+                start, end = span >> 7, (span >> 7) + (span & 127)
                 if merged and start <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], end)
                 else:
@@ -251,8 +253,8 @@ def remove_repeated_strings(documents: DataFrame, doc_id: str = "doc_id", text:
     listed = materialize(shared.groupBy("doc", "version").agg(F.collect_list("place").alias("places")))
     # both joins read the same shuffled texts
     cut = rows.join(listed, ["doc", "version"]).mapInArrow(_cut_phrases, "trigger long, doc long, version long, place long, phrase binary")
-    spans = cut.repartition("trigger").sortWithinPartitions("trigger", "doc").mapInArrow(_find_repeats, "doc long, version long, start long, end long")
-    spans = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = cut.repartition("trigger").sortWithinPartitions("trigger", "doc").mapInArrow(_find_repeats, "doc long, version long, span long")
+    spans = spans.groupBy("doc", "version").agg(F.collect_list("span").alias("spans"))
     joined = rows.join(spans, ["doc", "version"], "left").select("doc_id", "text", "spans")
     kind = rows.schema["doc_id"].dataType.simpleString()
     fields = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
