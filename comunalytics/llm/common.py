@@ -26,6 +26,17 @@ def bind(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores in front as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        out.append(name)
+    return out
+
+
 def total_before(rows: DataFrame, keys: list[str], amount: str, order: str, n_rows: int) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over the earlier rows with the same ``keys``.
 

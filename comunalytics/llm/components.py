@@ -54,10 +54,11 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -
     compared directly only if its rows are still in different components afterwards,
     so a large group of near copies costs a few comparisons a row, not all its pairs.
     """
-    keys = materialize(members.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("*").alias("n")).where("lo < hi"))
-    crowded = keys.where("n > 2").select("key")
-    rows = materialize(members.join(crowded, "key").distinct())
-    pairs = keys.where("n = 2").select(F.col("lo").alias("a"), F.col("hi").alias("b"))
+    members = members.repartition("key")  # dealt once for both sides of the join
+    keys = members.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("*").alias("n")).where("lo < hi")
+    shared = materialize(members.join(keys, "key").selectExpr("key", "id", "n > 2 as crowded", "if(n = 2 and id = lo, hi, null) as partner").distinct())
+    rows = shared.where("crowded").select("key", "id")
+    pairs = shared.where("partner is not null").select(F.col("id").alias("a"), F.col("partner").alias("b"))
     links = None
     mixed = rows.withColumn("root", F.col("id"))
     last = False

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comunalytics.llm.common import table, words
+from comunalytics.llm.common import free_names, table, words
 from comunalytics.operators.common import materialize
 
 #: Weights of the sources in code-point order, repeating.
@@ -121,10 +121,11 @@ def copies_to_take(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
 def mix_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **targets) -> DataFrame:
     """The mix itself: the rows of ``documents``, each as often as it is taken, with the same columns."""
+    unit, times = free_names(documents, "mix_unit", "mix_times")
     copies = copies_to_take(documents, doc_id, text, source, **targets).where("copies > 0").select(
-        F.col("unit").alias("_unit"), "copies").distinct()
-    taken = documents.join(copies, F.xxhash64(documents[doc_id], documents[text], documents[source]) == copies["_unit"])
-    return taken.withColumn("_copy", F.explode_outer(F.sequence(F.lit(1), F.col("copies")))).select(*[documents[c] for c in documents.columns])
+        F.col("unit").alias(unit), F.col("copies").alias(times)).distinct()
+    taken = documents.join(copies, F.xxhash64(documents[doc_id], documents[text], documents[source]) == copies[unit])
+    return taken.withColumn(unit, F.explode_outer(F.sequence(F.lit(1), F.col(times)))).select(*[documents[c] for c in documents.columns])
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -235,3 +235,21 @@ def test_empty_tables_give_empty_results(empty):
                    packing.pack_documents(empty, path), language_model.score_documents(empty), spot_signatures.near_duplicates(empty),
                    repeated_passages.remove_repeated_passages(empty)):
         assert result.count() == 0
+
+
+def test_input_columns_may_have_any_name(documents, texts):
+    clashing = documents.selectExpr("*", "1 as copies", "2 as _removed", "3 as _unit", "4 as mix_unit", "5 as of_doc", "6 as n_lines")
+    reduced = fuzzy_lines.deduplicate_lines(clashing)
+    assert reduced.columns == [*clashing.columns, "n_removed"]
+    row = reduced.where("doc_id = 205").first()
+    assert (row._removed, row.of_doc, row.n_lines, row.n_removed) == (2, 5, 2, 1)
+    mixed = mixing.mix_documents(clashing)
+    assert mixed.columns == clashing.columns and {(r.copies, r.mix_unit) for r in mixed.collect()} == {(1, 4)}
+
+
+def test_long_lines_that_differ_in_a_word_count_as_repeated(spark):
+    rng = random.Random(12)
+    line = prose(rng, 180_000)  # made up: about a million characters
+    rows = [(1, line), (2, line[:500_000] + " changed " + line[500_000:]), (3, prose(rng, 1000))]
+    out = {r.doc_id: r.text for r in fuzzy_lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: line, 2: "", 3: rows[2][1]}
