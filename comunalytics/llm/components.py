@@ -42,6 +42,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges.select("v", "v").distinct())
 
 
+def extend_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``roots`` (``id, root``) after more ``links`` (``a, b``), found from links between whole components."""
+    placed = links
+    for side in "ab":
+        placed = placed.join(roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+    placed = placed.select(*[F.coalesce(f"root_{side}", side).alias(side) for side in "ab"])
+    merged = materialize(connected_components(placed)).withColumnsRenamed({"id": "old", "root": "new"})
+    moved = roots.join(merged, F.col("root") == F.col("old"), "left").select("id", F.coalesce("new", "root").alias("root"))
+    single = merged.join(roots, F.col("old") == F.col("id"), "left_anti").select(F.col("old").alias("id"), F.col("new").alias("root"))
+    return moved.union(single)
+
+
 def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Links between rows that share a bucket, enough of them to connect all that belong together.
 
@@ -59,7 +71,7 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -
     shared = materialize(members.join(keys, "key").selectExpr("key", "id", "n > 2 as crowded", "if(n = 2 and id = lo, hi, null) as partner").distinct())
     rows = shared.where("crowded").select("key", "id")
     pairs = shared.where("partner is not null").select(F.col("id").alias("a"), F.col("partner").alias("b"))
-    links = None
+    links = roots = None
     mixed = rows.withColumn("root", F.col("id"))
     last = False
     for attempt in range(HUB_ROUNDS + 1):
@@ -72,9 +84,9 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -
             other = mixed.select("key", F.col("id").alias("b"), F.col("root").alias("other"))
             more = mixed.withColumnRenamed("id", "a").join(other, "key").where("a < b and root <> other").select("a", "b")
         pairs = pairs.union(more) if attempt == 0 else more
-        found = verify(pairs.distinct()).select("a", "b")
-        links = materialize(found if links is None else links.union(found).distinct())
-        roots = materialize(connected_components(links))
+        found = materialize(verify(pairs.distinct()).select("a", "b"))
+        links = found if links is None else links.union(found)
+        roots = materialize(connected_components(found) if roots is None else extend_components(roots, found))
         if last:
             break
         placed = rows.join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
@@ -87,4 +99,4 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -
             break
         mixed = mixed.select("key", "id", "root")
         last = attempt + 1 == HUB_ROUNDS or left[1] <= FEW_PAIRS * left[0]
-    return links, roots
+    return links.distinct(), roots
