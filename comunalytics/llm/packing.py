@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ WINDOW = 2048
 STEP = 32
 LEVELS = WINDOW // STEP
 END_ID = 1
-#: Words whose ids a task remembers.
+#: Words whose ids a Python worker remembers.
 CACHE = 400_000
 
 
@@ -44,12 +45,20 @@ def token_ids(texts: pd.Series, tokenizer, cache: dict[bytes, bytes]) -> Iterato
         yield np.frombuffer(b"".join([*map(cache.__getitem__, words), END_ID.to_bytes(4, "little")]), "<u4")
 
 
+@lru_cache(maxsize=1)
+def _loaded(path: str) -> tuple:
+    """The tokenizer of a file and the ids of words met so far; a Python worker keeps both for its next tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path), {}
+
+
 def _tokenise(path: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from comunalytics.llm.packing import _loaded  # the worker's own, not a copy sent with the task
 
-        tokenizer, cache = Tokenizer.from_file(path), {}
+        tokenizer, cache = _loaded(path)
         narrow = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         for pdf in batches:
             rows = []
