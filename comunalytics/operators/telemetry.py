@@ -283,9 +283,10 @@ def arrival_lateness(readings: DataFrame, late_after_s: float = 3600.0) -> DataF
     """
     r = (with_reading_time(readings)
          .filter(F.col("station_id").isNotNull() & F.col("ts").isNotNull())
-         .select("station_id", "ts", "received_at")
-         .withColumn("delay_s", (_micros("received_at") - _micros("ts")) / F.lit(1e6))
-         .withColumn("recv_us", _micros("received_at"))
+         .select("station_id", _micros("ts").alias("ts"), _micros("received_at").alias("recv_us")))
+    # written once: the passes below would each read the whole table and parse all times again
+    r = (materialize(r)
+         .withColumn("delay_s", (F.col("recv_us") - F.col("ts")) / F.lit(1e6))
          .withColumn("recv_hour", F.floor(F.col("recv_us") / F.lit(3_600_000_000))))
     per_hour = (r.groupBy("station_id", "recv_hour").agg(F.max("ts").alias("hour_max_ts"))
                 .withColumn("before_hour_max", F.max("hour_max_ts").over(

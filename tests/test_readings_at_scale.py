@@ -6,6 +6,7 @@ from datetime import datetime
 
 from comunalytics import schemas
 from comunalytics.operators.profile import profile_columns
+from comunalytics.operators.telemetry import arrival_lateness
 
 
 def readings(spark, folder):
@@ -24,3 +25,9 @@ def test_profile_does_not_repeat_rows_for_distinct_counts(spark, scratch_dir):
     assert not [line for line in plan(profile) if "Expand" in line]
     assert {r.column_name: (r.n_distinct, r.n_null) for r in profile.collect()} == {
         "source_path": (1, 0), "station_id": (1, 0), "ts_text": (6, 0), "p1": (3, 0), "p2": (0, 6), "quality": (1, 0), "received_at": (6, 0)}
+
+
+def test_lateness_parses_the_readings_once(spark, scratch_dir):
+    late = arrival_lateness(readings(spark, scratch_dir))
+    assert not [f for f in late.inputFiles() if scratch_dir in f]
+    assert late.first().n_rows == 6
