@@ -86,7 +86,7 @@ def add(spark: SparkSession, log_dir: str, new_counts: DataFrame, offered: DataF
     _, folder = _epoch(spark, log_dir)
     known = deliveries(spark, log_dir)
     # a delivery that an interrupted job had begun is written anew
-    (new_counts.join(known, "delivery", "left_anti").repartition("delivery")
+    (new_counts.join(known, "delivery", "left_anti").repartition("delivery", "station_id", "year")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(f"{folder}/parts"))
     fresh = offered.select("delivery").distinct().join(known, "delivery", "left_anti")
     fresh.coalesce(1).write.mode("append").parquet(f"{folder}/logged")
@@ -96,7 +96,7 @@ def merge_parts(spark: SparkSession, log_dir: str) -> tuple[int, str]:
     """First step of a compaction: write all counts into a new folder, which nothing reads yet."""
     epoch, _ = _epoch(spark, log_dir)
     name = f"epoch-{epoch + 1}-{uuid.uuid4().hex[:12]}"
-    counts(spark, log_dir).repartition("year").write.partitionBy("year").parquet(f"{log_dir}/{name}/merged")
+    counts(spark, log_dir).repartition("year", "station_id").write.partitionBy("year").parquet(f"{log_dir}/{name}/merged")
     deliveries(spark, log_dir).write.parquet(f"{log_dir}/{name}/included")
     return epoch + 1, name
 

@@ -33,10 +33,13 @@ PUBLISHED_COLUMNS = ["station_id", "year", "territory", "mean_mm", "max_mm", "p9
 
 
 def value_histogram(readings: DataFrame, *by: str) -> DataFrame:
-    """Valid readings counted per station, year and value (and ``by``), with the smallest city folder seen."""
-    return (tm.valid_readings(readings)
-            .groupBy(*by, "station_id", "year", "p1")
-            .agg(F.count(F.lit(1)).alias("n"), F.min(tm.city_of_path()).alias("path_city")))
+    """Valid readings counted per station, year and value (and ``by``), with the smallest city folder seen.
+
+    The rows are only counted, with the city among the keys, since the smallest of texts would have each task sort all its rows.
+    """
+    keys = [*by, "station_id", "year", "p1"]
+    counted = tm.valid_readings(readings).groupBy(*keys, tm.city_of_path().alias("path_city")).agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy(*keys).agg(F.sum("n").alias("n"), F.min("path_city").alias("path_city"))
 
 
 def stats_from_histogram(hist: DataFrame, percentile: float = 0.95) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 from comunalytics import schemas
 from comunalytics.operators.profile import profile_columns
 from comunalytics.operators.telemetry import arrival_lateness
+from comunalytics.streaming.incremental_rollup import value_histogram
 
 
 def readings(spark, folder):
@@ -31,3 +32,10 @@ def test_lateness_parses_the_readings_once(spark, scratch_dir):
     late = arrival_lateness(readings(spark, scratch_dir))
     assert not [f for f in late.inputFiles() if scratch_dir in f]
     assert late.first().n_rows == 6
+
+
+def test_value_counts_do_not_sort_the_readings(spark, scratch_dir):
+    counts = value_histogram(readings(spark, scratch_dir))
+    first = [line for line in plan(counts) if "Aggregate" in line][-1]
+    assert "HashAggregate" in first
+    assert {(r.p1, r.n, r.path_city) for r in counts.collect()} == {(0.0, 2, "A"), (0.5, 2, "A"), (1.0, 2, "A")}
