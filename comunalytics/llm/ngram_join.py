@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comunalytics.llm.common import table
-from comunalytics.llm.components import link_buckets
+from comunalytics.llm.components import link_buckets, shared_buckets
 from comunalytics.operators.common import materialize
 
 THRESHOLD = 0.8
@@ -144,7 +144,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
             likely = likely.join(bodies.select(F.col("text_id").alias(side), F.col("text").alias(f"text_{side}")), side)
         return likely.mapInPandas(_verify, "a long, b long")
 
-    links, groups = link_buckets(buckets, verified)
+    links, groups = link_buckets(shared_buckets(buckets), verified)
     counted = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("n_links"))
     placed = texts.select("text_id", "copy_of").join(groups.withColumnRenamed("id", "text_id"), "text_id", "left").join(
         counted, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))

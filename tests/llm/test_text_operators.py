@@ -253,3 +253,13 @@ def test_long_lines_that_differ_in_a_word_count_as_repeated(spark):
     rows = [(1, line), (2, line[:500_000] + " changed " + line[500_000:]), (3, prose(rng, 1000))]
     out = {r.doc_id: r.text for r in fuzzy_lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert out == {1: line, 2: "", 3: rows[2][1]}
+
+
+def test_lines_with_several_changed_words_count_as_repeated(spark):
+    rng = random.Random(12)
+    rows = []
+    for k in range(100):  # made up: a line of 60 words, then the same with every twelfth word replaced
+        words = prose(rng, 60).split(" ")
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join("changed" if i % 12 == 5 else w for i, w in enumerate(words)))]
+    kept = {r.doc_id for r in fuzzy_lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.text}
+    assert set(range(0, 200, 2)) <= kept and len(kept) <= 140
