@@ -2,7 +2,8 @@
 
 Candidates share a band of MinHash values. Each candidate pair is then compared value by value, as in
 Bayesian locality-sensitive hashing (Satuluri and Parthasarathy, 2012): it is dropped as soon as the
-posterior probability that it reaches the threshold falls below a tolerance. What remains is verified exactly.
+posterior probability that it reaches the threshold falls below a tolerance. The remaining pairs form groups, and
+in each group the shingle sets of all texts are compared with each other.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comunalytics.llm.common import table
-from comunalytics.llm.components import link_buckets, shared_buckets
+from comunalytics.llm.components import connected_components, link_buckets, links_within, shared_buckets
 from comunalytics.operators.common import materialize
 
 THRESHOLD = 0.8
@@ -65,7 +66,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             digests.append(int.from_bytes(hashlib.blake2b(b" ".join(words), digest_size=8).digest(), "little", signed=True))
             hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
             signatures.append(minhash(shingles(hashes)).tobytes() if words else None)
-        yield pd.DataFrame({"doc_id": pdf["doc_id"], "text_id": digests, "signature": signatures})
+        yield pd.DataFrame({"doc_id": pdf["doc_id"], "written": pdf["written"], "text_id": digests, "signature": signatures})
 
 
 def least_matches() -> list[int]:
@@ -111,41 +112,43 @@ def jaccard(a: str | None, b: str | None) -> float:
     return len(sets[0] & sets[1]) / union if union else 1.0
 
 
-def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        keep = [jaccard(a, b) >= THRESHOLD for a, b in zip(pdf["text_a"], pdf["text_b"])]
-        yield pdf.loc[keep, ["a", "b"]]
+        words = [np.array(text_words(text), object) for text in pdf["text"]]
+        sets = [np.unique(shingles(pd.util.hash_array(w, categorize=False))).view(np.int64) for w in words]
+        yield pd.DataFrame({"root": pdf["root"], "id": pdf["id"], "values": sets})
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents with equal or nearly equal texts.
 
     Returns one row per input row: ``doc_id``, ``class_id`` (the smallest id of its group, its own if it has no
-    partner), ``copy_of`` (the smallest id with the same words), ``n_links`` (verified links of that text to
-    other texts) and ``keep`` (true for one row of each group). Texts that are equal but for case and white space are
-    copies; among them only one takes part in the comparison. In a large group of near copies each text is linked to a few others,
-    enough to connect all that belong together. Null, empty and blank texts are copies of each other;
+    partner), ``copy_of`` (the smallest id with the same words), ``n_links`` (number of other texts that are nearly equal
+    to this one) and ``keep`` (true for one row of each group). Texts that are equal but for case and white space are
+    copies; among them only one takes part in the comparison and counts. Null, empty and blank texts are copies of each other;
     texts of fewer than five words match only their copies. Rows with a null id form groups of their texts too.
     """
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = materialize(rows.mapInPandas(_sign, "doc_id long, text_id long, signature binary"))
-    texts = materialize(signed.groupBy("text_id").agg(
-        F.min("doc_id").alias("copy_of"), F.first("signature").alias("signature")))
+    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("written"))
+    signed = materialize(rows.mapInPandas(_sign, "doc_id long, written long, text_id long, signature binary"))
+    # the row from which the text is read again: ids may be null or repeat with another text
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "written")).alias("first")
+    texts = materialize(signed.groupBy("text_id").agg(first, F.first("signature").alias("signature")).select(
+        "text_id", F.col("first.doc_id").alias("copy_of"), "first.written", "signature"))
     bands = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", 4 * BAND * k + 1, 4 * BAND)) for k in range(HASHES // BAND)])
     buckets = texts.where("signature is not null").select(F.explode(bands).alias("key"), F.col("text_id").alias("id"))
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def likely(pairs: DataFrame) -> DataFrame:
         for side in "ab":
             pairs = pairs.join(texts.select(F.col("text_id").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-        likely = materialize(pairs.mapInPandas(_prune, "a long, b long"))
-        wanted = likely.select(F.explode(F.array("a", "b")).alias("text_id")).distinct().join(texts, "text_id").select("text_id", "copy_of")
-        bodies = rows.join(wanted, F.col("doc_id") == F.col("copy_of")).select("text_id", "text")
-        for side in "ab":
-            likely = likely.join(bodies.select(F.col("text_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-        return likely.mapInPandas(_verify, "a long, b long")
-
-    links, groups = link_buckets(shared_buckets(buckets), verified)
-    counted = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("n_links"))
+        return pairs.mapInPandas(_prune, "a long, b long")
+
+    grouped = link_buckets(shared_buckets(buckets), likely).join(texts.withColumnRenamed("text_id", "id"), "id").select(
+        "id", "root", "copy_of", F.col("written").alias("as_written"))
+    found = rows.join(grouped, F.col("doc_id").eqNullSafe(F.col("copy_of")) & (F.col("written") == F.col("as_written")))
+    sets = found.select("root", "id", "text").dropDuplicates(["id"]).mapInPandas(_shingle_sets, "root long, id long, values array<long>")
+    links = links_within(materialize(sets), THRESHOLD)
+    groups = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    counted = links.groupBy(F.col("id").alias("text_id")).agg(F.sum("n_links").alias("n_links"))
     placed = texts.select("text_id", "copy_of").join(groups.withColumnRenamed("id", "text_id"), "text_id", "left").join(
         counted, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
     first = placed.groupBy("root").agg(F.min("copy_of").alias("class_id"))

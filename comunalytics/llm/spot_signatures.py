@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comunalytics.llm.common import SPACE, bind
-from comunalytics.llm.components import link_buckets
+from comunalytics.llm.components import link_buckets, links_within
 from comunalytics.operators.common import materialize
 
 #: Anchors: the commonest function words of English, German, French and Spanish.
@@ -73,8 +73,8 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose signature sets have a likeness of ``SIMILARITY`` or more.
 
-    Returns one row per input row: ``doc_id, class_id`` (the smallest id of its group) and ``n_links`` (verified links to
-    texts with other signatures). Sets are partitioned by length, each partition reaching from one length to that
+    Returns one row per input row: ``doc_id, class_id`` (the smallest id of its group) and ``n_links`` (number of
+    other signature sets that are alike). Sets are partitioned by length, each partition reaching from one length to that
     over ``SIMILARITY``, so that a set can only match its own partition and the next. Within these, two sets that are alike
     share one of their first signatures, and only those that do are compared.
     """
@@ -92,8 +92,9 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
             pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("spots").alias(f"spots_{side}")), side)
         return pairs.where(likeness(F.col("spots_a"), F.col("spots_b"), SIMILARITY) >= SIMILARITY)
 
-    links, groups = link_buckets(buckets, verified)
-    counted = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count("*").alias("n_links"))
+    groups = link_buckets(buckets, verified)
+    links = links_within(groups.join(sets.select(F.col("set_id").alias("id"), F.col("spots").alias("values")), "id"), SIMILARITY)
+    counted = links.groupBy(F.col("id").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
     placed = rows.select("doc_id", "set_id").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").join(counted, "set_id", "left")
     placed = placed.select("doc_id", F.coalesce("root", "set_id").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return placed.join(placed.groupBy("root").agg(F.min("doc_id").alias("class_id")), "root").select("doc_id", "class_id", "n_links")

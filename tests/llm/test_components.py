@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+from comunalytics.llm import components
 from comunalytics.llm.components import connected_components, extend_components
 
 
@@ -24,3 +26,20 @@ def test_components_grow_with_more_links(spark):
     for links in (more, []):
         grown = extend_components(roots, frame(links)).collect()
         assert {r.id: r.root for r in grown} == plain(first + links) and len(grown) == len(plain(first + links))
+
+
+def test_every_link_within_a_group_counts(spark, monkeypatch):
+    monkeypatch.setattr(components, "PART_VALUES", 2000)  # so that the large group is cut into parts
+    rng = random.Random(5)
+    sets = {k: (0, set(range(40)) - {rng.randrange(40)} | {rng.randrange(40, 60) for _ in range(3)}) for k in range(60)}
+    sets |= {k: (1, {k // 2, k % 2 + 100 * k, 7}) for k in range(60, 70)} | {70: (2, {1, 2}), 71: (3, {1, 2})}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a][0] == sets[b][0]
+             and len(sets[a][1] & sets[b][1]) >= 0.8 * len(sets[a][1] | sets[b][1])]
+    frame = spark.createDataFrame([(root, k, sorted(values)) for k, (root, values) in sets.items()], "root long, id long, values array<long>")
+    found = components.links_within(frame, 0.8).collect()
+    counted = Counter()
+    for r in found:
+        counted[r.id] += r.n_links
+    assert len(links) > 300 and counted == Counter(k for link in links for k in link)
+    joined = lambda edges: {frozenset(n for n in root if root[n] == r) for root in [plain(edges)] for r in root.values()}
+    assert joined([(r.id, r.root) for r in found]) == joined(links)

@@ -100,6 +100,19 @@ def test_near_duplicates_are_those_of_all_pairs(documents, texts):
     assert sum(r.keep for r in rows) == len(set(root.values()))
 
 
+def test_near_copies_count_all_their_links(spark):
+    rng = random.Random(10)
+    words = prose(rng, 150).split()
+    rows = []
+    for k in range(40):  # made up: one text with another word changed each time, under ids that repeat or are null
+        changed = [*words]
+        changed[3 * k + 5] = f"new{k}"
+        rows.append((None if k % 9 == 0 else k // 2, " ".join(changed)))
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows + [(50, prose(rng, 90))], "doc_id long, text string")).collect()
+    pairs = [(a, b) for a, b in combinations(range(40), 2) if ngram_join.jaccard(rows[a][1], rows[b][1]) >= 0.8]
+    assert len(pairs) == 780 and sorted(r.n_links for r in found) == [0] + [39] * 40
+
+
 def test_mix_meets_its_targets(documents, texts):
     rows = mixing.copies_to_take(documents).collect()
     assert len(rows) == len(texts) and all(0 <= r.copies <= 2 for r in rows)
