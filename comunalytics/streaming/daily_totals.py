@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from comunalytics import schemas
+from comunalytics.functions import parse_reading_time
 from comunalytics.operators import telemetry as tm
 
 OUTPUT_COLUMNS = ["station_id", "day", "total_mm", "n_readings"]
@@ -37,7 +38,9 @@ OUTPUT_COLUMNS = ["station_id", "day", "total_mm", "n_readings"]
 
 def on_time_readings(readings: DataFrame, allowed_lateness_hours: int = 48) -> DataFrame:
     """Valid readings received before their day's start plus the allowed lateness, with ``day``."""
-    valid = tm.valid_readings(readings).withColumn("day", F.to_date("ts"))
+    # Exploded from an array of one, so that the text is parsed once and not in each filter and column that uses the time.
+    timed = readings.withColumn("ts", F.explode(F.array(parse_reading_time("ts_text"))))
+    valid = timed.filter(tm.validity()).withColumns({"year": F.year("ts"), "day": F.to_date("ts")})
     deadline = F.timestamp_add("HOUR", F.lit(allowed_lateness_hours), F.col("day").cast("timestamp_ntz"))
     return valid.filter(F.col("received_at") < deadline)
 

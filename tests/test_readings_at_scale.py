@@ -7,6 +7,7 @@ from datetime import datetime
 from comunalytics import schemas
 from comunalytics.operators.profile import profile_columns
 from comunalytics.operators.telemetry import arrival_lateness
+from comunalytics.streaming.daily_totals import running_daily_totals
 from comunalytics.streaming.incremental_rollup import value_histogram
 
 
@@ -39,3 +40,9 @@ def test_value_counts_do_not_sort_the_readings(spark, scratch_dir):
     first = [line for line in plan(counts) if "Aggregate" in line][-1]
     assert "HashAggregate" in first
     assert {(r.p1, r.n, r.path_city) for r in counts.collect()} == {(0.0, 2, "A"), (0.5, 2, "A"), (1.0, 2, "A")}
+
+
+def test_daily_totals_parse_each_time_once(spark, scratch_dir):
+    totals = running_daily_totals(readings(spark, scratch_dir))
+    assert "\n".join(plan(totals)).count("try_cast") == 1
+    assert [(r.n_readings, r.total_mm) for r in totals.collect()] == [(6, 3.0)]
