@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comunalytics.llm.common import table
-from comunalytics.llm.components import connected_components, link_buckets, links_within, shared_buckets
+from comunalytics.llm.components import connected_components, deal_buckets, link_buckets, links_within, shared_buckets
 from comunalytics.operators.common import materialize
 
 THRESHOLD = 0.8
@@ -30,6 +30,8 @@ BAND = 4
 STEP = 8
 #: A pair is dropped when its chance to reach the threshold is below this.
 TOLERANCE = 1e-4
+#: Texts of a large bucket are compared in parts of about so many.
+PART_ROWS = 4000
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -89,16 +91,39 @@ def least_matches() -> list[int]:
     return out
 
 
+def _likely(a: np.ndarray, b: np.ndarray, needed: list[int]) -> np.ndarray:
+    """Numbers of the rows in which the signatures ``a`` and ``b`` may belong to texts that reach the threshold."""
+    alive, matches = np.arange(len(b)), np.zeros(len(b), int)
+    for n in range(STEP, HASHES + 1, STEP):
+        matches[alive] += (a[alive, n - STEP:n] == b[alive, n - STEP:n]).sum(axis=1)
+        alive = alive[matches[alive] >= needed[n]]
+        if not len(alive):
+            break
+    return alive
+
+
+def _signatures(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint32).reshape(-1, HASHES)
+
+
 def _prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     needed = least_matches()
     for pdf in batches:
-        a = np.frombuffer(b"".join(pdf["signature_a"]), np.uint32).reshape(-1, HASHES)
-        b = np.frombuffer(b"".join(pdf["signature_b"]), np.uint32).reshape(-1, HASHES)
-        alive, matches = np.arange(len(pdf)), np.zeros(len(pdf), int)
-        for n in range(STEP, HASHES + 1, STEP):
-            matches[alive] += (a[alive, n - STEP:n] == b[alive, n - STEP:n]).sum(axis=1)
-            alive = alive[matches[alive] >= needed[n]]
-        yield pdf.iloc[alive][["a", "b"]]
+        yield pdf.iloc[_likely(_signatures(pdf["signature_a"]), _signatures(pdf["signature_b"]), needed)][["a", "b"]]
+
+
+def _link_roots(needed: list[int]):
+    """Compare the rows of part ``lo`` with those of part ``hi`` that have another root; returns each two linked roots once."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        part, roots, signatures = rows["part"].to_numpy(), rows["root"].to_numpy(), _signatures(rows["signature"])
+        second = np.flatnonzero(part == rows["hi"].iat[0])
+        linked = set()
+        for k in np.flatnonzero(part == rows["lo"].iat[0]):
+            others = second[roots[second] != roots[k]]
+            found = others[_likely(np.broadcast_to(signatures[k], (len(others), HASHES)), signatures[others], needed)]
+            linked.update((min(roots[k], r), max(roots[k], r)) for r in np.unique(roots[found]))
+        return pd.DataFrame(sorted(linked), columns=["a", "b"], dtype=np.int64)
+    return run
 
 
 def jaccard(a: str | None, b: str | None) -> float:
@@ -142,7 +167,11 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
             pairs = pairs.join(texts.select(F.col("text_id").alias(side), F.col("signature").alias(f"signature_{side}")), side)
         return pairs.mapInPandas(_prune, "a long, b long")
 
-    grouped = link_buckets(shared_buckets(buckets), likely).join(texts.withColumnRenamed("text_id", "id"), "id").select(
+    def likely_rest(mixed: DataFrame) -> DataFrame:
+        signed_rows = mixed.join(texts.select(F.col("text_id").alias("id"), "signature"), "id")
+        return deal_buckets(signed_rows, PART_ROWS).groupBy("key", "lo", "hi").applyInPandas(_link_roots(least_matches()), "a long, b long")
+
+    grouped = link_buckets(shared_buckets(buckets), likely, likely_rest).join(texts.withColumnRenamed("text_id", "id"), "id").select(
         "id", "root", "copy_of", F.col("written").alias("as_written"))
     found = rows.join(grouped, F.col("doc_id").eqNullSafe(F.col("copy_of")) & (F.col("written") == F.col("as_written")))
     sets = found.select("root", "id", "text").dropDuplicates(["id"]).mapInPandas(_shingle_sets, "root long, id long, values array<long>")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from comunalytics.llm import components
-from comunalytics.llm.components import connected_components, extend_components
+import numpy as np
+
+from comunalytics.llm import components, ngram_join
+from comunalytics.llm.components import connected_components, deal_buckets, extend_components, link_buckets
 
 
 def plain(links):
@@ -43,3 +45,28 @@ def test_every_link_within_a_group_counts(spark, monkeypatch):
     assert len(links) > 300 and counted == Counter(k for link in links for k in link)
     joined = lambda edges: {frozenset(n for n in root if root[n] == r) for root in [plain(edges)] for r in root.values()}
     assert joined([(r.id, r.root) for r in found]) == joined(links)
+
+
+def test_a_large_bucket_of_several_groups_is_not_listed_pair_by_pair(spark):
+    rng, needed, size = np.random.default_rng(3), ngram_join.least_matches(), ngram_join.HASHES
+    base, signatures = rng.integers(0, 2**32, size, dtype=np.uint32), {}
+    for k in range(150):  # made-up near copies, some of them too far from all others
+        signatures[k] = np.where(rng.random(size) < rng.choice([0.03, 0.12, 0.3, 0.5]), rng.integers(0, 2**32, size, dtype=np.uint32), base)
+    links = [(a, b) for a in signatures for b in signatures
+             if a < b and len(ngram_join._likely(signatures[a][None], signatures[b][None], needed))]
+    signed = spark.createDataFrame([(k, bytearray(s.tobytes())) for k, s in signatures.items()], "id long, signature binary")
+    listed = []
+
+    def verify(pairs):
+        listed.append(pairs.count())
+        for side in "ab":
+            pairs = pairs.join(signed.toDF(side, f"signature_{side}"), side)
+        return pairs.mapInPandas(ngram_join._prune, "a long, b long")
+
+    def verify_rest(mixed):
+        dealt = deal_buckets(mixed.join(signed, "id"), 60)
+        return dealt.groupBy("key", "lo", "hi").applyInPandas(ngram_join._link_roots(needed), "a long, b long")
+
+    found = link_buckets(signed.selectExpr("7L as key", "id"), verify, verify_rest).collect()
+    assert {r.id: r.root for r in found} == plain(links) and 50 < len(found) < 150
+    assert sum(listed) < 150
