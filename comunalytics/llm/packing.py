@@ -9,6 +9,7 @@ what is left over is packed greedily into further combinations, and the rest is
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,41 +29,98 @@ LEVELS = WINDOW // STEP
 END_ID = 1
 #: Words whose ids a Python worker remembers.
 CACHE = 400_000
+#: Words that are encoded as one text. A call of the tokenizer costs as much as several words.
+TOGETHER = 50
+PUNCTUATION = ".,;:!?"
 
 
-def token_ids(texts: pd.Series, tokenizer, cache: dict[bytes, bytes]) -> Iterator[np.ndarray]:
-    """Ids of each text and ``END_ID``. The vocabulary never joins words over white space, so each word is encoded once."""
-    for text in texts:
-        words = (text or "").encode("utf-8", "surrogatepass").split()
-        new = [w for w in set(words) if w not in cache]
-        if len(cache) + len(new) > CACHE:
-            cache.clear()
-            new = list(set(words))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            encoded = tokenizer.encode_batch([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
-        yield np.frombuffer(b"".join([*map(cache.__getitem__, words), END_ID.to_bytes(4, "little")]), "<u4")
+class WordIds:
+    """Ids of texts, encoding each distinct word once, since the vocabulary never joins words over white space.
+
+    If the vocabulary marks the tokens that end a word and keeps ``PUNCTUATION`` apart from letters, words of letters are encoded many
+    at a time and without the punctuation behind them.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.known = tokenizer, {}
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        self.apart = bool(suffix) and all(encode(f"a{mark}") == encode("a") + encode(mark) for mark in PUNCTUATION)
+        self.any_case = encode(string.ascii_uppercase) == encode(string.ascii_lowercase)
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        if self.apart:
+            self.ends_word[[k for token, k in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words."""
+        letters, others = [], []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            (letters if self.apart and text.isalpha() else others).append((word, text))
+        for at in range(0, len(letters), TOGETHER):
+            part = letters[at:at + TOGETHER]
+            ids = self._encode([" ".join([text for _, text in part])])[0]
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(part):
+                ids = ids.tobytes()
+                self.known.update((word, ids[start:end]) for (word, _), start, end in zip(part, [0, *ends], ends))
+            else:  # a letter that the vocabulary does not take for one
+                others += part
+        for at in range(0, len(others), 10_000):
+            part = others[at:at + 10_000]
+            self.known.update((word, ids.tobytes()) for (word, _), ids in zip(part, self._encode([text for _, text in part])))
+
+    def _meet(self, words: set[bytes]) -> None:
+        """Take up new words, those that differ from known ones by case or punctuation without encoding them."""
+        parts, marks = {}, PUNCTUATION.encode()
+        for word in words:
+            core = word.rstrip(marks) if self.apart else word
+            last = core[-2:].decode("utf-8", "ignore")[-1:]
+            if last > "\u024f" or not last.lower().isalpha():  # behind other than Latin letters, punctuation may be part of a longer sign
+                core = word
+            tail = word[len(core):]
+            parts[word] = core.lower() if self.any_case and core.isascii() else core, tail
+        known = self.known
+        self._learn({part for both in parts.values() for part in both if part and part not in known})
+        known[b""] = b""
+        known.update([(word, known[core] + known[tail]) for word, (core, tail) in parts.items()])
+
+    def of(self, texts: pd.Series) -> Iterator[np.ndarray]:
+        """Ids of each text and ``END_ID``. When too many words are known, the half met first stays, which has the frequent ones."""
+        known = self.known
+        for text in texts:
+            words = (text or "").encode("utf-8", "surrogatepass").split()
+            new = set(words).difference(known)
+            if len(known) + len(new) > CACHE:
+                for word in [*known][CACHE // 2:]:
+                    del known[word]
+                new = set(words).difference(known)
+            if new:
+                self._meet(new)
+            yield np.frombuffer(b"".join([*map(known.__getitem__, words), END_ID.to_bytes(4, "little")]), "<u4")
 
 
 @lru_cache(maxsize=1)
-def _loaded(path: str) -> tuple:
+def _loaded(path: str) -> WordIds:
     """The tokenizer of a file and the ids of words met so far; a Python worker keeps both for its next tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {}
+    return WordIds(Tokenizer.from_file(path))
 
 
 def _tokenise(path: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from comunalytics.llm.packing import _loaded  # the worker's own, not a copy sent with the task
 
-        tokenizer, cache = _loaded(path)
-        narrow = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        word_ids = _loaded(path)
+        narrow = "<u2" if word_ids.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         for pdf in batches:
             rows = []
-            for doc_id, ids in zip(pdf["doc_id"], token_ids(pdf["text"], tokenizer, cache)):
+            for doc_id, ids in zip(pdf["doc_id"], word_ids.of(pdf["text"])):
                 whole = len(ids) // WINDOW * WINDOW
                 sums = [zlib.crc32(ids[k:k + WINDOW].tobytes()) for k in range(0, whole, WINDOW)]
                 rows.append((doc_id, len(ids), sums, ids[whole:].astype(narrow).tobytes(), len(ids) - whole))

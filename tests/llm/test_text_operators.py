@@ -11,6 +11,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -150,6 +151,28 @@ def test_packed_pieces_hold_every_token_once(documents, texts):
     assert sum(n < packing.WINDOW for n in used.values()) <= 1 and max(used.values()) <= packing.WINDOW
 
 
+def test_words_are_encoded_once_whatever_their_case_and_punctuation():
+    from tokenizers import Tokenizer
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, []
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += texts
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer = Counting(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    odd = ["The cat, THE CAT; the cat...", "I'LL re-do 12ab.3 don't.", "\u00c9t\u00e9, e\u0301t\u00e9. H\u0331 \u0130stanbul \u03a3\u0391\u03a3!", " <|endoftext|>. \U0001f600? a\u00a0b", "..", None]
+    words = packing.WordIds(tokenizer)
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids + [packing.END_ID] for t in odd]
+    assert [ids.tolist() for ids in words.of(pd.Series(odd))] == expected
+    assert " ".join(tokenizer.texts).split().count("cat") == 1
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     rng = random.Random(8)
     # made up: two vocabularies that never mix, so that the words before tell which one is used
