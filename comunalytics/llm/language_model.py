@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -63,7 +64,7 @@ class Vocabulary:
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Symbol of each word and of the end, and its place among the common words (-1: not there; the end's is the last)."""
-        places = np.fromiter((self.place.get(w, -1) for w in words), np.int32, len(words))
+        places = np.fromiter(map(self.place.get, words, repeat(-1)), np.int32, len(words))
         symbols = self.symbols[places]
         for k in np.flatnonzero(places < 0):
             symbols[k] = self.rare_symbol(words[k])
@@ -133,12 +134,16 @@ def _train(words, weights: np.ndarray, noise: np.ndarray, passes: int):
     return run
 
 
-def log_probabilities(weights: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Normalised log10 probabilities of all symbols but the start, one row per context."""
+def log_probabilities(weights: np.ndarray, before: np.ndarray, mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Normalised log10 probabilities of all symbols but the start, one row per context, and that of the sum of all symbols weighted by ``mass``."""
     inputs, outputs, bias = _parts(weights)
     scores = (inputs[0, before[:, 0]] + inputs[1, before[:, 1]]) @ outputs[:START].T + bias[:START]
     scores -= scores.max(1, keepdims=True)
-    return (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.float32(np.log(10))
+    odds = np.exp(scores)
+    total = np.log(odds.sum(1, keepdims=True))
+    scores -= total
+    scores /= np.float32(np.log(10))
+    return scores, (np.log(odds @ mass) - total[:, 0]) / np.log(10)
 
 
 def _score(known_words, weights: np.ndarray, mass: np.ndarray, log_mass: np.ndarray):
@@ -160,10 +165,10 @@ def _score(known_words, weights: np.ndarray, mass: np.ndarray, log_mass: np.ndar
                 edges = np.searchsorted(which[by_context], np.arange(0, len(unique) + 4096, 4096))
                 for k, (lo, hi) in enumerate(zip(edges, edges[1:])):
                     some = unique[k * 4096:(k + 1) * 4096]
-                    table_ = log_probabilities(weights, np.stack([some // (START + 1), some % (START + 1)], 1))
+                    table_, weighted = log_probabilities(weights, np.stack([some // (START + 1), some % (START + 1)], 1), mass)
                     rows = by_context[lo:hi]
                     seen[rows] = table_[which[rows] - k * 4096, symbols[rows]]
-                    unseen[rows] = np.log10(10.0**table_ @ mass)[which[rows] - k * 4096]
+                    unseen[rows] = weighted[which[rows] - k * 4096]
                 seen -= log_mass[symbols]
                 known = places >= 0
                 counts = np.log10(words_of.counts[places] + SMOOTH)

@@ -190,6 +190,16 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     assert sum(r.score for r in scored if r.held_out) > sum(r.base_score for r in scored if r.held_out)
 
 
+def test_unseen_words_share_the_probability_of_all_symbols_by_mass():
+    rng = np.random.default_rng(4)
+    size = language_model.START + 1
+    weights = rng.normal(0, 1, (3 * language_model.SIZE + 1) * size).astype(np.float32)
+    mass = rng.random(language_model.START)
+    logs, weighted = language_model.log_probabilities(weights, rng.integers(0, size, (20, 2)), mass)
+    assert np.allclose((10.0**logs).sum(1), 1, atol=1e-4)
+    assert np.allclose(weighted, np.log10(10.0**logs.astype(float) @ mass), atol=1e-5)
+
+
 def test_spot_signature_groups_are_those_of_all_pairs(documents, texts):
     spots = {r.doc_id: set(r.s) for r in documents.select("doc_id", spot_signatures.spot_signatures(documents.text).alias("s")).collect()}
     assert not spots[200] and spots[203] and spots[7] == spots[102]
