@@ -309,3 +309,22 @@ def test_lines_with_several_changed_words_count_as_repeated(spark):
         rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join("changed" if i % 12 == 5 else w for i, w in enumerate(words)))]
     kept = {r.doc_id for r in fuzzy_lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.text}
     assert set(range(0, 200, 2)) <= kept and len(kept) <= 140
+
+
+def test_lines_with_a_common_phrase_are_compared_without_listing_their_pairs(spark, monkeypatch):
+    rng = random.Random(21)
+    phrase, lines = prose(rng, 4), []
+    for k in range(60):  # made up: lines of all lengths that share a phrase, every third one also with a letter more
+        lines.append(f"{prose(rng, rng.randint(1, 60))} {phrase}")
+        lines += [lines[-1] + "x"] if k % 3 == 0 else []
+    docs = spark.createDataFrame([(k, line, k) for k, line in enumerate(lines)], "doc_id long, text string, text_id long")
+    found = fuzzy_lines._lines(docs)
+    compared = fuzzy_lines._distinct_lines(found).join(found.select("line_id", "line"), "line_id").cache()
+    ids = [r.line_id for r in compared.select("line_id").collect()]
+    all_pairs = spark.createDataFrame(list(combinations(sorted(ids), 2)), "a long, b long")
+    expected = {tuple(r) for r in fuzzy_lines._similar_lines(all_pairs, compared).collect()}
+    listed, verified = [], fuzzy_lines._verified
+    monkeypatch.setattr(fuzzy_lines, "_verified", lambda pairs, texts: listed.append(pairs.count()) or verified(pairs, texts))
+    rows = spark.createDataFrame([(1, k, k) for k in ids], "key long, id long, root long")
+    assert {tuple(r) for r in fuzzy_lines._similar_in_buckets(rows, compared).collect()} == expected and len(expected) >= 20
+    assert listed[0] < len(ids) * (len(ids) - 1) / 2 / 4

@@ -18,3 +18,8 @@ def test_written_tables_leave_no_shuffle_files(spark):
             break
         time.sleep(0.2)
     assert not files() - before
+
+
+def test_written_tables_are_compressed_well(spark):
+    files = materialize(spark.range(1000)).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
