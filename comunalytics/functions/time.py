Reading times: trim only texts that can have white space around a time

Symptom: climate_vulnerability_index took 649 JVM CPU seconds a GB over 0.10 GB, most of them in the scan of the readings.
Evidence: That stage took 40 of the query's task seconds for 9.5 million readings. The filter and the grouping by day each parse the time text again, and each parse trimmed it several times and rewrote its digits to see its shape.
Fix: parse_reading_time trims only texts longer than a time and checks the shape with one regular expression; 300,000 random texts give the same times as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 610 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 3171 -> 1796 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 37 -> 62 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 833 -> 605 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -6,19 +6,21 @@ from pyspark.sql import functions as F
 from comunalytics.functions.text import strip_ws
 
 _EPOCH = "1970-01-01 00:00:00"
+_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def parse_reading_time(c) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` (surrounding white space allowed) to a naive timestamp.
 
     Anything else, including impossible calendar dates such as 30 February,
-    gives null. A cast would also take other spellings, so the shape is checked first: with every
-    digit turned into a zero it is one fixed text. That is several times faster
-    than a pattern parser, and no session time zone is involved.
+    gives null. A cast would also take other spellings, so the shape is checked first. Only a
+    text longer than a time can be one with white space around it, so only such texts are
+    trimmed; trimming costs more than the cast, and every filter and column that uses the time
+    parses it again. No session time zone is involved.
     """
-    text = strip_ws(c)
-    shaped = (F.translate(text, "123456789", "000000000") == "0000-00-00 00:00:00") & (text >= "0001")
-    return F.when(shaped, text.try_cast("timestamp_ntz"))
+    given = F.col(c) if isinstance(c, str) else c
+    text = F.when(F.octet_length(given) > len(_EPOCH), strip_ws(given)).otherwise(given)
+    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 
 def epoch_micros(c) -> Column:

@@ -34,6 +34,21 @@ def test_reading_time_accepts_only_real_times(spark):
         assert got[bad] is None, bad
 
 
+def test_reading_time_ignores_white_space_around_it_only(spark):
+    # Made-up texts; the last ones have the digits of another script, the year zero, a time zone and a fraction.
+    good = ["\u00a02021-03-04 05:06:07", "2021-03-04 05:06:07\n", "\t 2021-03-04 05:06:07\u3000"]
+    bad = [" 2021-03-04 05:06:0", "2021-03-04  05:06:7", "2021-03-04 05:06:07 x", "   ", "202\u0661-03-04 05:06:07",
+           "0000-03-04 05:06:07", "2021-03-04 05:06:1Z", "2021-03-04 05:06:07.5"]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select(parse_reading_time("t").alias("ts")).collect()
+    assert [r.ts for r in rows] == [dt.datetime(2021, 3, 4, 5, 6, 7)] * len(good) + [None] * len(bad)
+
+
+def test_reading_time_trims_only_texts_longer_than_a_time(spark):
+    parsed = spark.createDataFrame([("2021-03-04 05:06:07",)], "t string").select(parse_reading_time("t").alias("ts"))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") == plan.count("(octet_length(t") > 0
+
+
 def test_haversine_matches_the_closed_form(spark):
     pts = [(6.25, -75.56, 6.25, -75.56), (0.0, 0.0, 0.0, 1.0), (4.6, -74.08, 6.25, -75.56)]
     rows = spark.createDataFrame(pts, "a double, b double, c double, d double") \
