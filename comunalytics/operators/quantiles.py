Arrival lateness: take all figures from the pass that finds out-of-order rows

Symptom: reading_arrival_lateness read 47.6 million rows for a table of 9.5 million and shuffled 240 MB.
Evidence: After the readings were parsed and written, one pass counted the delays for the percentile and another one found out-of-order rows and counted the delays again. The filter on the time parsed each text once more, and delays were carried through the shuffle though they follow from two other columns.
Fix: One pass finds out-of-order rows and makes the histogram of delays, which gives every other figure. The maximum of earlier hours enters the window as a row, without a join. Times are filtered after they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 590 s, shuffle 2.40 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.07 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 236 -> 340 MB; at 6 GB of input CPU 4344 -> 2365 s, shuffle 14.38 -> 13.40 GB, spill 0.00 -> 0.00 GB, read 22.40 -> 18.40 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 338 -> 352 MB; with hot keys, at 1 GB of input CPU 980 -> 652 s, shuffle 2.40 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.07 GB, longest task 44 -> 31 s, peak JVM execution memory of a task 236 -> 340 MB.

@@ -32,12 +32,13 @@ def bucket_of(value, width: float):
     return F.floor(value / F.lit(width))
 
 
-def histogram(df: DataFrame, keys, value: str, width: float, extra=()) -> DataFrame:
+def histogram(df: DataFrame, keys, value: str, width: float, extra=(), keep_nulls: bool = False) -> DataFrame:
     """Per group and bucket: ``__c`` (count), ``__s`` (sum), ``__lo``/``__hi`` (min/max); nulls skipped.
 
-    ``extra`` are more aggregate Columns to carry per bucket.
+    ``extra`` are more aggregate Columns to carry per bucket. With ``keep_nulls`` null values have
+    a bucket of their own, null, so that the buckets of a group add up to all its rows.
     """
-    v = df.filter(F.col(value).isNotNull())
+    v = df if keep_nulls else df.filter(F.col(value).isNotNull())
     return v.groupBy(*keys, bucket_of(F.col(value), width).alias("__b")).agg(
         F.count(F.lit(1)).alias("__c"), F.sum(value).alias("__s"),
         F.min(value).alias("__lo"), F.max(value).alias("__hi"), *extra)
@@ -97,11 +98,12 @@ def _interpolate(values: DataFrame, keys, name: str) -> DataFrame:
 
 
 def exact_percentile(df: DataFrame, keys, value: str, p: float, bucket_width: float = 1.0,
-                     name: str = "percentile") -> DataFrame:
+                     name: str = "percentile", hist: DataFrame | None = None) -> DataFrame:
     """One row per group of ``keys`` with the exact ``p`` percentile of ``value`` (linear interpolation).
 
-    Null values are ignored; a group without values gets no row.
+    Null values are ignored; a group without values gets no row. ``hist`` is the histogram of
+    ``df`` with the same buckets, if it has been made already; it saves a pass over the rows.
     """
     v = df.select(*keys, F.col(value).cast("double").alias(value))
-    return percentile_from_histogram(histogram(v, keys, value, bucket_width), v, keys, value, p,
-                                     bucket_width, name)
+    hist = histogram(v, keys, value, bucket_width) if hist is None else hist.filter(F.col("__b").isNotNull())
+    return percentile_from_histogram(hist, v, keys, value, p, bucket_width, name)

@@ -271,40 +271,51 @@ def _micros(c):
     return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c})")
 
 
+# Histogram bucket width for arrival delays, in seconds.
+DELAY_BUCKET_S = 1.0
+
+
 def arrival_lateness(readings: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
     """How late reading rows arrive per gauge.
 
     Out-of-order rows are found without sorting a whole gauge in one task:
-    rows are cut into arrival hours, the running maximum reading time is taken
-    inside each station-hour, and the maximum of all earlier arrival hours
+    rows are cut into arrival hours, and the running maximum reading time is
+    taken inside each station-hour. The maximum of all earlier arrival hours
     comes from a per-station-hour table (bounded by the time span, not by the
-    row count). Hours rather than days keep a high-frequency gauge's window
-    partitions small.
+    row count) and enters each hour as one more row ahead of its readings. Hours rather than
+    days keep a high-frequency gauge's window partitions small. The same pass
+    counts the rows by delay, and that histogram gives all other figures.
     """
     r = (with_reading_time(readings)
-         .filter(F.col("station_id").isNotNull() & F.col("ts").isNotNull())
+         .filter(F.col("station_id").isNotNull())
          .select("station_id", _micros("ts").alias("ts"), _micros("received_at").alias("recv_us")))
-    # written once: the passes below would each read the whole table and parse all times again
-    r = (materialize(r)
-         .withColumn("delay_s", (F.col("recv_us") - F.col("ts")) / F.lit(1e6))
-         .withColumn("recv_hour", F.floor(F.col("recv_us") / F.lit(3_600_000_000))))
-    per_hour = (r.groupBy("station_id", "recv_hour").agg(F.max("ts").alias("hour_max_ts"))
-                .withColumn("before_hour_max", F.max("hour_max_ts").over(
-                    Window.partitionBy("station_id").orderBy("recv_hour")
-                    .rowsBetween(Window.unboundedPreceding, -1))))
+    # Written once, since each pass below would parse all times again, and filtered afterwards, since a filter before would do so too.
+    r = materialize(r).filter(F.col("ts").isNotNull())
+    delay_s = (F.col("recv_us") - F.col("ts")) / F.lit(1e6)
+    hourly = r.withColumn("recv_hour", F.col("recv_us") - F.pmod("recv_us", F.lit(3_600_000_000)))
+    before_hour = Window.partitionBy("station_id").orderBy("recv_hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (hourly.groupBy("station_id", "recv_hour").agg(F.max("ts").alias("hour_max_ts"))
+               .select("station_id", F.max("hour_max_ts").over(before_hour).alias("ts"),
+                       (F.col("recv_hour") - 1).alias("recv_us"), "recv_hour")
+               .filter(F.col("ts").isNotNull()))
     within = Window.partitionBy("station_id", "recv_hour").orderBy("recv_us") \
         .rangeBetween(Window.unboundedPreceding, -1)
-    r = (r.withColumn("in_hour_max", F.max("ts").over(within))
-         .join(per_hour.select("station_id", "recv_hour", "before_hour_max"),
-               ["station_id", "recv_hour"], "left"))
-    prior_max = F.greatest("in_hour_max", "before_hour_max")
-    stats = (r.groupBy("station_id")
-             .agg(F.count(F.lit(1)).alias("n_rows"),
-                  F.max("delay_s").alias("max_delay_s"),
-                  F.count_if(F.col("delay_s") > late_after_s).alias("n_late_1h"),
-                  F.count_if(F.col("ts") < prior_max).alias("n_out_of_order")))
+    # Delays are taken after the window, so that its rows are shuffled and sorted without them.
+    ordered = (hourly.unionByName(earlier)
+               .withColumn("prior_max", F.max("ts").over(within))
+               .filter(F.col("recv_us").isNull() | (F.col("recv_us") >= F.col("recv_hour")))
+               .withColumn("delay_s", delay_s))
+    delays = materialize(histogram(ordered, ["station_id"], "delay_s", DELAY_BUCKET_S, keep_nulls=True, extra=[
+        F.count_if(F.col("delay_s") > late_after_s).alias("__late"),
+        F.count_if(F.col("ts") < F.col("prior_max")).alias("__out_of_order")]).drop("__s"))
+    stats = (delays.groupBy("station_id")
+             .agg(F.sum("__c").alias("n_rows"),
+                  F.max("__hi").alias("max_delay_s"),
+                  F.sum("__late").alias("n_late_1h"),
+                  F.sum("__out_of_order").alias("n_out_of_order")))
     # Delays are continuous, so the exact percentile is found by selection, not in one buffer per gauge.
-    p99 = exact_percentile(r, ["station_id"], "delay_s", 0.99, bucket_width=1.0, name="p99_delay_s")
+    p99 = exact_percentile(r.withColumn("delay_s", delay_s), ["station_id"], "delay_s", 0.99, bucket_width=DELAY_BUCKET_S,
+                           name="p99_delay_s", hist=delays)
     return stats.join(p99, "station_id", "left").select(
         "station_id", "n_rows", "max_delay_s", "p99_delay_s", "n_late_1h", "n_out_of_order")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from comunalytics import schemas
+from comunalytics.operators import telemetry
+from comunalytics.operators.common import materialize
 from comunalytics.operators.profile import profile_columns
 from comunalytics.operators.telemetry import arrival_lateness
 from comunalytics.streaming.daily_totals import running_daily_totals
@@ -35,6 +37,24 @@ def test_lateness_parses_the_readings_once(spark, scratch_dir):
     assert late.first().n_rows == 6
 
 
+def test_lateness_counts_delays_and_order_in_one_pass(spark, scratch_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(telemetry, "materialize", lambda df: written.append(materialize(df)) or written[-1])
+    at = datetime(2024, 5, 1, 10)
+    # Made-up readings: gauge 1 reports an earlier time in the same hour and one two hours on, and repeats a row; two have no arrival or no real time.
+    rows = [("A/x.csv", 1, "2024-05-01 10:00:00", 0.0, None, 1, at.replace(minute=1)),
+            ("A/x.csv", 1, "2024-05-01 09:00:00", 0.0, None, 1, at.replace(minute=2)),
+            ("A/x.csv", 1, "2024-05-01 09:30:00", 0.0, None, 1, at.replace(hour=12)),
+            ("A/x.csv", 1, "2024-05-01 09:30:00", 0.0, None, 1, at.replace(hour=12)),
+            ("A/x.csv", 1, "2024-02-30 09:30:00", 0.0, None, 1, at),
+            ("A/x.csv", None, "2024-05-01 09:30:00", 0.0, None, 1, at),
+            ("A/y.csv", 2, "2024-05-01 10:00:00", 0.0, None, 1, None)]
+    late = arrival_lateness(spark.createDataFrame(rows, schemas.GAUGE_READINGS))
+    assert sorted(map(tuple, late.collect())) == [(1, 4, 9000.0, 9000.0, 3, 3), (2, 1, None, None, 0, 0)]
+    parsed = set(written[0].inputFiles())
+    assert len(written) == 2 and not parsed & set(late.inputFiles())
+
+
 def test_value_counts_do_not_sort_the_readings(spark, scratch_dir):
     counts = value_histogram(readings(spark, scratch_dir))
     first = [line for line in plan(counts) if "Aggregate" in line][-1]
