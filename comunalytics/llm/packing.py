@@ -26,6 +26,8 @@ WINDOW = 2048
 #: Lengths are planned in steps of so many tokens; what exceeds a window because of that is cut off and strung together with the rest.
 STEP = 32
 LEVELS = WINDOW // STEP
+#: The last tokens of a remainder. A combination exceeds its window by less, so it cuts remainders only within them.
+TAIL = 3 * STEP
 END_ID = 1
 #: Words whose ids a Python worker remembers.
 CACHE = 400_000
@@ -123,8 +125,9 @@ def _tokenise(path: str):
             for doc_id, ids in zip(pdf["doc_id"], word_ids.of(pdf["text"])):
                 whole = len(ids) // WINDOW * WINDOW
                 sums = [zlib.crc32(ids[k:k + WINDOW].tobytes()) for k in range(0, whole, WINDOW)]
-                rows.append((doc_id, len(ids), sums, ids[whole:].astype(narrow).tobytes(), len(ids) - whole))
-            yield pd.DataFrame(rows, columns=["doc_id", "doc_tokens", "window_sums", "rest", "n_rest"])
+                head_sum = zlib.crc32(ids[whole:max(whole, len(ids) - TAIL)].tobytes())
+                rows.append((doc_id, len(ids), sums, ids[whole:].astype(narrow).tobytes(), len(ids) - whole, head_sum))
+            yield pd.DataFrame(rows, columns=["doc_id", "doc_tokens", "window_sums", "rest", "n_rest", "head_sum"])
     return run
 
 
@@ -183,15 +186,34 @@ def packing_plan(counts: np.ndarray) -> list[tuple[int, int, int, int, int]]:
 
 
 def _check_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Check sums of pieces. ``rest`` has the last ``n_sent`` tokens of a remainder; ``head_sum`` stands for those before."""
     for pdf in batches:
         sums = []
-        for rest, n, at, length in zip(pdf["rest"], pdf["n_rest"], pdf["at"], pdf["length"]):
-            ids = np.frombuffer(rest, "<u2" if len(rest) == 2 * n else "<u4")[at:at + length]
-            sums.append(zlib.crc32(ids.astype("<u4").tobytes()))
+        for rest, n, n_sent, head_sum, at, length in zip(*(pdf[c] for c in ("rest", "n_rest", "n_sent", "head_sum", "at", "length"))):
+            start = at - (n - n_sent)
+            ids = np.frombuffer(rest, "<u2" if len(rest) == 2 * n_sent else "<u4")[max(0, start):start + length]
+            sums.append(zlib.crc32(ids.astype("<u4").tobytes(), head_sum if start < 0 else 0))
         out = pdf[["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]]
         yield out.assign(ids_crc32=np.array(sums, np.int64))
 
 
+def levels_left_over(counts: np.ndarray, plan: list[tuple[int, int, int, int, int]]) -> list[int]:
+    """Levels with remainders that no combination took, which may be cut anywhere."""
+    used = np.zeros(LEVELS, np.int64)
+    for level, _, end, _, _ in plan:
+        used[level] = max(used[level], end)
+    return np.flatnonzero(counts > used).tolist()
+
+
+def _sent(tokens: DataFrame, anywhere: list[int]) -> DataFrame:
+    """What check sums of pieces need of each remainder: all tokens at the levels ``anywhere``, else the last ones."""
+    whole = F.floor(F.col("n_rest") / STEP).isin(anywhere)
+    n_sent = F.when(whole, F.col("n_rest")).otherwise(F.least("n_rest", F.lit(TAIL)))
+    size = (F.octet_length("rest") / F.col("n_rest") * n_sent).cast("int")
+    return tokens.where("n_rest > 0").select("row", "doc_id", "doc_tokens", "n_rest", "head_sum", n_sent.alias("n_sent"),
+                                             F.substring("rest", F.octet_length("rest") - size + 1, size).alias("rest"))
+
+
 def pack_documents(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut all documents into pieces and place them in sequences of ``WINDOW`` tokens.
 
@@ -201,7 +223,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc
     a mix makes them, are packed one by one. ``tokenizer_path`` must be readable on every executor.
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    tokens = materialize(rows.mapInPandas(_tokenise(tokenizer_path), "doc_id long, doc_tokens long, window_sums array<long>, rest binary, n_rest long")
+    tokens = materialize(rows.mapInPandas(_tokenise(tokenizer_path), "doc_id long, doc_tokens long, window_sums array<long>, rest binary, n_rest long, head_sum long")
                          .withColumn("row", F.monotonically_increasing_id()))
     whole = tokens.select("row", "doc_id", "doc_tokens", F.posexplode("window_sums").alias("k", "ids_crc32"))
     n_windows = F.floor(F.col("doc_tokens") / WINDOW)
@@ -209,7 +231,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc
     counts = np.zeros(LEVELS, np.int64)
     for level, n in rests.groupBy("level").count().collect():  # at most LEVELS rows
         counts[level] = n
-    plan = documents.sparkSession.createDataFrame(packing_plan(counts) or [(-1, 0, 0, 0, 0)], "level long, lo long, hi long, first long, place int")
+    combined = packing_plan(counts)
+    plan = documents.sparkSession.createDataFrame(combined or [(-1, 0, 0, 0, 0)], "level long, lo long, hi long, first long, place int")
     numbered = total_before(rests.withColumn("one", F.lit(1)), ["level"], "one", "row", int(counts.sum()))
     placed = numbered.join(F.broadcast(plan.withColumnRenamed("level", "l")), F.expr("level = l and before >= lo and before < hi"), "left")
     placed = placed.select("row", "n_rest", (F.col("first") + F.col("before") - F.col("lo")).alias("sequence"), "place")
@@ -227,7 +250,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc
     pieces = fitted.where("length > 0").select("row", F.lit(0).cast("long").alias("at"), "length", (F.col("sequence") * 3).alias("sequence_id"), "offset").union(
         strung.select("row", F.col("at") + F.col("lo") - F.col("before"), F.col("hi") - F.col("lo"), F.col("w") * 3 + 1, F.col("lo") - F.col("w") * WINDOW))
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    packed = pieces.join(tokens.drop("window_sums"), "row").withColumn("start", n_windows * WINDOW + F.col("at"))
+    packed = pieces.join(_sent(tokens, levels_left_over(counts, combined)), "row").withColumn("start", n_windows * WINDOW + F.col("at"))
     packed = packed.drop("row").mapInPandas(_check_sums, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long")
     alone = whole.select("doc_id", (F.col("k") * WINDOW).cast("long").alias("start"), F.lit(WINDOW).cast("long").alias("length"), "ids_crc32",
                          "doc_tokens", (F.monotonically_increasing_id() * 3 + 2).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))

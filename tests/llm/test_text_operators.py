@@ -133,6 +133,19 @@ def test_cube_flight_keeps_both_totals():
     assert out.sum() == pytest.approx(p.sum()) and out @ size == pytest.approx(p @ size)
 
 
+def test_packing_sends_only_the_tokens_that_a_cut_can_reach(spark):
+    n, tail = 1000, packing.TAIL
+    ids = np.arange(n, dtype="<u4")
+    row = (1, 7, n, ids.astype("<u2").tobytes(), n, zlib.crc32(ids[:n - tail].tobytes()))
+    tokens = spark.createDataFrame([row], "row long, doc_id long, doc_tokens long, rest binary, n_rest long, head_sum long")
+    for anywhere, n_sent, cuts in (([], tail, [0, n - 50, n - 20, n]), ([n // packing.STEP], n, [0, 300, n - 20, n])):
+        sent = packing._sent(tokens, anywhere).toPandas()
+        assert (sent["n_sent"][0], len(sent["rest"][0])) == (n_sent, 2 * n_sent)
+        for at, end in zip(cuts, cuts[1:]):
+            piece = sent.assign(at=at, length=end - at, start=at, sequence_id=0, offset=0)
+            assert next(packing._check_sums(iter([piece])))["ids_crc32"][0] == zlib.crc32(ids[at:end].tobytes())
+
+
 def test_packed_pieces_hold_every_token_once(documents, texts):
     from tokenizers import Tokenizer
 
